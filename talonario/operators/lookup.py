@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 def code_names(code_lists: DataFrame, list_name: str, name_column: str,
                code_column: str = "code") -> DataFrame:
-    """The ``(code, name)`` pairs of one code list, ready to broadcast into a join."""
+    """The distinct ``(code, name)`` pairs of one code list, ready to broadcast into a join.
+
+    A code list row loaded twice is still one entry, so it never doubles the rows it labels.
+    """
     return F.broadcast(
         code_lists.where(F.col("list_name") == F.lit(list_name))
-        .select(F.col("code").alias(code_column), F.col("name").alias(name_column))
+        .select(F.col("code").alias(code_column), F.col("name").alias(name_column)).distinct()
     )
 
 

@@ -334,8 +334,8 @@ SELECT p.professional_id,
        CAST(round(avg(e.fee)) AS BIGINT) AS avg_fee, min(e.fee) AS min_fee, max(e.fee) AS max_fee
 FROM engagements e
 JOIN professionals p ON e.professional_id = p.professional_id
-JOIN code_lists pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
-JOIN code_lists d ON d.list_name = 'district' AND d.code = p.district_id
+JOIN (SELECT DISTINCT * FROM code_lists) pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
+JOIN (SELECT DISTINCT * FROM code_lists) d ON d.list_name = 'district' AND d.code = p.district_id
 WHERE {_month_sql(defaults.FEE_MONTH)}
 GROUP BY p.professional_id, p.paternal, p.maternal, p.given, pr.name, d.name
 """
@@ -397,8 +397,8 @@ SELECT pr.name AS profession, d.name AS district,
        CAST(sum(e.fee) AS BIGINT) AS total_fees
 FROM engagements e
 JOIN professionals p ON e.professional_id = p.professional_id
-JOIN code_lists pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
-JOIN code_lists d ON d.list_name = 'district' AND d.code = p.district_id
+JOIN (SELECT DISTINCT * FROM code_lists) pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
+JOIN (SELECT DISTINCT * FROM code_lists) d ON d.list_name = 'district' AND d.code = p.district_id
 WHERE e.end_date >= DATE '{_Y1}-01-01' AND e.end_date < DATE '{_Y1 + 1}-01-01'
 GROUP BY 1, 2
 """

@@ -78,8 +78,9 @@ def late_fine_rows(loans: DataFrame, students: DataFrame, code_lists: DataFrame,
     """
     late = loans.where(year_range(F.col("due_date"), year_of(as_of) - 2)
                        & (F.col("returned_date") > F.col("due_date")))
+    # Distinct rebate agreements: an agreement loaded twice is one agreement.
     rebates = F.broadcast(code_lists.where(F.col("list_name") == "fine_rebate")
-                          .select(F.col("code").alias("programme_id"), F.col("pct")))
+                          .select(F.col("code").alias("programme_id"), F.col("pct")).distinct())
     rows = late.join(students.select("student_id", "given", "paternal", "programme_id"),
                      "student_id") \
         .join(code_names(code_lists, "programme", "programme", "programme_id"), "programme_id") \
@@ -322,9 +323,9 @@ SELECT l.loan_id, coalesce(s.given, '') || ' ' || coalesce(s.paternal, '') AS st
        coalesce(r.pct, 0) AS pct
 FROM loans l
 JOIN students s ON s.student_id = l.student_id
-JOIN code_lists pr ON pr.list_name = 'programme' AND pr.code = s.programme_id
+JOIN (SELECT DISTINCT * FROM code_lists) pr ON pr.list_name = 'programme' AND pr.code = s.programme_id
 JOIN books b ON b.book_id = l.book_id
-LEFT JOIN code_lists r ON r.list_name = 'fine_rebate' AND r.code = s.programme_id
+LEFT JOIN (SELECT DISTINCT * FROM code_lists) r ON r.list_name = 'fine_rebate' AND r.code = s.programme_id
 WHERE l.due_date >= DATE '{_Y2}-01-01' AND l.due_date < DATE '{_Y2 + 1}-01-01'
   AND l.returned_date > l.due_date
 """

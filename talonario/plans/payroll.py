@@ -172,9 +172,9 @@ WITH named AS (
     SELECT p.*, pr.name AS profession, i.name AS insurer, c.name AS contract,
            (SELECT b.pct FROM salary_bands b WHERE p.salary BETWEEN b.lo AND b.hi) AS pct
     FROM professionals p
-    JOIN code_lists pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
-    JOIN code_lists i ON i.list_name = 'insurer' AND i.code = p.insurer_id
-    JOIN code_lists c ON c.list_name = 'contract' AND c.code = p.contract_id
+    JOIN (SELECT DISTINCT * FROM code_lists) pr ON pr.list_name = 'profession' AND pr.code = p.profession_id
+    JOIN (SELECT DISTINCT * FROM code_lists) i ON i.list_name = 'insurer' AND i.code = p.insurer_id
+    JOIN (SELECT DISTINCT * FROM code_lists) c ON c.list_name = 'contract' AND c.code = p.contract_id
 ), statements AS (
     SELECT national_id,
            array_to_string(list_transform(regexp_extract_all(

@@ -161,8 +161,8 @@ HAVING count(*) > 1
 
 LOAN_VERSION_CONFLICTS_SQL = """
 SELECT loan_id, count(DISTINCT recorded_at) AS n_versions,
-       arg_min(returned_date, recorded_at) AS first_returned_date,
-       arg_max(returned_date, recorded_at) AS latest_returned_date
+       arg_min_null(returned_date, recorded_at) AS first_returned_date,
+       arg_max_null(returned_date, recorded_at) AS latest_returned_date
 FROM loans GROUP BY loan_id HAVING count(DISTINCT recorded_at) >= 2
 """
 
