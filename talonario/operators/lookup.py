@@ -64,8 +64,8 @@ def band_lookup(rows: DataFrame, value: Column, bands: DataFrame, lo: str = "lo"
     clash = F.exists(F.coalesce(F.col("_shared"), F.array()),
                      lambda r: (F.col("_value") >= r["overlap_lo"])
                      & (F.col("_value") <= r["overlap_hi"]))
-    checked = joined.withColumn(
-        "_band", F.when(clash, F.raise_error(F.concat(
-            F.lit("value "), F.col("_value").cast("string"),
-            F.lit(" lies in more than one band")))).otherwise(F.col("_band")))
+    # A filter, not a column: an unused column would be pruned away with its check.
+    checked = joined.where(F.when(clash, F.raise_error(F.concat(
+        F.lit("value "), F.col("_value").cast("string"),
+        F.lit(" lies in more than one band")))).otherwise(F.lit(True)))
     return checked.withColumnRenamed("_band", band_id).drop("_value", "_lo", "_hi", "_shared")
