@@ -16,9 +16,10 @@ from talonario.sources import read_table
 # Relative standard error of the distinct-count sketches. 2% keeps every group's estimate
 # within 15% (over seven standard errors) and 95% of groups within 5%.
 DISTINCT_RSD = 0.02
-# Per-month distinct counts must hold within 3% for every month; there are few months, so they
-# get a finer sketch (0.5%, six standard errors inside the bound).
-MONTHLY_RSD = 0.005
+# Per-month distinct counts must hold within 3% for every month, so they get a finer sketch:
+# 0.75% asks for 2^15 registers (32 KB per month per task), a standard error of 0.57%, which
+# puts the bound over five standard errors away.
+MONTHLY_RSD = 0.0075
 # Quantile accuracy: rank error at most n / 1000, inside the allowed 1% of n.
 QUANTILE_ACCURACY = 1000
 HEAVY_HITTER_SHARE = 0.01

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talonario.session import run_folder
 from talonario.sinks import VersionedTable
+from talonario.sinks.tables import write_concurrently
 from talonario.sources import read_table, schema_of
 from talonario.sources.ingest import (code_list_checks, engagement_checks, ingest_table,
                                       load_counts, loan_checks)
@@ -30,9 +31,16 @@ def run_ingest_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_many(spark: SparkSession, folder: str, job: str, names, special=None) -> DataFrame:
     out = run_folder(spark, job)
-    loaded = {name: ingest_table(spark, folder, name, out, (special or {}).get(name))
-              for name in names}
-    return load_counts(spark, loaded)
+    loaded: dict[str, dict[str, str]] = {}
+
+    def loader(name: str):
+        def load() -> None:
+            loaded[name] = ingest_table(spark, folder, name, out, (special or {}).get(name))
+        return load
+
+    # The tables are independent, so they load at the same time.
+    write_concurrently({name: loader(name) for name in names})
+    return load_counts(spark, {name: loaded[name] for name in names})
 
 
 def run_ingest_consulting_dimensions(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from talonario.plans import consulting, defaults, library, payroll, rental, tiers
 from talonario.session import shared_root
 from talonario.sinks import VersionedTable
+from talonario.sinks.tables import write_concurrently
 from talonario.sources import load, schema_of
 
 TABLES = ["tenants", "staff", "properties", "professionals", "companies", "engagements",
@@ -63,11 +64,14 @@ def nightly_reports(spark: SparkSession, folder: str, root: str, as_of: date,
     based_on = log.head()[0]
     run = log.new_folder()
     frames = report_frames(load(spark, folder, *TABLES), as_of, min_income, max_income, min_avg)
-    parts = {}
-    for name, rows in frames.items():
-        path = f"{run}/{name}"
-        rows.write.mode("errorifexists").parquet(f"{log.root}/{path}")
-        parts[f"{as_of.isoformat()}/{name}"] = path
+    parts = {f"{as_of.isoformat()}/{name}": f"{run}/{name}" for name in frames}
+
+    def writer(rows: DataFrame, path: str):
+        return lambda: rows.write.mode("errorifexists").parquet(f"{log.root}/{path}")
+
+    # The reports read the input tables only, never each other's output, so they are written
+    # concurrently; the raise writes its own copy and leaves the month report's input as it was.
+    write_concurrently({name: writer(rows, f"{run}/{name}") for name, rows in frames.items()})
     log.commit(based_on, parts)
     return published_counts(spark, log, as_of)
 

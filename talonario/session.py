@@ -13,24 +13,37 @@ from pyspark.sql import SparkSession
 # splitting (one company holds a tenth of all engagements), and no web server.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+}
+
+# Stream state kept in RocksDB on local disk, checkpointed to the shared folder: state larger
+# than executor memory (one entry per engagement or loan seen) stays off the JVM heap.
+LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "talonario",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
-    """Create or reuse a session with the settings above; ``extra`` adds or overrides settings."""
+                  shuffle_partitions: int | None = None, large_state: bool = True,
+                  **extra: str) -> SparkSession:
+    """Create or reuse a session with the settings above; ``extra`` adds or overrides settings.
+
+    ``large_state`` keeps stream state in RocksDB; without it Spark's default in-memory state
+    store is used, which is faster while the state fits in executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_SETTINGS)
+    if large_state:
+        settings.update(LARGE_STATE_SETTINGS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra)

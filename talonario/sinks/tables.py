@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,3 +115,21 @@ def save_bucketed(rows: DataFrame, key: str, n_buckets: int, table: str, path: s
     rows.write.mode("errorifexists").bucketBy(n_buckets, key).sortBy(key) \
         .option("path", path).format("parquet").saveAsTable(table)
     return rows.sparkSession.table(table)
+
+
+def write_concurrently(writes: dict[str, Callable[[], None]], max_parallel: int = 4) -> None:
+    """Run independent write actions at the same time and fail if any of them failed.
+
+    Each action is one Spark job (or a few); submitting them from several threads lets the
+    scheduler fill the cluster with tasks of all of them instead of waiting for the slowest
+    stage of each in turn. All actions run to the end before the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(action) for name, action in writes.items()}
+    errors = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+    if errors:
+        name, error = next(iter(errors.items()))
+        raise RuntimeError(f"{len(errors)} of {len(writes)} writes failed, first {name}") \
+            from error
