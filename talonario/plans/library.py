@@ -8,7 +8,7 @@ about what was recorded in a period count every row, as the stock table does.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,8 +135,9 @@ def late_fines_by_student(loans: DataFrame, books: DataFrame, daily_rate: Decima
 
 def open_overdue_loans(loans: DataFrame, as_of: date) -> DataFrame:
     """Loans not returned and past due on ``as_of``, as recorded by the end of that day."""
-    recorded = loans.where(F.col("recorded_at") < F.lit(datetime.combine(as_of + timedelta(days=1),
-                                                                         datetime.min.time())))
+    # Midnight after ``as_of`` as a wall-clock stamp, like ``recorded_at``: no time zone applies.
+    day_after = F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz")
+    recorded = loans.where(F.col("recorded_at") < day_after)
     current = latest_versions(recorded, ["loan_id"], "recorded_at")
     day = F.lit(as_of)
     return current.where(F.col("returned_date").isNull() & (F.col("start_date") <= day)

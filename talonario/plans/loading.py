@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +67,11 @@ def incremental_load(clean: VersionedTable, source: DataFrame) -> int:
     number, state = clean.head()
     mark = state["meta"].get(HIGH_WATER)
     fresh = source if mark is None else \
-        source.where(F.col("recorded_at") > F.lit(datetime.fromisoformat(mark)))
+        source.where(F.col("recorded_at") > F.lit(mark).cast("timestamp_ntz"))
     new_mark = fresh.agg(F.max("recorded_at")).first()[0]
     if new_mark is None:
         return number
-    fresh = fresh.where(F.col("recorded_at") <= F.lit(new_mark))
+    fresh = fresh.where(F.col("recorded_at") <= F.lit(new_mark.isoformat()).cast("timestamp_ntz"))
     one_each = fresh.dropDuplicates(["engagement_id"])
     if number:
         one_each = one_each.join(clean.read().select("engagement_id"), "engagement_id", "left_anti")
