@@ -5,30 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys are split into ranges of this many values. A range holds at most this many rows, since
-# keys are unique; the table of per-range counts has one row per non-empty range.
-RANGE_WIDTH = 1 << 16
+from talonario.session import shared_root
+
+# ``monotonically_increasing_id`` keeps the record number inside a partition in its low 33 bits.
+_POSITION_BITS = (1 << 33) - 1
 
 
 def with_sequence_ids(rows: DataFrame, key: str, id_column: str, start: int = 1,
-                      range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Number ``rows`` ``start, start+1, ...`` in ascending order of the unique integer ``key``.
+                      parts: int | None = None) -> DataFrame:
+    """Number ``rows`` ``start, start+1, ...`` in ascending order of the unique ``key``.
 
-    A single ordered window would put every row in one task. Instead keys are cut into fixed
-    ranges: each range's offset is the number of rows in all lower ranges (a running sum over the
-    small table of range counts), and a row's id is its range offset plus its rank inside the
-    range. To continue an existing sequence, pass ``start = max id + 1``.
+    A single ordered window would put every row in one task. Instead the rows are range
+    partitioned on ``key`` (Spark samples the keys, so hot key ranges are split across tasks)
+    and sorted inside each partition; a row's id is the number of rows in all lower partitions
+    plus its position in its own. The partition and position of every row are fixed by a
+    checkpoint in the shared folder before they are counted, so a lost executor cannot move a
+    row between the count and the numbering. The table of offsets has one row per partition,
+    which bounds what is broadcast. To continue an existing sequence, pass ``start = max id + 1``.
     """
-    ranged = rows.withColumn("_range", F.floor(F.col(key) / F.lit(range_width)).cast("long"))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # The count table is tiny (one row per range), so its running sum runs in one task.
+    spark = rows.sparkSession
+    shared_root(spark)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = rows.repartitionByRange(n, F.col(key)).sortWithinPartitions(key) \
+        .withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))) \
+        .checkpoint()
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so the running sum over it runs in one small task.
     offsets = counts.withColumn(
         "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
-    in_range = Window.partitionBy("_range").orderBy(F.col(key))
-    return ranged.join(F.broadcast(offsets), "_range") \
-        .withColumn(id_column, (F.col("_offset") + F.row_number().over(in_range)
-                                + F.lit(start - 1)).cast("long")) \
-        .drop("_range", "_offset")
+    return tagged.join(F.broadcast(offsets), "_part") \
+        .withColumn(id_column, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")) \
+        .drop("_part", "_pos", "_offset")

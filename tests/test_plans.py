@@ -42,11 +42,29 @@ def test_no_python_in_any_report(spark, sf001):
 
 
 def test_sequence_ids_match_a_global_numbering(spark):
-    # Keys made up for the test: sparse, unordered, spread over many ranges.
+    # Keys made up for the test: sparse, unordered, spread over many partitions.
     keys = spark.range(0, 5000).select(((F.col("id") * 7919) % 100003).alias("k")).distinct()
-    ours = with_sequence_ids(keys, "k", "n", start=1, range_width=64)
     reference = keys.withColumn("m", F.row_number().over(Window.orderBy("k")))
-    joined = ours.join(reference, "k")
-    assert joined.where(F.col("n") != F.col("m")).count() == 0
-    assert joined.count() == keys.count()
-    assert "Window [row_number() windowspecdefinition(_range" in plan_of(ours)
+    for parts in (None, 1, 7, 64):
+        ours = with_sequence_ids(keys, "k", "n", start=1, parts=parts)
+        joined = ours.join(reference, "k")
+        assert joined.where(F.col("n") != F.col("m")).count() == 0
+        assert joined.count() == keys.count()
+        assert ours.select("n").distinct().count() == keys.count()
+
+
+def test_sequence_ids_continue_from_a_start(spark):
+    # Keys made up for the test: one dense run and one far outlier.
+    keys = spark.range(0, 300).unionByName(spark.range(10 ** 12, 10 ** 12 + 1)) \
+        .withColumnRenamed("id", "k")
+    ours = with_sequence_ids(keys, "k", "n", start=41, parts=5)
+    got = sorted((r["k"], r["n"]) for r in ours.collect())
+    assert got == [(k, 41 + i) for i, k in enumerate(sorted(r["k"] for r in keys.collect()))]
+
+
+def test_sequence_ids_range_partition_the_rows(spark):
+    keys = spark.range(0, 1000).withColumnRenamed("id", "k")
+    ours = with_sequence_ids(keys, "k", "n", parts=4)
+    counts = ours.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    # The rows stay spread over the range partitions; none is gathered into one task.
+    assert len(counts) == 4
