@@ -176,6 +176,31 @@ def company_activity_by_month(engagements: DataFrame) -> DataFrame:
     )
 
 
+def fee_corrections_by_company(engagements: DataFrame) -> DataFrame:
+    """Negative fee corrections per company and year of end, netted against the year's fees.
+
+    A correction is an engagement row with a negative fee. Only company-years with at least one
+    correction are listed, with their rows, corrections, gross fees (positive fees), the
+    corrections' total, net fees, and the share of the gross taken back (null with no gross).
+    Every recorded row counts, as in the other fee reports. One aggregate over the engagements,
+    combined map-side before its shuffle, so a company holding many rows is one small group.
+    """
+    rows = engagements.where(F.col("end_date").isNotNull()) \
+        .select("company_id", F.year("end_date").alias("year"), "fee")
+    negative, positive = F.col("fee") < 0, F.col("fee") > 0
+    per = rows.groupBy("company_id", "year").agg(
+        F.count(F.lit(1)).alias("n_engagements"),
+        F.count_if(negative).alias("n_corrections"),
+        F.coalesce(F.sum(F.when(positive, F.col("fee"))), F.lit(0)).alias("gross_fees"),
+        F.coalesce(F.sum(F.when(negative, F.col("fee"))), F.lit(0)).alias("corrections"),
+    ).where(F.col("n_corrections") > 0)
+    return per.select(
+        "company_id", "year", "n_engagements", "n_corrections", "gross_fees", "corrections",
+        (F.col("gross_fees") + F.col("corrections")).alias("net_fees"),
+        round_ratio(-F.col("corrections") * 100, F.col("gross_fees"), scale=2)
+        .alias("corrected_pct"))
+
+
 def salary_raise_multi_year(professionals: DataFrame, engagements: DataFrame, first_year: int,
                             last_year: int, month: int, threshold: int) -> DataFrame:
     """Final salary after the yearly raise of ``first_year`` to ``last_year``, compounding.
@@ -284,6 +309,10 @@ def run_company_activity_by_month(spark: SparkSession, folder: str) -> DataFrame
     return company_activity_by_month(read_table(spark, folder, "engagements"))
 
 
+def run_fee_corrections_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return fee_corrections_by_company(read_table(spark, folder, "engagements"))
+
+
 MULTI_YEAR_FIRST, MULTI_YEAR_LAST = 2020, 2025  # raises of 2020-2025: March fees of 2019-2024
 
 
@@ -412,6 +441,22 @@ GROUP BY 1, 2, 3
 """
 
 
+FEE_CORRECTIONS_BY_COMPANY_SQL = """
+WITH per AS (
+    SELECT company_id, CAST(year(end_date) AS INTEGER) AS year, count(*) AS n_engagements,
+           count(*) FILTER (WHERE fee < 0) AS n_corrections,
+           CAST(coalesce(sum(fee) FILTER (WHERE fee > 0), 0) AS BIGINT) AS gross_fees,
+           CAST(coalesce(sum(fee) FILTER (WHERE fee < 0), 0) AS BIGINT) AS corrections
+    FROM engagements WHERE end_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT *, gross_fees + corrections AS net_fees,
+       CASE WHEN gross_fees = 0 THEN NULL
+            ELSE CAST((-corrections * 20000 + gross_fees) // (2 * gross_fees) AS DECIMAL(38,0)) * 0.01
+       END AS corrected_pct
+FROM per WHERE n_corrections > 0
+"""
+
 def _multi_year_sql() -> str:
     steps = []
     previous = "SELECT professional_id, salary, 0 AS years_raised FROM professionals"

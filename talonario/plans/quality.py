@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talonario.functions import round_ratio
 from talonario.sources import read_table
 
 
@@ -94,6 +95,49 @@ def code_list_lookup_gaps(professionals: DataFrame, companies: DataFrame, studen
     return uses.join(known, ["list_name", "code"], "left_anti")
 
 
+# Addresses longer than this many characters (after trimming) do not fit the tenant listing.
+LONG_ADDRESS = 300
+
+
+def _blank(text: Column) -> Column:
+    return text.isNull() | (F.trim(text) == "")
+
+
+def contact_problems(long_address: int = LONG_ADDRESS) -> list[tuple[str, Column]]:
+    """(problem, condition on a tenant row), in report order.
+
+    A mobile is printed as nine digits, so a shorter number (usually an 8-digit one missing its
+    leading digit) or a longer one cannot be dialled as shown.
+    """
+    mobile = F.col("mobile")
+    return [
+        ("mobile_missing", mobile.isNull()),
+        ("mobile_short", mobile < 10 ** 8),
+        ("mobile_long", mobile >= 10 ** 9),
+        ("paternal_missing", _blank(F.col("paternal"))),
+        ("maternal_missing", _blank(F.col("maternal"))),
+        ("address_missing", _blank(F.col("address"))),
+        ("address_too_long", F.length(F.trim(F.col("address"))) > long_address),
+        ("income_missing", F.col("income").isNull()),
+    ]
+
+
+def tenant_contact_quality(tenants: DataFrame, long_address: int = LONG_ADDRESS) -> DataFrame:
+    """Tenants per contact-detail problem, with their share of all tenants.
+
+    Every problem is a conditional count in one aggregate over the tenants (partial counts per
+    task, then a single row), which is then turned into one row per problem. A tenant with
+    several problems counts once under each.
+    """
+    problems = contact_problems(long_address)
+    counts = tenants.agg(F.count(F.lit(1)).alias("_all"),
+                         *[F.count_if(cond).alias(name) for name, cond in problems])
+    rows = counts.unpivot("_all", [name for name, _ in problems], "problem", "n_tenants")
+    return rows.select("problem", "n_tenants",
+                       round_ratio(F.col("n_tenants") * 100, F.col("_all"), scale=2)
+                       .alias("pct_of_tenants"))
+
+
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
 def run_orphan_engagements(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +166,13 @@ def run_code_list_lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, "code_lists"))
 
 
+def run_tenant_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return tenant_contact_quality(read_table(spark, folder, "tenants"))
+
+
 # -- the same checks in SQL, for checking against an independent engine -------------------------
 
-ORPHAN_ENGAGEMENTS_SQL = """
+_ORPHAN_ENGAGEMENT_ROWS_SQL = """
 SELECT DISTINCT e.*,
        CASE WHEN e.professional_id IS NOT NULL AND p.professional_id IS NULL AND c.company_id IS NULL
             THEN 'both'
@@ -135,8 +183,8 @@ LEFT JOIN (SELECT DISTINCT professional_id FROM professionals) p ON p.profession
 LEFT JOIN (SELECT DISTINCT company_id FROM companies) c ON c.company_id = e.company_id
 WHERE (e.professional_id IS NOT NULL AND p.professional_id IS NULL) OR c.company_id IS NULL
 """
-ORPHAN_ENGAGEMENTS_SQL = (
-    "SELECT engagement_id, professional_id, company_id, missing FROM (" + ORPHAN_ENGAGEMENTS_SQL + ")")
+ORPHAN_ENGAGEMENTS_SQL = ("SELECT engagement_id, professional_id, company_id, missing FROM ("
+                          + _ORPHAN_ENGAGEMENT_ROWS_SQL + ")")
 
 ORPHAN_LOANS_SQL = """
 SELECT loan_id, recorded_at, book_id, student_id, missing FROM (
@@ -149,10 +197,6 @@ LEFT JOIN (SELECT DISTINCT student_id FROM students) s ON s.student_id = l.stude
 WHERE b.book_id IS NULL OR s.student_id IS NULL)
 """
 
-ENGAGEMENT_REPEATED_ROWS_SQL = """
-SELECT engagement_id, count(*) AS copies FROM engagements
-GROUP BY ALL HAVING count(*) > 1
-"""
 ENGAGEMENT_REPEATED_ROWS_SQL = """
 SELECT engagement_id, count(*) AS copies FROM engagements
 GROUP BY engagement_id, professional_id, company_id, fee, start_date, end_date, recorded_at
@@ -181,3 +225,24 @@ WHERE u.code IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM code_lists c WHERE c.list_name = u.list_name AND c.code = u.code)
 GROUP BY 1, 2
 """
+
+TENANT_CONTACT_QUALITY_SQL = f"""
+WITH c AS (
+    SELECT count(*) AS n_all,
+           count(*) FILTER (WHERE mobile IS NULL) AS mobile_missing,
+           count(*) FILTER (WHERE mobile < 100000000) AS mobile_short,
+           count(*) FILTER (WHERE mobile >= 1000000000) AS mobile_long,
+           count(*) FILTER (WHERE paternal IS NULL OR trim(paternal) = '') AS paternal_missing,
+           count(*) FILTER (WHERE maternal IS NULL OR trim(maternal) = '') AS maternal_missing,
+           count(*) FILTER (WHERE address IS NULL OR trim(address) = '') AS address_missing,
+           count(*) FILTER (WHERE length(trim(address)) > {LONG_ADDRESS}) AS address_too_long,
+           count(*) FILTER (WHERE income IS NULL) AS income_missing
+    FROM tenants
+)
+SELECT problem, n_tenants,
+       CASE WHEN n_all = 0 THEN NULL
+            ELSE CAST((n_tenants * 20000 + n_all) // (2 * n_all) AS DECIMAL(38,0)) * 0.01
+       END AS pct_of_tenants
+FROM c UNPIVOT (n_tenants FOR problem IN (mobile_missing, mobile_short, mobile_long,
+    paternal_missing, maternal_missing, address_missing, address_too_long, income_missing))
+"""

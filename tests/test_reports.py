@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
-from talonario.plans import consulting, library, payroll, rental, tiers
+from talonario.plans import consulting, library, payroll, quality, rental, tiers
 from talonario.sources import schema_of
 
 D = dt.date
@@ -252,3 +252,48 @@ def test_latest_loan_version_wins(spark):
     assert [tuple(r) for r in fines] == [Row(1, 1, round(10020 * 0.03 * 2), 2)]
     overdue = library.open_overdue_loans(loans, D(2021, 2, 1)).collect()
     assert [r.days_overdue for r in overdue] == [21]
+
+
+def test_fee_corrections_netted_per_company_year(spark):
+    # Rows made up for the test: a correction, a repeated row, a null fee and an open engagement.
+    e = table(spark, "engagements", [
+        {"engagement_id": 1, "company_id": 7, "fee": 1000, "end_date": D(2023, 2, 1)},
+        {"engagement_id": 2, "company_id": 7, "fee": -300, "end_date": D(2023, 5, 1)},
+        {"engagement_id": 2, "company_id": 7, "fee": -300, "end_date": D(2023, 5, 1)},
+        {"engagement_id": 3, "company_id": 7, "fee": None, "end_date": D(2023, 6, 1)},
+        {"engagement_id": 4, "company_id": 7, "fee": 2000, "end_date": D(2024, 1, 1)},
+        {"engagement_id": 5, "company_id": 8, "fee": -5, "end_date": None},
+        {"engagement_id": 6, "company_id": 9, "fee": -1, "end_date": D(2022, 1, 1)},
+        {"engagement_id": 7, "company_id": 10, "fee": 3, "end_date": D(2022, 1, 1)},
+        {"engagement_id": 8, "company_id": 10, "fee": -1, "end_date": D(2022, 3, 1)},
+    ])
+    rows = sorted((tuple(r) for r in consulting.fee_corrections_by_company(e).collect()))
+    assert rows == [
+        (7, 2023, 4, 2, 1000, -600, 400, Decimal("60.00")),
+        (9, 2022, 1, 1, 0, -1, -1, None),
+        (10, 2022, 2, 1, 3, -1, 2, Decimal("33.33")),
+    ]
+
+
+def test_tenant_contact_problems_counted_once_each(spark):
+    # Tenants made up for the test.
+    t = table(spark, "tenants", [
+        {"id_number": 1, "paternal": "Soto", "maternal": "Díaz", "address": "Calle 1",
+         "income": 1, "mobile": 912345678},
+        {"id_number": 2, "paternal": "Soto", "maternal": None, "address": " " + "x" * 301,
+         "income": None, "mobile": 12345678},
+        {"id_number": 3, "paternal": "  ", "maternal": "  ", "address": " " + "y" * 300 + " ",
+         "income": 2, "mobile": None},
+        {"id_number": 4, "paternal": "Rojas", "maternal": "Paz", "address": None, "income": 3,
+         "mobile": 9123456789},
+    ])
+    got = {r.problem: (r.n_tenants, r.pct_of_tenants)
+           for r in quality.tenant_contact_quality(t).collect()}
+    assert got == {
+        "mobile_missing": (1, Decimal("25.00")), "mobile_short": (1, Decimal("25.00")),
+        "mobile_long": (1, Decimal("25.00")), "paternal_missing": (1, Decimal("25.00")),
+        "maternal_missing": (2, Decimal("50.00")), "address_missing": (1, Decimal("25.00")),
+        "address_too_long": (1, Decimal("25.00")), "income_missing": (1, Decimal("25.00")),
+    }
+    empty = quality.tenant_contact_quality(t.limit(0)).collect()
+    assert {r.problem: (r.n_tenants, r.pct_of_tenants) for r in empty}["mobile_short"] == (0, None)
