@@ -10,39 +10,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from talonario.operators import latest_versions
 from talonario.sinks import VersionedTable
 
 BATCH = "batch_id"
 
+# Batches appended between two rewrites of a keyed sink into one folder of current rows.
+COMPACT_EVERY = 16
+
 
 class KeyedSink:
-    """A table holding one row per key, updated by upserts of stream batches."""
+    """A table holding one row per key, updated by upserts of stream batches.
+
+    An upsert writes only the rows of its batch, each tagged with the batch id and whether it
+    keeps or removes its key, and adds them to the table in one commit; it never rewrites rows of
+    keys the batch did not touch. A reader takes each key's row from the latest batch that
+    carried it and leaves out removed keys. Every ``compact_every`` batches the current rows are
+    rewritten into one folder, so a read scans at most that many small batch folders besides it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
-        self.table = VersionedTable(spark, root, schema)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                 compact_every: int = COMPACT_EVERY):
+        self.schema = schema
+        stored = StructType(list(schema.fields) + [StructField("_batch", LongType()),
+                                                   StructField("_live", BooleanType())])
+        self.table = VersionedTable(spark, root, stored)
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def upsert(self, updates: DataFrame, batch_id: int, keep: Column | None = None) -> None:
-        """Replace the rows of the keys in ``updates``; rows failing ``keep`` are removed instead."""
-        number, state = self.table.head()
-        if state["meta"].get(BATCH, -1) >= batch_id:
-            return
-        fields = self.table.schema.fieldNames()
-        rest = self.table.read().join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-        fresh = updates if keep is None else updates.where(keep)
-        merged = rest.unionByName(fresh.select(*fields))
-        folder = self.table.write_folder(merged)
-        self.table.commit(number, {"": folder}, {BATCH: batch_id}, replace=True)
-
-    def replace_all(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the whole content (for complete-mode results)."""
+        """Set the rows of the keys in ``updates`` (one row per key); rows failing ``keep`` remove
+        their key instead."""
         number, state = self.table.head()
         if state["meta"].get(BATCH, -1) >= batch_id:
             return
+        live = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
+        rows = updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"),
+                              live.alias("_live"))
         folder = self.table.write_folder(rows)
-        self.table.commit(number, {"": folder}, {BATCH: batch_id}, replace=True)
+        number = self.table.commit(number, {f"batch-{batch_id:020d}": folder}, {BATCH: batch_id})
+        if len(state["parts"]) + 1 >= self.compact_every:
+            self.compact(number)
+
+    def compact(self, based_on: int | None = None) -> None:
+        """Rewrite the current rows into one folder, published by one commit."""
+        number = self.table.head()[0] if based_on is None else based_on
+        current = latest_versions(self.table.read(at=number), self.keys, "_batch") \
+            .where(F.col("_live"))
+        folder = self.table.write_folder(current)
+        self.table.commit(number, {"current": folder}, replace=True)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        stored = self.table.read()
+        return latest_versions(stored, self.keys, "_batch").where(F.col("_live")) \
+            .select(*self.schema.fieldNames())

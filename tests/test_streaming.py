@@ -9,6 +9,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from talonario.sources import read_table, stream_table
 from talonario.streaming import jobs
 from talonario.streaming.sinks import KeyedSink
@@ -72,3 +74,23 @@ def test_replayed_batch_is_skipped(spark):
     sink.upsert(spark.createDataFrame([(1, 6)], "k bigint, n bigint"), 1)
     sink.upsert(spark.createDataFrame([(1, 100)], "k bigint, n bigint"), 1)   # replay of batch 1
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 6), (2, 7)]
+
+
+def test_keyed_sink_removals_and_compaction(spark):
+    # Keys and values made up for the test.
+    sink = KeyedSink(spark, tempfile.mkdtemp() + "/sink", jobs._schema("k bigint, n bigint"), ["k"],
+                     compact_every=3)
+    expected = {}
+    for batch_id in range(8):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 4, 6, 2)]
+        df = spark.createDataFrame(rows, "k bigint, n bigint")
+        # Odd values remove their key; even values set it.
+        sink.upsert(df, batch_id, keep=F.col("n") % 2 == 0)
+        for k, n in rows:
+            if n % 2 == 0:
+                expected[k] = n
+            else:
+                expected.pop(k, None)
+        assert sorted(tuple(r) for r in sink.read().collect()) == sorted(expected.items())
+    # Compaction keeps the number of folders a read scans bounded.
+    assert len(sink.table.parts()) < 3
