@@ -74,7 +74,12 @@ def incremental_load(clean: VersionedTable, source: DataFrame) -> int:
     fresh = fresh.where(F.col("recorded_at") <= F.lit(new_mark.isoformat()).cast("timestamp_ntz"))
     one_each = fresh.dropDuplicates(["engagement_id"])
     if number:
-        one_each = one_each.join(clean.read().select("engagement_id"), "engagement_id", "left_anti")
+        # The stored ids among the new ones first: the scan of the large stored table meets the
+        # few new ids (broadcast when adaptive execution measures them small), and only that
+        # small overlap is shuffled against the new rows.
+        ids = one_each.select("engagement_id")
+        stored = clean.read().select("engagement_id").join(ids, "engagement_id", "left_semi")
+        one_each = one_each.join(stored, "engagement_id", "left_anti")
     folder = clean.write_folder(one_each)
     return clean.commit(number, {folder: folder}, {HIGH_WATER: new_mark.isoformat()})
 
