@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from talonario.functions import year_of, year_range
+from talonario.operators.versions import latest_row
 from talonario.plans import defaults
 from talonario.plans.tiers import COMPANY_TIERS_SQL, GROUP, _tier_columns
 from talonario.session import run_folder
@@ -108,9 +109,8 @@ LOAN_COLUMNS = ["book_id", "student_id", "employee_id", "start_date", "due_date"
 
 def _latest_loans(source: DataFrame) -> DataFrame:
     """Per loan, the version with the largest ``recorded_at`` seen so far (streaming state)."""
-    latest = source.groupBy("loan_id").agg(
-        F.max_by(F.struct(*LOAN_COLUMNS), "recorded_at").alias("v"))
-    return latest.select("loan_id", "v.*")
+    latest = source.groupBy("loan_id").agg(latest_row(LOAN_COLUMNS, "recorded_at").alias("v"))
+    return latest.select("loan_id", "v._row.*")
 
 
 def late_fines_stream(spark: SparkSession, source: DataFrame, books: DataFrame, root: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from talonario.operators import with_sequence_ids
+from talonario.operators import latest_versions, with_sequence_ids
 from talonario.plans import consulting, library, payroll, rental, tiers
 from talonario.sources import read_table
 
@@ -68,3 +68,20 @@ def test_sequence_ids_range_partition_the_rows(spark):
     counts = ours.groupBy(F.spark_partition_id().alias("p")).count().collect()
     # The rows stay spread over the range partitions; none is gathered into one task.
     assert len(counts) == 4
+
+
+def test_latest_versions_match_a_brute_force_choice(spark):
+    # Versions made up for the test: one hot key with many copies, null stamps and ties.
+    rows = [(1, i % 5, None if i % 7 == 0 else i % 11) for i in range(3000)]
+    rows += [(2, 9, None), (2, 8, None), (3, 4, 6), (3, 4, 6), (4, None, 1), (4, 2, 1)]
+    df = spark.createDataFrame(rows, "k long, v long, t long")
+    got = sorted(tuple(r) for r in latest_versions(df, ["k"], "t").collect())
+
+    def rank(r):
+        # Stamped rows first, then the latest stamp, then the greatest values.
+        return (r[2] is not None, r[2] if r[2] is not None else 0,
+                r[1] is not None, r[1] if r[1] is not None else 0)
+    expected = sorted(max((r for r in rows if r[0] == k), key=rank) for k in {r[0] for r in rows})
+    assert got == expected
+    plan = plan_of(latest_versions(df, ["k"], "t"))
+    assert "Window" not in plan and "partial_max" in plan
