@@ -85,3 +85,10 @@ def test_latest_versions_match_a_brute_force_choice(spark):
     assert got == expected
     plan = plan_of(latest_versions(df, ["k"], "t"))
     assert "Window" not in plan and "partial_max" in plan
+
+
+def test_sequence_ids_of_no_rows_and_one_row(spark):
+    none = spark.range(0).withColumnRenamed("id", "k")
+    assert with_sequence_ids(none, "k", "n", start=5).count() == 0
+    one = spark.createDataFrame([(42,)], "k long")
+    assert [tuple(r) for r in with_sequence_ids(one, "k", "n", start=5).collect()] == [(42, 5)]
