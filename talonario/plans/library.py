@@ -180,6 +180,26 @@ def book_stock_by_year(books: DataFrame, book_copies: DataFrame, loans: DataFram
                        available.alias("available"), critical_stock(available).alias("critical_stock"))
 
 
+def copy_acquisitions_by_year(book_copies: DataFrame) -> DataFrame:
+    """Copies acquired per year, the distinct books they belong to, and the books whose first
+    dated copy arrived that year.
+
+    Copies with no acquisition date are left out. Every copy row counts, as in the stock
+    figures. Both figures are aggregates with partial combining before their shuffles, and
+    their small per-year results are joined on the year.
+    """
+    dated = book_copies.where(F.col("acquired_date").isNotNull()) \
+        .select("book_id", F.year("acquired_date").alias("year"))
+    per_year = dated.groupBy("year").agg(F.count(F.lit(1)).alias("n_copies"),
+                                         F.count_distinct("book_id").alias("n_books"))
+    first = dated.where(F.col("book_id").isNotNull()).groupBy("book_id") \
+        .agg(F.min("year").alias("year")) \
+        .groupBy("year").agg(F.count(F.lit(1)).alias("n_first_copies"))
+    return per_year.join(first, "year", "left").select(
+        "year", "n_copies", "n_books",
+        F.coalesce(F.col("n_first_copies"), F.lit(0)).alias("n_first_copies"))
+
+
 def merge_loan_versions(current: VersionedTable, batch: DataFrame) -> int:
     """Upsert a batch of loan versions into the current-state table, keyed by ``loan_id``.
 
@@ -270,6 +290,10 @@ def run_book_stock_by_year(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "loans"))
 
 
+def run_copy_acquisitions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return copy_acquisitions_by_year(read_table(spark, folder, "book_copies"))
+
+
 def run_loans_current_version(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all loan versions into a new current-state table and return it."""
     table = VersionedTable(spark, f"{run_folder(spark, 'loans_current')}/loans", schema_of("loans"))
@@ -386,6 +410,17 @@ FROM loans l LEFT JOIN c ON c.book_id = l.book_id
 GROUP BY 1, 2
 """
 
+COPY_ACQUISITIONS_BY_YEAR_SQL = """
+WITH d AS (SELECT book_id, CAST(year(acquired_date) AS INTEGER) AS year
+           FROM book_copies WHERE acquired_date IS NOT NULL),
+f AS (SELECT year, count(*) AS n FROM (
+          SELECT book_id, min(year) AS year FROM d WHERE book_id IS NOT NULL GROUP BY book_id)
+      GROUP BY year),
+p AS (SELECT year, count(*) AS n_copies, count(DISTINCT book_id) AS n_books FROM d GROUP BY year)
+SELECT p.year, p.n_copies, p.n_books, coalesce(f.n, 0) AS n_first_copies
+FROM p LEFT JOIN f ON f.year = p.year
+"""
+
 BOOK_STOCK_BY_YEAR_SQL = """
 WITH c AS (SELECT book_id, count(*) AS n FROM book_copies GROUP BY book_id),
 per AS (SELECT CAST(year(start_date) AS INTEGER) AS year, book_id, count(*) AS on_loan

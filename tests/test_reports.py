@@ -297,3 +297,17 @@ def test_tenant_contact_problems_counted_once_each(spark):
     }
     empty = quality.tenant_contact_quality(t.limit(0)).collect()
     assert {r.problem: (r.n_tenants, r.pct_of_tenants) for r in empty}["mobile_short"] == (0, None)
+
+
+def test_copy_acquisitions_first_copies_and_undated(spark):
+    # Copies made up for the test: a repeated row, an undated copy and a copy of no book.
+    copies = table(spark, "book_copies", [
+        {"copy_id": 1, "book_id": 10, "acquired_date": D(2020, 1, 5)},
+        {"copy_id": 2, "book_id": 10, "acquired_date": D(2021, 3, 1)},
+        {"copy_id": 2, "book_id": 10, "acquired_date": D(2021, 3, 1)},
+        {"copy_id": 3, "book_id": 11, "acquired_date": D(2021, 7, 1)},
+        {"copy_id": 4, "book_id": 12, "acquired_date": None},
+        {"copy_id": 5, "book_id": None, "acquired_date": D(2022, 1, 1)},
+    ])
+    rows = sorted(tuple(r) for r in library.copy_acquisitions_by_year(copies).collect())
+    assert rows == [(2020, 1, 1, 1), (2021, 3, 2, 1), (2022, 1, 0, 0)]
