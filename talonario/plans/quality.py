@@ -13,19 +13,29 @@ def _missing(a: Column, b: Column, name_a: str, name_b: str) -> Column:
     return F.when(a & b, F.lit("both")).when(a, F.lit(name_a)).when(b, F.lit(name_b))
 
 
-def _present(keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """The distinct key values of a dimension with a flag column, to left-join against."""
-    return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def _dangling(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """The non-null ``key`` values used in ``rows`` that ``dimension`` lacks, with a flag column.
+
+    The used values are aggregated to distinct ids first (combined map-side), so only ids, not
+    rows, meet the dimension; the result is the few dangling ids, which the raw rows then join
+    (broadcast by adaptive execution when measured small).
+    """
+    used = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    return used.join(dimension.select(key), key, "left_anti").withColumn(flag, F.lit(True))
 
 
 def orphan_engagements(engagements: DataFrame, professionals: DataFrame,
                        companies: DataFrame) -> DataFrame:
-    """Distinct engagement rows whose professional or company does not exist."""
-    rows = engagements.join(_present(professionals, "professional_id", "_has_p"),
+    """Distinct engagement rows whose professional or company does not exist.
+
+    A missing company id counts as a company that does not exist; a missing professional id
+    does not count, since open engagements may have none yet.
+    """
+    rows = engagements.join(_dangling(engagements, professionals, "professional_id", "_no_p"),
                             "professional_id", "left") \
-        .join(_present(companies, "company_id", "_has_c"), "company_id", "left")
-    no_p = F.col("professional_id").isNotNull() & F.col("_has_p").isNull()
-    no_c = F.col("_has_c").isNull()
+        .join(_dangling(engagements, companies, "company_id", "_no_c"), "company_id", "left")
+    no_p = F.col("_no_p").isNotNull()
+    no_c = F.col("company_id").isNull() | F.col("_no_c").isNotNull()
     orphans = rows.where(no_p | no_c).withColumn("missing", _missing(no_p, no_c, "professional",
                                                                      "company"))
     return orphans.dropDuplicates(engagements.columns) \
@@ -33,11 +43,11 @@ def orphan_engagements(engagements: DataFrame, professionals: DataFrame,
 
 
 def orphan_loans(loans: DataFrame, books: DataFrame, students: DataFrame) -> DataFrame:
-    """Distinct loan rows whose book or student does not exist."""
-    rows = loans.join(_present(books, "book_id", "_has_b"), "book_id", "left") \
-        .join(_present(students, "student_id", "_has_s"), "student_id", "left")
-    no_b = F.col("_has_b").isNull()
-    no_s = F.col("_has_s").isNull()
+    """Distinct loan rows whose book or student does not exist (a missing id counts as such)."""
+    rows = loans.join(_dangling(loans, books, "book_id", "_no_b"), "book_id", "left") \
+        .join(_dangling(loans, students, "student_id", "_no_s"), "student_id", "left")
+    no_b = F.col("book_id").isNull() | F.col("_no_b").isNotNull()
+    no_s = F.col("student_id").isNull() | F.col("_no_s").isNotNull()
     orphans = rows.where(no_b | no_s).withColumn("missing", _missing(no_b, no_s, "book", "student"))
     return orphans.dropDuplicates(loans.columns) \
         .select("loan_id", "recorded_at", "book_id", "student_id", "missing")
