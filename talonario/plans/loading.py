@@ -10,7 +10,7 @@ from talonario.sinks import VersionedTable
 from talonario.sinks.tables import write_concurrently
 from talonario.sources import read_table, schema_of
 from talonario.sources.ingest import (code_list_checks, engagement_checks, ingest_table,
-                                      load_counts, loan_checks)
+                                      load_counts, loan_checks, read_loaded)
 
 HIGH_WATER = "high_water_mark"
 
@@ -18,13 +18,13 @@ HIGH_WATER = "high_water_mark"
 def run_ingest_engagements(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "ingest_engagements")
     paths = ingest_table(spark, folder, "engagements", out, engagement_checks)
-    return spark.read.parquet(paths["accepted"])
+    return read_loaded(spark, paths["loaded"], "engagements")
 
 
 def run_ingest_loans(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "ingest_loans")
     paths = ingest_table(spark, folder, "loans", out, loan_checks)
-    return spark.read.parquet(paths["accepted"])
+    return read_loaded(spark, paths["loaded"], "loans")
 
 
 def _ingest_many(spark: SparkSession, folder: str, job: str, names, special=None) -> DataFrame:

@@ -2,22 +2,25 @@
 
 Every file is read with its declared schema: a file whose column names or types differ fails
 the job before any row is written. Exact repeats collapse to one row. Rows failing a check go
-to a quarantine table with the reason; the rest are published unchanged. Both tables are
-written from one pass over the classified rows.
+to quarantine with the reason; the rest are published unchanged. Both go out in one write
+of the classified rows, partitioned by load status, so no step keeps the table in memory and a
+lost executor only recomputes its own tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from talonario.sources.schemas import schema_of
 from talonario.sources.tables import table_path
 
 REASON = "reject_reason"
+STATUS = "load_status"
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 class SchemaMismatch(ValueError):
@@ -57,30 +60,36 @@ def with_key_checks(rows: DataFrame, key: str) -> DataFrame:
     return keyed.join(clashes, key, "left").select(*rows.columns, REASON).unionByName(nulls)
 
 
-def publish(classified: DataFrame, columns: Sequence[str], accepted_path: str,
-            rejected_path: str) -> None:
-    """Write accepted rows and quarantined rows (with their reason) from one classification.
+def publish(classified: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Write accepted and quarantined rows (with their reason) in one pass over the rows.
 
-    The classified rows are kept in memory and on disk for the two writes; if an executor is
-    lost, its blocks are recomputed from the files.
+    The rows are partitioned by load status, so ``path`` holds one folder per status.
     """
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept.where(F.col(REASON).isNull()).select(*columns) \
-            .write.mode("errorifexists").parquet(accepted_path)
-        kept.where(F.col(REASON).isNotNull()).select(*columns, REASON) \
-            .write.mode("errorifexists").parquet(rejected_path)
-    finally:
-        kept.unpersist()
+    status = F.when(F.col(REASON).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    classified.select(*columns, REASON, status.alias(STATUS)) \
+        .write.mode("errorifexists").partitionBy(STATUS).parquet(path)
+
+
+def read_loaded(spark: SparkSession, path: str, name: str, status: str = ACCEPTED) -> DataFrame:
+    """The rows of one load status of table ``name`` loaded at ``path``.
+
+    Accepted rows come back with exactly the declared columns; quarantined rows also carry
+    their reason. A status with no rows reads as an empty table.
+    """
+    declared = schema_of(name)
+    stored = StructType(list(declared.fields) + [StructField(REASON, StringType()),
+                                                 StructField(STATUS, StringType())])
+    rows = spark.read.schema(stored).parquet(path).where(F.col(STATUS) == F.lit(status))
+    return rows.select(*declared.fieldNames(), *([REASON] if status == QUARANTINED else []))
 
 
 def ingest_table(spark: SparkSession, folder: str, name: str, out: str,
                  checks_for=None) -> dict[str, str]:
-    """Load one table: declared schema, exact repeats collapsed, checks applied, both tables written.
+    """Load one table: declared schema, exact repeats collapsed, checks applied, rows written.
 
     ``checks_for(rows)`` returns row checks; without it a row is rejected for a null first
-    column or one shared by distinct rows. Returns the paths of the raw, accepted and quarantine
-    tables.
+    column or one shared by distinct rows. Returns the path of the raw table and of the loaded
+    one, which :func:`read_loaded` reads by status.
     """
     raw = read_declared(spark, folder, name)
     distinct = raw.dropDuplicates()
@@ -88,9 +97,9 @@ def ingest_table(spark: SparkSession, folder: str, name: str, out: str,
         classified = reject_when(distinct, checks_for(distinct))
     else:
         classified = with_key_checks(distinct, raw.columns[0])
-    accepted, rejected = f"{out}/{name}", f"{out}/quarantine/{name}"
-    publish(classified, raw.columns, accepted, rejected)
-    return {"raw": table_path(folder, name), "accepted": accepted, "rejected": rejected}
+    loaded = f"{out}/{name}"
+    publish(classified, raw.columns, loaded)
+    return {"raw": table_path(folder, name), "loaded": loaded}
 
 
 def engagement_checks(rows: DataFrame) -> list[tuple[Column, str]]:
@@ -110,15 +119,15 @@ def load_counts(spark: SparkSession, loaded: dict[str, dict[str, str]]) -> DataF
     """Rows read, accepted and rejected per table, counted from the files themselves."""
     counts = None
     for name, paths in loaded.items():
-        for kind in ("raw", "accepted", "rejected"):
-            n = spark.read.parquet(paths[kind]).agg(F.count(F.lit(1)).alias("n")) \
-                .select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
-            counts = n if counts is None else counts.unionByName(n)
+        raw = spark.read.parquet(paths["raw"]).select(F.lit("raw").alias("_kind"))
+        stored = StructType(list(schema_of(name).fields) + [StructField(STATUS, StringType())])
+        written = spark.read.schema(stored).parquet(paths["loaded"]) \
+            .select(F.col(STATUS).alias("_kind"))
+        n = raw.unionByName(written).agg(
+            F.count_if(F.col("_kind") == "raw").alias("rows_read"),
+            F.count_if(F.col("_kind") == ACCEPTED).alias("rows_accepted"),
+            F.count_if(F.col("_kind") == QUARANTINED).alias("rows_rejected"),
+        ).select(F.lit(name).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected")
+        counts = n if counts is None else counts.unionByName(n)
     assert counts is not None
-
-    def pick(kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("n"))).cast("long")
-
-    return counts.groupBy("table_name").agg(pick("raw").alias("rows_read"),
-                                            pick("accepted").alias("rows_accepted"),
-                                            pick("rejected").alias("rows_rejected"))
+    return counts
