@@ -164,16 +164,29 @@ def profession_district_fees(professionals: DataFrame, engagements: DataFrame,
 
 
 def company_activity_by_month(engagements: DataFrame) -> DataFrame:
-    """Rows, distinct engagements, distinct professionals and fees per company and month."""
+    """Rows, distinct engagements, distinct professionals and fees per company and month.
+
+    Two distinct counts in one aggregate would copy every row once per count before the
+    shuffle. Instead one branch aggregates per engagement (rows, fees) and then per month, the
+    other takes the distinct professionals of each month, and the two small results are joined
+    on company and month.
+    """
     rows = engagements.where(F.col("end_date").isNotNull()) \
         .select("company_id", "engagement_id", "professional_id", "fee",
                 F.year("end_date").alias("year"), F.month("end_date").alias("month"))
-    return rows.groupBy("company_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("n_engagements"),
-        F.count_distinct("engagement_id").alias("n_distinct"),
-        F.count_distinct("professional_id").alias("n_professionals"),
-        F.sum("fee").alias("total_fees"),
-    )
+    keys = ["company_id", "year", "month"]
+    per_engagement = rows.groupBy(*keys, "engagement_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("fee").alias("_fees"))
+    counts = per_engagement.groupBy(*keys).agg(
+        F.sum("_n").alias("n_engagements"),
+        F.count("engagement_id").alias("n_distinct"),
+        F.sum("_fees").alias("total_fees"))
+    people = rows.select(*keys, "professional_id").distinct().groupBy(*keys).agg(
+        F.count("professional_id").alias("n_professionals"))
+    # Null-safe on the keys: rows with no company still form their own group.
+    same = [counts[k].eqNullSafe(people[k]) for k in keys]
+    return counts.join(people, same).select(*[counts[k] for k in keys], "n_engagements",
+                                            "n_distinct", "n_professionals", "total_fees")
 
 
 def fee_corrections_by_company(engagements: DataFrame) -> DataFrame:

@@ -311,3 +311,17 @@ def test_copy_acquisitions_first_copies_and_undated(spark):
     ])
     rows = sorted(tuple(r) for r in library.copy_acquisitions_by_year(copies).collect())
     assert rows == [(2020, 1, 1, 1), (2021, 3, 2, 1), (2022, 1, 0, 0)]
+
+
+def test_company_activity_keeps_rows_without_company(spark):
+    # Rows made up for the test: a repeated engagement, a null company and a null professional.
+    e = table(spark, "engagements", [
+        {"engagement_id": 1, "professional_id": 7, "company_id": 3, "fee": 5, "end_date": D(2023, 1, 9)},
+        {"engagement_id": 1, "professional_id": 7, "company_id": 3, "fee": 5, "end_date": D(2023, 1, 9)},
+        {"engagement_id": 2, "professional_id": None, "company_id": 3, "fee": None,
+         "end_date": D(2023, 1, 20)},
+        {"engagement_id": 3, "professional_id": 8, "company_id": None, "fee": 4, "end_date": D(2023, 1, 2)},
+    ])
+    rows = sorted((tuple(r) for r in consulting.company_activity_by_month(e).collect()),
+                  key=repr)
+    assert rows == sorted([(3, 2023, 1, 3, 2, 1, 10), (None, 2023, 1, 1, 1, 1, 4)], key=repr)
