@@ -180,6 +180,29 @@ def book_stock_by_year(books: DataFrame, book_copies: DataFrame, loans: DataFram
                        available.alias("available"), critical_stock(available).alias("critical_stock"))
 
 
+def programme_late_return_rate(loans: DataFrame, students: DataFrame,
+                               code_lists: DataFrame) -> DataFrame:
+    """Returned loans, late returns and their share per degree programme and year of due date.
+
+    Each loan counts at its latest version; loans not returned yet are left out. Loans are
+    counted per student and year before meeting the students, so the join sees one row per
+    student and year; a programme code missing from its code list keeps a null name.
+    """
+    returned = latest_versions(loans, ["loan_id"], "recorded_at") \
+        .where(F.col("returned_date").isNotNull() & F.col("due_date").isNotNull())
+    per_student = returned.groupBy("student_id", F.year("due_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("_returned"),
+        F.count_if(F.col("returned_date") > F.col("due_date")).alias("_late"))
+    rows = per_student.join(students.select("student_id", "programme_id"), "student_id") \
+        .join(code_names(code_lists, "programme", "programme", "programme_id"), "programme_id",
+              "left")
+    per = rows.groupBy("programme_id", "programme", "year").agg(
+        F.sum("_returned").alias("n_returned"), F.sum("_late").alias("n_late"))
+    return per.select("programme_id", "programme", "year", "n_returned", "n_late",
+                      round_ratio(F.col("n_late") * 100, F.col("n_returned"), scale=2)
+                      .alias("late_pct"))
+
+
 def copy_acquisitions_by_year(book_copies: DataFrame) -> DataFrame:
     """Copies acquired per year, the distinct books they belong to, and the books whose first
     dated copy arrived that year.
@@ -290,6 +313,12 @@ def run_book_stock_by_year(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "loans"))
 
 
+def run_programme_late_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return programme_late_return_rate(read_table(spark, folder, "loans"),
+                                      read_table(spark, folder, "students"),
+                                      read_table(spark, folder, "code_lists"))
+
+
 def run_copy_acquisitions_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return copy_acquisitions_by_year(read_table(spark, folder, "book_copies"))
 
@@ -410,6 +439,20 @@ FROM loans l LEFT JOIN c ON c.book_id = l.book_id
 GROUP BY 1, 2
 """
 
+PROGRAMME_LATE_RETURN_RATE_SQL = f"""
+WITH r AS (SELECT * FROM {_LATEST} WHERE returned_date IS NOT NULL AND due_date IS NOT NULL),
+per AS (
+    SELECT s.programme_id, n.name AS programme, CAST(year(r.due_date) AS INTEGER) AS year,
+           count(*) AS n_returned, count(*) FILTER (WHERE r.returned_date > r.due_date) AS n_late
+    FROM r JOIN students s ON s.student_id = r.student_id
+    LEFT JOIN (SELECT DISTINCT code, name FROM code_lists WHERE list_name = 'programme') n
+           ON n.code = s.programme_id
+    GROUP BY 1, 2, 3
+)
+SELECT *, CAST((n_late * 20000 + n_returned) // (2 * n_returned) AS DECIMAL(38,0)) * 0.01 AS late_pct
+FROM per
+"""
+
 COPY_ACQUISITIONS_BY_YEAR_SQL = """
 WITH d AS (SELECT book_id, CAST(year(acquired_date) AS INTEGER) AS year
            FROM book_copies WHERE acquired_date IS NOT NULL),

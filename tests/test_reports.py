@@ -325,3 +325,27 @@ def test_company_activity_keeps_rows_without_company(spark):
     rows = sorted((tuple(r) for r in consulting.company_activity_by_month(e).collect()),
                   key=repr)
     assert rows == sorted([(3, 2023, 1, 3, 2, 1, 10), (None, 2023, 1, 1, 1, 1, 4)], key=repr)
+
+
+def test_programme_late_return_rate_uses_latest_versions(spark):
+    # Loans, students and codes made up for the test: a corrected return, an open loan and
+    # a programme code missing from its list.
+    loans = table(spark, "loans", [
+        {"loan_id": 1, "student_id": 1, "due_date": D(2022, 3, 1), "returned_date": D(2022, 3, 5),
+         "recorded_at": dt.datetime(2022, 3, 5)},
+        {"loan_id": 1, "student_id": 1, "due_date": D(2022, 3, 1), "returned_date": D(2022, 2, 28),
+         "recorded_at": dt.datetime(2022, 6, 1)},
+        {"loan_id": 2, "student_id": 1, "due_date": D(2022, 4, 1), "returned_date": D(2022, 4, 9),
+         "recorded_at": dt.datetime(2022, 4, 9)},
+        {"loan_id": 3, "student_id": 2, "due_date": D(2022, 4, 1), "returned_date": None,
+         "recorded_at": dt.datetime(2022, 3, 20)},
+        {"loan_id": 4, "student_id": 2, "due_date": D(2023, 1, 1), "returned_date": D(2023, 1, 2),
+         "recorded_at": dt.datetime(2023, 1, 2)},
+    ])
+    students = table(spark, "students", [{"student_id": 1, "programme_id": 5},
+                                         {"student_id": 2, "programme_id": 77}])
+    codes = table(spark, "code_lists", [{"list_name": "programme", "code": 5, "name": "Derecho"}])
+    rows = sorted(tuple(r) for r in library.programme_late_return_rate(loans, students, codes)
+                  .collect())
+    assert rows == [(5, "Derecho", 2022, 2, 1, Decimal("50.00")),
+                    (77, None, 2023, 1, 1, Decimal("100.00"))]
