@@ -1,8 +1,8 @@
 """Documents that contain benchmark items, found by BM25 over an inverted index of the items.
 
 Every passage of every document is a query. Block-max WAND skips items that cannot reach the
-threshold: a passage is scored only where the largest weights of its words, first over whole posting
-lists and then over their blocks, could add up to it. What is retrieved is confirmed by the overlap
+threshold: items are scored only where the largest weights of a passage's words, first over all items
+and then over a block of items, could add up to it. What is retrieved is confirmed by the overlap
 of its question and of its answer with the passage.
 """
 
@@ -25,7 +25,7 @@ THRESHOLD = 0.6  # of the score that an item reaches for itself
 OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN = 5  # words of a run
 SHORTEST_PASSAGE = 64  # words; passages are at least as long as the longest item
-_BLOCK = 32  # postings that share a largest weight
+_BLOCK = 8  # neighbouring items that share the largest weight of a word
 _K1, _B = 1.2, 0.75
 _WORD = re.compile(r"\w+")
 
@@ -61,45 +61,55 @@ class ItemIndex:
             for w, x in own.items():
                 lists[w].append((k, x / total))
         self.terms = {w: i for i, w in enumerate(lists)}
-        self.postings = [([k for k, _ in p], [x for _, x in p]) for p in lists.values()]
-        self.blocks = [[max(x[i:i + _BLOCK]) for i in range(0, len(x), _BLOCK)]
-                       for _, x in self.postings]
-        self.most = np.array([*map(max, self.blocks), 0.0])  # the last is for unknown words
-
-    def retrieve(self, terms: list[int]) -> list[tuple[int, float]]:
+        self.postings = list(lists.values())
+        # For each word the blocks of neighbouring items that hold it, with its largest weight there.
+        blocks = []
+        for postings in self.postings:
+            best: dict[int, float] = {}
+            for k, x in postings:
+                best[k // _BLOCK] = max(best.get(k // _BLOCK, 0.0), x)
+            blocks.append(best)
+        self.starts = np.cumsum([0, *map(len, blocks)])
+        self.blocks = np.array([b for best in blocks for b in best], np.int64)
+        self.maxima = np.array([x for best in blocks for x in best.values()])
+        self.most = np.array([*(max(best.values()) for best in blocks), 0.0])  # last: unknown words
+
+    def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items that score the threshold or more for a passage of distinct terms."""
+        n = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        bounds = np.bincount(self.blocks[at], self.maxima[at])
+        return [found for block in np.flatnonzero(bounds >= THRESHOLD - 1e-9)
+                for found in self._within(block, terms)]
+
+    def _within(self, block: int, terms: np.ndarray) -> list[tuple[int, float]]:
+        """The items of one block: only those whose words can add up to the threshold are scored."""
+        cursors = []  # postings in the block that are still ahead, last first, and largest weight
+        for t in terms:
+            own = self.postings[t]
+            low = bisect_left(own, (block * _BLOCK,))
+            ahead = own[low:bisect_left(own, ((block + 1) * _BLOCK,))][::-1]
+            if ahead:
+                cursors.append((ahead, max(x for _, x in ahead)))
         found = []
-        cursors = [[self.postings[t][0][0], 0, t] for t in terms]  # item, position, term
         while cursors:
-            cursors.sort()
+            cursors.sort(key=lambda c: c[0][-1])
             bound, pivot = 0.0, None
-            for k, (item, _, t) in enumerate(cursors):
-                bound += self.most[t]
+            for ahead, most in cursors:
+                bound += most
                 if bound >= THRESHOLD - 1e-9:
-                    pivot = item
+                    pivot = ahead[-1][0]
                     break
             if pivot is None:
                 break
-            upto = [c for c in cursors if c[0] <= pivot]
-            for c in upto:  # bring the words before the pivot up to it
-                c[1] = bisect_left(self.postings[c[2]][0], pivot, c[1])
-            near = [(t, at) for _, at, t in upto if at < len(self.postings[t][0])]
-            goal = pivot + 1
-            if sum(self.blocks[t][at // _BLOCK] for t, at in near) >= THRESHOLD - 1e-9:
-                score = sum(self.postings[t][1][at] for t, at in near
-                            if self.postings[t][0][at] == pivot)
-                if score >= THRESHOLD - 1e-9:
-                    found.append((pivot, score))
-            else:  # nothing up to the end of the first of these blocks, or the next word, can do
-                ends = [self.postings[t][0][min(at | _BLOCK - 1, len(self.postings[t][0]) - 1)] + 1
-                        for t, at in near]
-                after = [c[0] for c in cursors if c[0] > pivot]
-                goal = max(pivot + 1, min([*ends, *after])) if ends or after else pivot + 1
-            for c in upto:
-                items = self.postings[c[2]][0]
-                c[1] = bisect_left(items, goal, c[1])
-                c[0] = items[c[1]] if c[1] < len(items) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+            score = 0.0
+            for ahead, _ in cursors:
+                while ahead and ahead[-1][0] <= pivot:
+                    item, x = ahead.pop()
+                    score += x * (item == pivot)
+            if score >= THRESHOLD - 1e-9:
+                found.append((pivot, score))
+            cursors = [c for c in cursors if c[0]]
         return found
 
     def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
@@ -117,7 +127,7 @@ class ItemIndex:
             if self.most[own].sum() < THRESHOLD - 1e-6:
                 continue
             runs = None
-            for k, score in self.retrieve(own.tolist()):
+            for k, score in self.retrieve(own):
                 item, question, answer = self.items[k]
                 if runs is None:
                     passage = words[a:b]

@@ -11,6 +11,7 @@ that set toxic documents apart.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -145,53 +146,63 @@ def _fit_weights(counts: list[list[int]], toxic: np.ndarray) -> list[float]:
 
 
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per word beginning: toxic and all documents, and different words in them."""
+    """Per word beginning: documents and different words in them, in all and in toxic documents.
+
+    ``before`` has a bit for each of 62 classes of words that stand before it in toxic documents.
+    """
     for batch in batches:
         found: dict[str, list[int]] = {}
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            own = Counter(w[:n] for w in set(_WORD.findall((text or "").lower()))
-                          for n in STEM if len(w) >= n)
-            for stem, n in own.items():
-                x = found.setdefault(stem, [0, 0, 0, 0])
+            words = _WORD.findall((text or "").lower())
+            own: dict[str, list[int]] = {}
+            for word, before in dict(zip(words, ["", *words])).items():
+                for n in STEM:
+                    if len(word) >= n:
+                        own.setdefault(word[:n], []).append(before)
+            for stem, other in own.items():
+                x = found.setdefault(stem, [0, 0, 0, 0, 0])
                 x[0] += 1
-                x[1] += n
+                x[1] += len(other)
                 if toxic:
                     x[2] += 1
-                    x[3] += n
+                    x[3] += len(other)
+                    for word in other:
+                        x[4] |= 1 << zlib.crc32(word.encode()) % 62
         yield pd.DataFrame([(k, *v) for k, v in found.items()],
-                           columns=["stem", "docs", "words", "toxic_docs", "toxic_words"])
+                           columns=["stem", "docs", "words", "toxic_docs", "toxic_words", "before"])
 
 
 def learned_stems(sample: DataFrame) -> set[str]:
     """Word beginnings that tell toxic documents from others beyond chance.
 
     Nearly all documents with such a beginning are toxic, and more of its words stand in toxic
-    documents than would by chance for any of the beginnings tried.
+    documents than would by chance for any of the beginnings tried. They also follow varied words, which
+    those of a copied passage do not.
     """
     counts = stored(sample.mapInPandas(_stem_counts, "stem string, docs long, words long, "
-                                                     "toxic_docs long, toxic_words long")
+                                                     "toxic_docs long, toxic_words long, before long")
                     .groupBy("stem").agg(*[F.sum(c).alias(c) for c in
-                                           ("docs", "words", "toxic_docs", "toxic_words")]),
+                                           ("docs", "words", "toxic_docs", "toxic_words")],
+                         F.bit_or("before").alias("before")),
                     "stem-counts")
     tried, words, toxic = counts.agg(F.count("*"), F.sum("words"), F.sum("toxic_words")).first()
     if not toxic or toxic == words:
         return set()
     surprise = -np.log(toxic / words)
     found = counts.where((F.col("toxic_docs") >= 3) & (F.col("toxic_docs") >= 0.95 * F.col("docs"))
-                         & (F.col("toxic_words") * surprise > np.log(tried) + 3))
-    stems: set[str] = set()
-    for row in found.select("stem").orderBy(F.length("stem"), "stem").collect():
-        if not any(row.stem[:n] in stems for n in STEM):
-            stems.add(row.stem)
-    return stems
+                         & (F.col("toxic_words") * surprise > np.log(tried) + 3)
+                         & (2 * F.bit_count("before") >= F.least("toxic_docs", F.lit(30))))
+    docs = {row.stem: row.docs for row in found.select("stem", "docs").collect()}
+    # Of beginnings that stand in the same documents only the longest is told apart from other words.
+    short = {stem[:-1] for stem, n in docs.items() if n >= 0.95 * docs.get(stem[:-1], n + n)}
+    return set(docs) - short
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Grammar:
     """Learn a grammar from labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``. At most about
-    ``FIT_ROWS`` labelled documents are used, picked by a hash of their id; of documents that begin
-    and measure alike, one. Without labels of both kinds the standard grammar is returned.
+    ``FIT_ROWS`` labelled documents are used, picked by a hash of their id; of equal texts, one. Without labels of both kinds the standard grammar is returned.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         "toxic is not null and doc_id is not null")
