@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from talonario.llm.components import connected_components
 from talonario.llm.tables import read, stored
 
-GROUPS = 12  # small hash groups per collection: 144 tables
-VALUES = 2  # minimum hashes per group
+GROUPS = 14  # small hash groups per collection: 196 tables
+VALUES = 3  # minimum hashes per group
 PROBES = 128  # documents that a group of rows is compared with at once
 SHARE = 2048  # rows of a group
 
@@ -88,7 +88,10 @@ def _signatures(words: int):
                     low = np.concatenate([(seeds * found[i:i + 4096]).min(1, keepdims=True)
                                           for i in range(0, len(found), 4096)], 1).min(1)
                     low = _mix(low).reshape(-1, VALUES)
-                    groups.append(_mix(low[:, 0] * np.uint64(3) + low[:, 1]).astype(np.int64))
+                    value = low[:, 0]
+                    for k in range(1, VALUES):
+                        value = _mix(value * np.uint64(3) + low[:, k])
+                    groups.append(value.astype(np.int64))
                 else:
                     groups.append(np.zeros(0, np.int64))
             yield pd.DataFrame({"doc": batch["doc"], "n_shingles": sizes, "same": keys,
@@ -207,25 +210,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pairs.select("group", F.lit(True), "first").distinct())
     links = connected_components(_compare(groups, texts, words, percent))
 
-    # What a region still holds apart: all but its largest part against the whole region.
+    # What a region still holds apart: all but its largest part, each against the documents of the
+    # region whose sets are near in size. Only sizes of the same or the next class can be alike.
+    size_class = F.expr(f"cast(floor(ln(n_shingles) / ln({100 / percent})) as int)")
     parts = stored(regions.join(links.toDF("doc", "part"), "doc", "left")
+                   .join(signed.select("doc", size_class.alias("size")), "doc")
                    .withColumn("part", F.coalesce("part", "doc")), "parts")
-    open_regions = stored(parts.groupBy("region", "part").agg(F.count("*").alias("n"))
-                          .groupBy("region").agg(F.max_by("part", "n").alias("largest"),
-                                                 F.sum("n").alias("n"),
-                                                 (F.sum("n") - F.max("n")).alias("n_rest"))
-                          .where("n_rest > 0"), "open-regions")
-    apart = parts.join(open_regions, "region").select(
-        "region", "doc", "part", "largest", _spread("doc", "n_rest", PROBES).alias("probes"),
-        _spread("doc", "n", SHARE).alias("share"),
-        F.expr(f"sequence(0, cast(ceil(n_rest / {PROBES}) as bigint) - 1)").alias("all_probes"),
-        F.expr(f"sequence(0, cast(ceil(n / {SHARE}) as bigint) - 1)").alias("all_shares"))
-    groups = (apart.select("region", "share", "doc", F.explode("all_probes").alias("probes"))
-              .select(F.xxhash64("region", "probes", "share").alias("group"),
+    open_regions = (parts.groupBy("region", "part").agg(F.count("*").alias("n"))
+                    .groupBy("region").agg(F.max_by("part", "n").alias("largest"),
+                                           F.count("*").alias("n")).where("n > 1").drop("n"))
+    apart = stored(parts.join(open_regions, "region"), "apart")
+    rows = apart.select(F.xxhash64("region", "size").alias("cell"), "doc")
+    probes = stored(apart.where("part != largest")
+                    .select("region", "doc", F.explode(F.expr("sequence(size - 1, size + 1)"))
+                            .alias("size"))
+                    .select(F.xxhash64("region", "size").alias("cell"), "doc"), "probes")
+    cells = stored(rows.groupBy("cell").agg(F.count("*").alias("n"))
+                   .join(probes.groupBy("cell").agg(F.count("*").alias("n_probes")), "cell"),
+                   "cells")
+    every = "sequence(0L, cast(ceil({} / {}) as bigint) - 1)"
+    groups = (rows.join(cells, "cell")
+              .select("cell", "doc", _spread("doc", "n", SHARE).alias("share"),
+                      F.explode(F.expr(every.format("n_probes", PROBES))).alias("probes"))
+              .select(F.xxhash64("cell", "probes", "share").alias("group"),
                       F.lit(False).alias("probe"), "doc")
-              .unionAll(apart.where("part != largest")
-                        .select("region", "probes", "doc", F.explode("all_shares").alias("share"))
-                        .select(F.xxhash64("region", "probes", "share"), F.lit(True), "doc")))
+              .unionAll(probes.join(cells, "cell")
+                        .select("cell", "doc", _spread("doc", "n_probes", PROBES).alias("probes"),
+                                F.explode(F.expr(every.format("n", SHARE))).alias("share"))
+                        .select(F.xxhash64("cell", "probes", "share"), F.lit(True), "doc")))
     links = links.unionAll(_compare(groups, texts, words, percent))
 
     heads = heads.join(connected_components(links).toDF("head", "component"), "head", "left")
