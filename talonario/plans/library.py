@@ -21,6 +21,7 @@ from talonario.session import run_folder
 from talonario.sinks import VersionedTable
 from talonario.sinks.tables import create_table_as, publish_view
 from talonario.sources import read_table, schema_of
+from talonario.sources.tables import table_path
 
 STOCK_COLUMNS = ["control_id", "book_id", "title", "total_copies", "on_loan", "available",
                  "loan_pct", "critical_stock"]
@@ -268,15 +269,47 @@ def run_book_stock_control_continue(spark: SparkSession, folder: str,
     return spark.read.parquet(path).orderBy("control_id")
 
 
-def run_late_return_fines(spark: SparkSession, folder: str, as_of: date = defaults.AS_OF,
+def late_return_fines_view_sql(folder: str, as_of: date | None, daily_rate: Decimal) -> str:
+    """:func:`late_return_fines` as Spark SQL over the files of ``folder``.
+
+    Without ``as_of`` the year is that of the day on which the view is read.
+    """
+    year = str(as_of.year) if as_of else "year(current_date())"
+    table = {t: f"parquet.`{table_path(folder, t)}`"
+             for t in ("loans", "students", "code_lists", "books")}
+    return f"""
+        WITH codes AS (SELECT DISTINCT list_name, code, name, pct FROM {table["code_lists"]}),
+        late AS (
+            SELECT loan_id, book_id, student_id, due_date, returned_date,
+                   datediff(returned_date, due_date) AS days_late
+            FROM {table["loans"]}
+            WHERE due_date >= make_date({year} - 2, 1, 1) AND due_date < make_date({year} - 1, 1, 1)
+              AND returned_date > due_date
+        ), fines AS (
+            SELECT late.*, concat(coalesce(s.given, ''), ' ', coalesce(s.paternal, '')) AS student,
+                   p.name AS programme, b.price,
+                   CAST(b.price AS DECIMAL(20, 0)) * CAST({daily_rate} AS DECIMAL(9, 6)) * days_late
+                       AS fine,
+                   coalesce(r.pct, CAST(0 AS DECIMAL(5, 2))) AS pct
+            FROM late JOIN {table["students"]} s USING (student_id)
+            JOIN codes p ON p.list_name = 'programme' AND p.code = s.programme_id
+            JOIN {table["books"]} b ON b.book_id = late.book_id
+            LEFT JOIN codes r ON r.list_name = 'fine_rebate' AND r.code = s.programme_id
+        )
+        SELECT loan_id, student, programme, book_id, price,
+               date_format(due_date, 'dd/MM/yyyy') AS due_date,
+               date_format(returned_date, 'dd/MM/yyyy') AS returned_date, days_late,
+               CAST(round(fine, 0) AS BIGINT) AS fine,
+               concat(regexp_replace(CAST(pct AS STRING), r'\\.?0*$', ''), '%') AS rebate_pct,
+               CAST(round(fine - fine * pct / 100, 0) AS BIGINT) AS final_fine
+        FROM fines ORDER BY fines.returned_date DESC NULLS LAST"""
+
+
+def run_late_return_fines(spark: SparkSession, folder: str, as_of: date | None = defaults.AS_OF,
                           daily_rate: Decimal = defaults.DAILY_FINE_RATE,
                           view: str = "late_return_fines") -> DataFrame:
     """Publish the fines as a view, dropping an earlier one first, and return the view."""
-    rows = late_return_fines(read_table(spark, folder, "loans"),
-                             read_table(spark, folder, "students"),
-                             read_table(spark, folder, "code_lists"),
-                             read_table(spark, folder, "books"), as_of, daily_rate)
-    return publish_view(rows, view)
+    return publish_view(spark, late_return_fines_view_sql(folder, as_of, daily_rate), view)
 
 
 def run_late_fines_by_programme(spark: SparkSession, folder: str,

@@ -34,13 +34,13 @@ def _whole(amount: Column) -> Column:
     return F.round(amount, 0).cast("long")
 
 
-def payroll_statement(professionals: DataFrame, code_lists: DataFrame,
-                      salary_bands: DataFrame) -> DataFrame:
+def payroll_statement(professionals: DataFrame, code_lists: DataFrame, salary_bands: DataFrame,
+                      with_stated_rate: bool = False) -> DataFrame:
     """One pay statement per professional with a known profession, insurer and contract.
 
     The band fee is ``salary x pct / 100`` of the band holding the salary (null when none does);
     the total rounds the sum of the unrounded parts, so it may differ by one from the sum of the
-    rounded parts shown.
+    rounded parts shown. ``with_stated_rate`` adds the commission rate as recorded, null if none.
     """
     named = professionals \
         .join(code_names(code_lists, "profession", "profession", "profession_id"), "profession_id") \
@@ -66,6 +66,7 @@ def payroll_statement(professionals: DataFrame, code_lists: DataFrame,
         _whole(fee).alias("fee"),
         bonus.alias("transport_bonus"),
         _whole(total).alias("total_pay"),
+        *([F.col("commission_rate").alias("stated_rate")] if with_stated_rate else []),
     )
 
 
@@ -102,7 +103,15 @@ def salary_band_overlap_check(salary_bands: DataFrame) -> DataFrame:
 
 def append_statements(statements: DataFrame, alias: str) -> None:
     """Append statement rows through the payroll table's alias, by position onto its columns."""
-    append_by_position(statements, alias, STATEMENT_COLUMNS)
+    append_by_position(statements, alias, statements.columns)
+
+
+def in_statement_order(stored: DataFrame) -> DataFrame:
+    """Stored statements by profession, highest salary first, stated rate and national id."""
+    return stored.orderBy(F.col("profession").asc_nulls_last(),
+                          F.col("base_salary").desc_nulls_last(),
+                          F.col("stated_rate").asc_nulls_last(),
+                          F.col("national_id").asc_nulls_last()).select(*STATEMENT_COLUMNS)
 
 
 def statement_schema(with_period: bool) -> StructType:
@@ -125,21 +134,25 @@ def restartable_payroll(statements: DataFrame, table: VersionedTable, period: st
 
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
-def _statements(spark: SparkSession, folder: str) -> DataFrame:
+def _statements(spark: SparkSession, folder: str, with_stated_rate: bool = False) -> DataFrame:
     return payroll_statement(read_table(spark, folder, "professionals"),
                              read_table(spark, folder, "code_lists"),
-                             read_table(spark, folder, "salary_bands"))
+                             read_table(spark, folder, "salary_bands"), with_stated_rate)
 
 
 def run_payroll_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the statements to a new payroll table through its alias and return the table."""
+    """Append the statements to a new payroll table through its alias and return the table sorted.
+
+    The table also keeps the stated commission rate, which the order depends on: files have none.
+    """
     location = run_folder(spark, "payroll_statement")
     suffix = location.rsplit("-", 1)[-1]
     table, alias = f"payroll_statement_{suffix}", f"payroll_{suffix}"
-    create_empty_table(spark, table, STATEMENT_DDL, f"{location}/payroll")
+    create_empty_table(spark, table, f"{STATEMENT_DDL}, stated_rate decimal(5,4)",
+                       f"{location}/payroll")
     register_alias(spark, alias, table)
-    append_statements(_statements(spark, folder), alias)
-    return spark.table(alias)
+    append_statements(_statements(spark, folder, with_stated_rate=True), alias)
+    return in_statement_order(spark.table(alias))
 
 
 PAYROLL_PERIOD = "2024-06"

@@ -15,6 +15,7 @@ from talonario.session import run_folder
 from talonario.sinks import VersionedTable
 from talonario.sinks.tables import publish_view
 from talonario.sources import read_table
+from talonario.sources.tables import table_path
 
 GROUP = ["tax_id", "name", "vat", "start_date"]
 TIER_COLUMNS = ["company_tax_id", "company", "vat", "years_active", "monthly_engagements",
@@ -102,12 +103,40 @@ def merge_tier_history(history: VersionedTable, companies: DataFrame, engagement
 
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
-def run_company_tiers(spark: SparkSession, folder: str, as_of: date = defaults.AS_OF,
+def company_tiers_view_sql(folder: str, as_of: date | None) -> str:
+    """:func:`company_tiers` as Spark SQL over the files of ``folder``.
+
+    Without ``as_of`` the year is that of the day on which the view is read.
+    """
+    year = str(as_of.year) if as_of else "year(current_date())"
+    return f"""
+        WITH counted AS (
+            SELECT company_id, count(professional_id) AS n
+            FROM parquet.`{table_path(folder, "engagements")}`
+            WHERE end_date >= make_date({year} - 1, 1, 1) AND end_date < make_date({year}, 1, 1)
+            GROUP BY company_id
+        ), grouped AS (
+            SELECT tax_id, name, vat, start_date, (sum(n) + 6) DIV 12 AS m
+            FROM counted JOIN parquet.`{table_path(folder, "companies")}` USING (company_id)
+            GROUP BY tax_id, name, vat, start_date
+        )
+        SELECT tax_id AS company_tax_id, name AS company, vat,
+               CAST({year} - year(start_date) AS INT) AS years_active, m AS monthly_engagements,
+               CAST(round(CAST(vat AS DECIMAL(20, 0)) * m / 100, 0) AS BIGINT) AS vat_refund,
+               CASE WHEN m > 5 THEN 'CLIENTE PREMIUM' WHEN m >= 3 THEN 'CLIENTE'
+                    ELSE 'CLIENTE POCO CONCURRIDO' END AS tier,
+               CASE WHEN m >= 7 THEN '1 ASESORIA GRATIS'
+                    WHEN m = 6 THEN '1 ASESORIA 40% DE DESCUENTO'
+                    WHEN m = 5 THEN '1 ASESORIA 30% DE DESCUENTO'
+                    WHEN m >= 3 THEN '1 ASESORIA 20% DE DESCUENTO'
+                    ELSE 'CAPTAR CLIENTE' END AS promotion
+        FROM grouped ORDER BY name ASC NULLS LAST"""
+
+
+def run_company_tiers(spark: SparkSession, folder: str, as_of: date | None = defaults.AS_OF,
                       view: str = "company_tiers") -> DataFrame:
     """Publish the tiers as a view, evaluated again at each read, and return the view."""
-    rows = company_tiers(read_table(spark, folder, "companies"),
-                         read_table(spark, folder, "engagements"), as_of)
-    return publish_view(rows, view)
+    return publish_view(spark, company_tiers_view_sql(folder, as_of), view)
 
 
 def run_company_tiers_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,15 +58,14 @@ def register_alias(spark: SparkSession, alias: str, table: str) -> None:
     _ALIASES[alias] = table
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Publish ``rows`` as view ``name``, replacing an earlier one, and return the view.
+def publish_view(spark: SparkSession, sql: str, name: str) -> DataFrame:
+    """Publish query ``sql`` as view ``name``, replacing an earlier one, and return the view.
 
-    A view stores the query, not its rows: each read evaluates it again over the tables as they
-    are then.
+    The view keeps the text of the query. With tables named as ``parquet.`path```, each read lists
+    their files again and so sees rows added since; a DataFrame published as a view would not.
     """
-    spark = rows.sparkSession
     drop_view(spark, name)
-    rows.createOrReplaceTempView(name)
+    spark.sql(f"CREATE TEMPORARY VIEW {name} AS {sql}")
     return spark.table(name)
 
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 
-from talonario.plans import library, loading, payroll
+from talonario.plans import defaults, library, loading, payroll, tiers
 from talonario.sinks import VersionedTable
 from talonario.sinks.tables import (append_by_position, create_empty_table, create_table_as,
                                     register_alias)
@@ -128,3 +128,65 @@ def test_loan_merges_in_any_order(spark, sf0001):
         results.append(sorted(tuple(r) for r in t.read().collect()))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == loans.select("loan_id").distinct().count()
+
+
+@pytest.mark.parametrize("period", ["2025/06", "Q1:2025", "50%", "a=b#c?*"])
+def test_periods_may_hold_any_characters(spark, period):
+    schema = payroll.statement_schema(with_period=True)
+    t = VersionedTable(spark, scratch() + "/p", schema)
+    row = (period, "1-9", "Ana", "Abogado", "Vida", 1, None, 0, 0, 0, 1)
+    t.replace_values(spark.createDataFrame([row, row], schema), "period", [period])
+    assert [r.period for r in t.read(values=[period]).collect()] == [period, period]
+    with pytest.raises(PySparkException):
+        t.replace_values(spark.createDataFrame([row], schema), "period", ["another"])
+    assert t.read().count() == 2
+
+
+def test_commit_appears_whole_and_once(spark):
+    root = scratch() + "/t"
+    t = VersionedTable(spark, root, schema_of("staff"))
+    rows = spark.createDataFrame([(1, 1, 10, 5)], schema_of("staff"))
+    t.overwrite(rows)
+    # A writer that stopped before its rename leaves only a draft.
+    with open(f"{root}/_log/{2:020d}.json.abc.draft", "w") as draft:
+        draft.write("{")
+    assert t.read().count() == 1
+    with pytest.raises(Exception, match="exist"):
+        t._files.create(t._commit_path(1), "{}")
+    assert t.overwrite(rows.union(rows)) == 2 and t.read().count() == 2
+
+
+def test_stored_payroll_is_read_in_order(spark):
+    table = "ordered_payroll"
+    create_empty_table(spark, table, f"{payroll.STATEMENT_DDL}, stated_rate decimal(5,4)",
+                       scratch() + "/payroll")
+    cases = [("4", "B", 9, None), ("3", "A", 5, None), ("2", "A", 5, "0.1"), ("1", "A", 7, None),
+             ("5", "A", 5, "0")]
+    for key, profession, salary, rate in cases:  # a file each
+        spark.sql(f"INSERT INTO {table} VALUES ('{key}', '', '{profession}', '', {salary}, "
+                  f"{rate or 0}, 0, 0, 0, 0, {rate or 'NULL'})")
+    got = [r.national_id for r in payroll.in_statement_order(spark.table(table)).collect()]
+    assert got == ["1", "5", "2", "3", "4"]
+
+
+@pytest.mark.parametrize("name", ["company_tiers", "late_return_fines"])
+def test_views_see_appended_files(spark, sf0001, name):
+    folder = scratch()
+    grows = {"company_tiers": "engagements", "late_return_fines": "loans"}[name]
+    tables = {"company_tiers": ["companies", "engagements"],
+              "late_return_fines": ["loans", "students", "code_lists", "books"]}[name]
+    for t in tables:
+        read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
+    module, report = {"company_tiers": (tiers, tiers.company_tiers),
+                      "late_return_fines": (library, library.late_return_fines)}[name]
+    rate = () if name == "company_tiers" else (defaults.DAILY_FINE_RATE,)
+    view = getattr(module, f"run_{name}")(spark, folder, view=f"live_{name}")
+    before = view.collect()
+    for _ in range(2):
+        fresh = report(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in tables],
+                       defaults.AS_OF, *rate)
+        live = spark.table(f"live_{name}")
+        assert live.dtypes == fresh.dtypes
+        assert sorted(map(repr, live.collect())) == sorted(map(repr, fresh.collect()))
+        read_table(spark, sf0001, grows).write.mode("append").parquet(f"{folder}/{grows}.parquet")
+    assert sorted(map(repr, spark.table(f"live_{name}").collect())) != sorted(map(repr, before))
