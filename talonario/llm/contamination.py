@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -115,15 +116,15 @@ class ItemIndex:
     def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
         """Confirmed items of a whole text with score, question overlap and answer overlap."""
         words = _WORD.findall(text.lower())
-        terms = np.array([self.terms.get(w, -1) for w in words], np.int64)
+        terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         sums, found = np.r_[0.0, np.cumsum(self.most[terms])], {}
         starts = np.arange(0, max(len(words) - self.span, 1), self.span)
         ends = np.minimum(starts + 2 * self.span, len(words))
         for a, b in zip(starts, ends):
             if sums[b] - sums[a] < THRESHOLD - 1e-6:
                 continue
-            own = np.unique(terms[a:b])
-            own = own[own >= 0]
+            own = np.sort(terms[a:b])
+            own = own[np.r_[own[:1] >= 0, own[1:] != own[:-1]]]  # distinct and known
             if self.most[own].sum() < THRESHOLD - 1e-6:
                 continue
             runs = None
