@@ -27,7 +27,8 @@ from talonario.llm.tables import read
 from talonario.session import run_folder
 
 LEXICON_WORDS = 50_000  # frequent words that are compiled
-REMEMBERED = 500_000  # words whose ids a worker keeps at hand
+REMEMBERED = 250_000  # words whose ids a task keeps at hand
+TOGETHER = 256  # texts whose words are held at once
 
 # The word pattern of the vocabulary file: contractions, letters, single digits, other signs.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -185,13 +186,19 @@ def publish_lexicon(words: DataFrame, path: str) -> str:
     return name
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for i in range(0, len(batch), TOGETHER):
+            yield batch.iloc[i:i + TOGETHER]
+
+
 def _encoder(path: str, name: str):
     seen: dict[str, int] = {}
     ids: list = []
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon, added = _lexicon(name), _specials(path)[0]
-        for batch in batches:
+        for batch in _slices(batches):
             if len(seen) > REMEMBERED:
                 seen.clear()
                 ids.clear()
@@ -233,7 +240,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _tokenizer(tokenizer)
         tokens = [model.id_to_token(i) for i in range(model.get_vocab_size())]
-        for batch in batches:
+        for batch in _slices(batches):
             lists = [np.frombuffer(x, "<u4").tolist() for x in batch["ids"]]
             if model.decoder is None:  # tokens are then set side by side
                 texts = [" ".join([tokens[i] for i in ids]) for ids in lists]
