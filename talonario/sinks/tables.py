@@ -109,10 +109,19 @@ def save_bucketed(rows: DataFrame, key: str, n_buckets: int, table: str, path: s
     """Save ``rows`` as catalog table ``table`` in ``n_buckets`` buckets of ``key``, sorted by it.
 
     A join on ``key`` between two tables bucketed the same way reads each bucket pair in one task
-    and needs no exchange of either side.
+    and needs no exchange of either side. Choose ``n_buckets`` so that a bucket of the larger table
+    holds a few hundred megabytes, since a join runs that many tasks: thousands for tens of
+    terabytes.
+
+    Rows are first dealt out by ranges of bucket, key and a second column. Each file then holds one
+    contiguous key range of a bucket, there are at most as many files as tasks and buckets together,
+    and a key with very many rows is written by several tasks.
     """
-    rows.write.mode("errorifexists").bucketBy(n_buckets, key).sortBy(key) \
-        .option("path", path).format("parquet").saveAsTable(table)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(key), F.lit(n_buckets))  # the number that Spark gives the row's bucket
+    second = next((c for c in rows.columns if c != key), key)
+    rows.repartitionByRange(n, bucket, F.col(key), F.col(second)).write.mode("errorifexists").bucketBy(n_buckets, key) \
+        .sortBy(key).option("path", path).format("parquet").saveAsTable(table)
     return rows.sparkSession.table(table)
 
 

@@ -56,3 +56,24 @@ def test_bucketed_join_has_no_exchange(spark, sf001):
             .join(read_table(spark, sf001, "companies"), "company_id").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bucket_files_hold_separate_key_ranges(spark, tmp_path):
+    # Rows made up for the test: eight input tasks, half of all rows of key 1, some null keys.
+    rows = spark.range(8000).select(
+        "id", F.expr("CASE WHEN id % 2 = 0 THEN 1 WHEN id % 101 = 0 THEN NULL ELSE id % 97 END")
+        .alias("k")).repartition(8)
+    stored = save_bucketed(rows, "k", 4, "bucket_ranges_test", str(tmp_path / "t"))
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 8000
+    ranges, hot = {}, 0
+    for path in glob.glob(str(tmp_path / "t" / "*.parquet")):
+        keys = [-1 if k is None else k for k in pq.read_table(path)["k"].to_pylist()]
+        assert keys == sorted(keys)
+        hot += 1 in keys
+        bucket = path.rsplit("_", 1)[1].split(".")[0]
+        ranges.setdefault(bucket, []).append((keys[0], keys[-1]))
+    assert len(ranges) == 4 and hot > 1
+    assert sum(map(len, ranges.values())) <= 8 + 4
+    for found in ranges.values():
+        found.sort()
+        assert all(end <= start for (_, end), (start, _) in zip(found, found[1:]))
