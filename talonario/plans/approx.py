@@ -1,21 +1,23 @@
 """Approximate counts and quantiles, computed in one pass with bounded memory per group.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each group keeps a
-fixed-size register array, merged map-side before the shuffle, so a company holding a third of
-all rows costs no more memory than any other. Quantiles use Spark's mergeable quantile
+Distinct counts per book or company use sketches (``hll_sketch_agg``) that are merged map-side
+before the shuffle. A sketch of few values holds just those values and grows up to a fixed size, so
+the many small groups shuffle little and a company holding a third of all rows costs no more than
+one full sketch a task. The few monthly groups use HyperLogLog++ registers
+(``approx_count_distinct``). Quantiles use Spark's mergeable quantile
 summaries (``percentile_approx``) with a rank error of at most ``n / accuracy``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talonario.sources import read_table
 
-# Relative standard error of the distinct-count sketches. 2% keeps every group's estimate
-# within 15% (over seven standard errors) and 95% of groups within 5%.
-DISTINCT_RSD = 0.02
+# 2^12 registers give a standard error of at most 1.7%, which keeps every group's estimate within
+# 15% (over eight standard errors) and 95% of groups within 5%.
+SKETCH_LOG_SIZE = 12
 # Per-month distinct counts must hold within 3% for every month, so they get a finer sketch:
 # 0.75% asks for 2^15 registers (32 KB per month per task), a standard error of 0.57%, which
 # puts the bound over five standard errors away.
@@ -25,17 +27,22 @@ QUANTILE_ACCURACY = 1000
 HEAVY_HITTER_SHARE = 0.01
 
 
+def _distinct(column: str) -> Column:
+    """Estimated number of distinct non-null values of ``column``; 0 when there is none."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG_SIZE))
+
+
 def approx_distinct_borrowers_per_book(loans: DataFrame) -> DataFrame:
     """Loan rows and estimated distinct borrowers per book."""
     return loans.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("est_borrowers"))
+        _distinct("student_id").alias("est_borrowers"))
 
 
 def approx_distinct_professionals_per_company(engagements: DataFrame) -> DataFrame:
     """Estimated distinct professionals per company."""
     return engagements.groupBy("company_id").agg(
-        F.approx_count_distinct("professional_id", DISTINCT_RSD).alias("est_professionals"))
+        _distinct("professional_id").alias("est_professionals"))
 
 
 def approx_fee_quantiles_by_sector(engagements: DataFrame, companies: DataFrame) -> DataFrame:

@@ -72,3 +72,10 @@ def test_heavy_hitters(spark, sf001):
             assert company in got and abs(got[company] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert company not in got
+
+
+def test_company_without_professionals_counts_none(spark):
+    rows = spark.createDataFrame([(1, None), (2, 5), (2, 5), (2, None), (2, 6)],
+                                 "company_id long, professional_id long")
+    got = approx.approx_distinct_professionals_per_company(rows).collect()
+    assert sorted(map(tuple, got)) == [(1, 0), (2, 2)]
