@@ -2,7 +2,8 @@
 
 from talonario.functions.dates import month_of_year_range, year_of, year_range, years_range
 from talonario.functions.labels import decode, first_match
-from talonario.functions.amounts import exact_ratio, round_half_away, round_ratio, scaled_text
+from talonario.functions.amounts import (exact_ratio, peso_text, round_half_away,
+                                         round_ratio, scaled_text)
 from talonario.functions.text import (
     date_text,
     grouped_id,
@@ -13,6 +14,6 @@ from talonario.functions.text import (
 
 __all__ = [
     "date_text", "decode", "exact_ratio", "first_match", "grouped_id", "join_parts", "month_of_year_range",
-    "phone_text", "round_half_away", "round_ratio", "scaled_text", "title_case", "year_of",
+    "peso_text", "phone_text", "round_half_away", "round_ratio", "scaled_text", "title_case", "year_of",
     "year_range", "years_range",
 ]

@@ -39,6 +39,17 @@ def round_ratio(numerator: Column, denominator: Column, scale: int = 0) -> Colum
     return rounded.cast("long") if scale == 0 else rounded.cast(f"decimal(38,{scale})")
 
 
+def peso_text(value: Column) -> Column:
+    """An amount in whole pesos with grouped digits: ``$1.234.567`` or ``-$1.235``.
+
+    Decimals are rounded first, halves away from zero. An unknown amount is empty text.
+    """
+    pesos = F.round(value, 0).cast("long")
+    sign = F.when(pesos < 0, "-$").otherwise("$")
+    return F.coalesce(F.concat(sign, F.translate(F.format_number(F.abs(pesos), 0), ",", ".")),
+                      F.lit(""))
+
+
 def scaled_text(value: Column) -> Column:
     """A decimal as text without trailing zeros, a trailing point or a leading zero before it.
 

@@ -214,6 +214,30 @@ def fee_corrections_by_company(engagements: DataFrame) -> DataFrame:
         .alias("corrected_pct"))
 
 
+def professional_fee_concentration(engagements: DataFrame) -> DataFrame:
+    """Per company and year of end, the share of all fees earned by the top professional.
+
+    An engagement recorded more than once counts once. Totals hold every fee, corrections and fees
+    without a professional included. The top professional has the largest sum of fees, the smallest
+    id on a tie, and is null when no fee names one; the share is null then, or when the total is not
+    above 0. Fees are summed per professional first, so the choice among them sees one row each and
+    is itself an aggregate that is combined before its shuffle.
+    """
+    fees = engagements.where(F.col("end_date").isNotNull() & F.col("fee").isNotNull()) \
+        .select("engagement_id", "company_id", F.year("end_date").alias("year"),
+                "professional_id", "fee").distinct()
+    each = fees.groupBy("company_id", "year", "professional_id").agg(F.sum("fee").alias("fees"))
+    named = F.when(F.col("professional_id").isNotNull(),
+                   F.struct("fees", (-F.col("professional_id")).alias("minus_id")))
+    top = each.groupBy("company_id", "year").agg(F.sum("fees").alias("total_fees"),
+                                                 F.max(named).alias("top"))
+    share = F.when(F.col("total_fees") > 0,
+                   F.col("top.fees").cast("double") / F.col("total_fees").cast("double"))
+    return top.select("company_id", "year", "total_fees",
+                      (-F.col("top.minus_id")).alias("top_professional_id"),
+                      F.col("top.fees").alias("top_fees"), share.alias("top_share"))
+
+
 def salary_raise_multi_year(professionals: DataFrame, engagements: DataFrame, first_year: int,
                             last_year: int, month: int, threshold: int) -> DataFrame:
     """Final salary after the yearly raise of ``first_year`` to ``last_year``, compounding.
@@ -329,6 +353,10 @@ def run_fee_corrections_by_company(spark: SparkSession, folder: str) -> DataFram
 MULTI_YEAR_FIRST, MULTI_YEAR_LAST = 2020, 2025  # raises of 2020-2025: March fees of 2019-2024
 
 
+def run_professional_fee_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return professional_fee_concentration(read_table(spark, folder, "engagements"))
+
+
 def run_salary_raise_multi_year(spark: SparkSession, folder: str,
                                 first_year: int = MULTI_YEAR_FIRST,
                                 last_year: int = MULTI_YEAR_LAST,
@@ -470,6 +498,26 @@ SELECT *, gross_fees + corrections AS net_fees,
 FROM per WHERE n_corrections > 0
 """
 
+PROFESSIONAL_FEE_CONCENTRATION_SQL = """
+WITH fees AS (
+    SELECT DISTINCT engagement_id, company_id, CAST(year(end_date) AS INTEGER) AS year,
+           professional_id, fee
+    FROM engagements WHERE end_date IS NOT NULL AND fee IS NOT NULL
+), total AS (
+    SELECT company_id, year, CAST(sum(fee) AS BIGINT) AS total_fees FROM fees GROUP BY ALL
+), top AS (
+    SELECT company_id, year, professional_id AS top_professional_id,
+           CAST(sum(fee) AS BIGINT) AS top_fees
+    FROM fees WHERE professional_id IS NOT NULL GROUP BY company_id, year, professional_id
+    QUALIFY row_number() OVER (PARTITION BY company_id, year
+                               ORDER BY sum(fee) DESC, professional_id) = 1
+)
+SELECT company_id, year, total_fees, top_professional_id, top_fees,
+       CASE WHEN total_fees > 0 THEN CAST(top_fees AS DOUBLE) / total_fees END AS top_share
+FROM total LEFT JOIN top USING (company_id, year)
+"""
+
+
 def _multi_year_sql() -> str:
     steps = []
     previous = "SELECT professional_id, salary, 0 AS years_raised FROM professionals"

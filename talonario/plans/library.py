@@ -14,7 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talonario.functions import date_text, join_parts, round_ratio, scaled_text, year_of, year_range
+from talonario.functions import (date_text, join_parts, peso_text, round_ratio, scaled_text,
+                                 year_of, year_range)
 from talonario.operators import code_names, latest_versions, with_sequence_ids
 from talonario.plans import defaults
 from talonario.session import run_folder
@@ -85,13 +86,14 @@ def late_fine_rows(loans: DataFrame, students: DataFrame, code_lists: DataFrame,
     rows = late.join(students.select("student_id", "given", "paternal", "programme_id"),
                      "student_id") \
         .join(code_names(code_lists, "programme", "programme", "programme_id"), "programme_id") \
-        .join(books.select("book_id", "price"), "book_id") \
+        .join(books.select("book_id", "title", "price"), "book_id") \
         .join(rebates, "programme_id", "left")
     days = F.datediff("returned_date", "due_date")
     f = F.col("price").cast("decimal(18,0)") * F.lit(daily_rate) * days.cast("decimal(10,0)")
     pct = F.coalesce(F.col("pct"), F.lit(Decimal("0")).cast("decimal(5,2)"))
     return rows.select(
-        "loan_id", "book_id", "price", "due_date", "returned_date", "programme",
+        "loan_id", "student_id", "book_id", "title", "price", "due_date", "returned_date",
+        "programme",
         join_parts(F.col("given"), " ", F.col("paternal")).alias("student"),
         days.alias("days_late"), f.alias("_f"), pct.alias("_pct"))
 
@@ -111,6 +113,34 @@ def late_return_fines(loans: DataFrame, students: DataFrame, code_lists: DataFra
         F.round(final, 0).cast("long").alias("final_fine"))
 
 
+def late_fine_notices(loans: DataFrame, students: DataFrame, code_lists: DataFrame,
+                      books: DataFrame, as_of: date | None, daily_rate: Decimal) -> DataFrame:
+    """One notice per student that lists the fines of their late loans, with the total due.
+
+    The loans are those of :func:`late_return_fines`, each billed once: at its latest version and
+    at its programme's largest rebate. Lines run from the latest return to the earliest, then by
+    loan, and hold loan, title, due and return date, days late, fine, rebate and final fine. The
+    total adds up the final fines as printed; an unknown fine prints as empty text and adds nothing.
+    """
+    current = latest_versions(
+        loans.select("loan_id", "book_id", "student_id", "due_date", "returned_date",
+                     "recorded_at"), ["loan_id"], "recorded_at")
+    codes = code_lists.groupBy("list_name", "code").agg(F.max("name").alias("name"),
+                                                        F.max("pct").alias("pct"))
+    final = F.round(F.col("_f") - F.col("_f") * F.col("_pct") / F.lit(100), 0).cast("long")
+    line = F.concat_ws(
+        ";", "loan_id", F.coalesce("title", F.lit("")), date_text(F.col("due_date")),
+        date_text(F.col("returned_date")), "days_late", peso_text(F.col("_f")),
+        F.concat(scaled_text(F.col("_pct")), F.lit("%")), peso_text(final))
+    lines = F.array_sort(F.collect_list(F.struct(
+        (-F.unix_date("returned_date")).alias("latest_first"), "loan_id", line.alias("line"))))
+    return late_fine_rows(current, students, codes, books, as_of, daily_rate) \
+        .groupBy("student_id", "student", "programme").agg(
+            F.count(F.lit(1)).alias("n_loans"),
+            F.array_join(lines["line"], "\n").alias("notice"),
+            peso_text(F.coalesce(F.sum(final), F.lit(0))).alias("total_due"))
+
+
 def late_fines_by_programme(fines: DataFrame) -> DataFrame:
     """Rows and fine totals per programme, from the rows of :func:`late_return_fines`."""
     return fines.groupBy("programme").agg(
@@ -312,6 +342,14 @@ def run_late_return_fines(spark: SparkSession, folder: str, as_of: date | None =
     return publish_view(spark, late_return_fines_view_sql(folder, as_of, daily_rate), view)
 
 
+def run_late_fine_notices(spark: SparkSession, folder: str, as_of: date | None = defaults.AS_OF,
+                          daily_rate: Decimal = defaults.DAILY_FINE_RATE) -> DataFrame:
+    return late_fine_notices(
+        read_table(spark, folder, "loans"), read_table(spark, folder, "students"),
+        read_table(spark, folder, "code_lists"), read_table(spark, folder, "books"), as_of,
+        daily_rate)
+
+
 def run_late_fines_by_programme(spark: SparkSession, folder: str,
                                 as_of: date = defaults.AS_OF) -> DataFrame:
     return late_fines_by_programme(late_return_fines(
@@ -446,6 +484,38 @@ WHERE l.returned_date > l.due_date
 GROUP BY l.student_id
 """
 
+
+def _peso_sql(value: str) -> str:
+    return (f"coalesce(CASE WHEN {value} < 0 THEN '-$' ELSE '$' END || "
+            f"replace(format('{{:,}}', CAST(abs({value}) AS BIGINT)), ',', '.'), '')")
+
+
+LATE_FINE_NOTICES_SQL = f"""
+WITH codes AS (
+    SELECT list_name, code, max(name) AS name, max(pct) AS pct FROM code_lists GROUP BY ALL
+), fines AS (
+    SELECT l.*, b.title, coalesce(s.given, '') || ' ' || coalesce(s.paternal, '') AS student,
+           p.name AS programme, coalesce(r.pct, 0) AS pct,
+           b.price * 0.03 * (l.returned_date - l.due_date) AS f
+    FROM {_LATEST} l
+    JOIN students s ON s.student_id = l.student_id
+    JOIN codes p ON p.list_name = 'programme' AND p.code = s.programme_id
+    JOIN books b ON b.book_id = l.book_id
+    LEFT JOIN codes r ON r.list_name = 'fine_rebate' AND r.code = s.programme_id
+    WHERE year(l.due_date) = {_Y2} AND l.returned_date > l.due_date
+), billed AS (
+    SELECT *, round(f) AS fine, round(f - f * pct / 100) AS final_fine FROM fines
+)
+SELECT student_id, student, programme, count(*) AS n_loans,
+       string_agg(concat_ws(';', loan_id, title, strftime(due_date, '%d/%m/%Y'),
+           strftime(returned_date, '%d/%m/%Y'), returned_date - due_date, {_peso_sql("fine")},
+           regexp_replace(regexp_replace(CAST(CAST(pct AS DECIMAL(38,2)) AS VARCHAR),
+               '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '') || '%', {_peso_sql("final_fine")}),
+           chr(10) ORDER BY returned_date DESC, loan_id) AS notice,
+       {_peso_sql("coalesce(sum(final_fine), 0)")} AS total_due
+FROM billed GROUP BY student_id, student, programme
+"""
+
 OPEN_OVERDUE_LOANS_SQL = f"""
 SELECT loan_id, book_id, student_id, employee_id, due_date,
        CAST(DATE '{defaults.AS_OF}' - due_date AS INTEGER) AS days_overdue

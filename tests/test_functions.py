@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from talonario.functions import (date_text, grouped_id, join_parts, phone_text, round_ratio,
-                                 scaled_text, title_case)
+from talonario.functions import (date_text, grouped_id, join_parts, peso_text, phone_text,
+                                 round_ratio, scaled_text, title_case)
 from talonario.plans.rental import expected_check_digit, income_band
 
 
@@ -69,3 +69,10 @@ def test_date_text(spark):
                                           (22222222, "2"), (10000013, "K"), (10000004, "0")])
 def test_check_digit(spark, number, digit):
     assert one(spark, expected_check_digit(F.col("n")), [(number,)], "n bigint") == [digit]
+
+
+def test_peso_text(spark):
+    rows = [(Decimal(v) if v else None,) for v in
+            ("1234567", "-1234.5", "0", "-0.4", "0.5", "999.5", None)]
+    assert one(spark, peso_text(F.col("v")), rows, "v decimal(12,2)") == [
+        "$1.234.567", "-$1.235", "$0", "$0", "$1", "$1.000", ""]

@@ -349,3 +349,40 @@ def test_programme_late_return_rate_uses_latest_versions(spark):
                   .collect())
     assert rows == [(5, "Derecho", 2022, 2, 1, Decimal("50.00")),
                     (77, None, 2023, 1, 1, Decimal("100.00"))]
+
+
+def test_fee_concentration_ties_corrections_and_unnamed_fees(spark):
+    # Rows made up for the test: a repeated row, a tie, fees without a professional, and netted fees.
+    fees = [(1, 7, 5, 100), (1, 7, 5, 100), (2, 7, 4, 60), (3, 7, 4, 40), (4, 7, None, 300),
+            (5, 8, None, 10), (6, 9, 1, 50), (7, 9, 2, -20), (8, 10, 1, 50), (9, 10, 2, -50),
+            (10, 11, 1, None)]
+    e = table(spark, "engagements", [
+        {"engagement_id": i, "company_id": c, "professional_id": p, "fee": f,
+         "end_date": D(2023, 2, 1)} for i, c, p, f in fees])
+    rows = sorted(map(tuple, consulting.professional_fee_concentration(e).collect()))
+    assert rows == [(7, 2023, 500, 4, 100, 0.2), (8, 2023, 10, None, None, None),
+                    (9, 2023, 30, 1, 50, 50 / 30), (10, 2023, 0, 1, 50, None)]
+
+
+def test_late_fine_notice_bills_each_loan_once(spark):
+    # Rows made up for the test: a corrected return date, two rebates of one programme, no price.
+    s = D(2022, 5, 1)
+    loans = [_loan(1, 1, 150, s, D(2022, 5, 30), rec=dt.datetime(2022, 6, 1)),
+             _loan(1, 1, 150, s, D(2022, 5, 10), rec=dt.datetime(2022, 7, 1)),
+             _loan(2, 2, 150, s, D(2022, 5, 12)), _loan(3, 9, 150, s, D(2022, 5, 12)),
+             _loan(4, 3, 150, s, D(2022, 5, 8)), _loan(5, 9, 150, s, D(2022, 5, 9), student=2)]
+    books, _, loans = _library(spark, loans, {})
+    books = books.unionAll(table(spark, "books", [{"book_id": 9, "title": "free"}]))
+    students = table(spark, "students", [
+        {"student_id": i, "given": "Ana", "paternal": "Rojas", "programme_id": 1} for i in (1, 2)])
+    codes = table(spark, "code_lists", [
+        {"list_name": "programme", "code": 1, "name": "Law"},
+        {"list_name": "fine_rebate", "code": 1, "pct": Decimal("10")},
+        {"list_name": "fine_rebate", "code": 1, "pct": Decimal("12.5")}])
+    got = sorted(map(tuple, library.late_fine_notices(
+        loans, students, codes, books, D(2024, 6, 15), Decimal("0.03")).collect()))
+    assert got == [
+        (1, "Ana Rojas", "Law", 3, "2;t2;08/05/2022;12/05/2022;4;$1.202;12.5%;$1.052\n"
+                                   "3;free;08/05/2022;12/05/2022;4;;12.5%;\n"
+                                   "1;t1;08/05/2022;10/05/2022;2;$601;12.5%;$526", "$1.578"),
+        (2, "Ana Rojas", "Law", 1, "5;free;08/05/2022;09/05/2022;1;;12.5%;", "$0")]
