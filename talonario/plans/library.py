@@ -151,9 +151,10 @@ def late_fines_by_programme(fines: DataFrame) -> DataFrame:
 
 def late_fines_by_student(loans: DataFrame, books: DataFrame, daily_rate: Decimal) -> DataFrame:
     """Late loans, fines and worst delay per student, each loan at its latest version."""
-    current = latest_versions(loans, ["loan_id"], "recorded_at") \
-        .where(F.col("returned_date") > F.col("due_date"))
-    rows = current.select("loan_id", "student_id", "book_id", "due_date", "returned_date") \
+    needed = loans.select("loan_id", "student_id", "book_id", "due_date", "returned_date",
+                          "recorded_at")
+    rows = latest_versions(needed, ["loan_id"], "recorded_at") \
+        .where(F.col("returned_date") > F.col("due_date")) \
         .join(books.select("book_id", "price"), "book_id", "left")
     days = F.datediff("returned_date", "due_date")
     fine = F.round(F.col("price").cast("decimal(18,0)") * F.lit(daily_rate)
@@ -179,7 +180,9 @@ def open_overdue_loans(loans: DataFrame, as_of: date) -> DataFrame:
 
 def employee_loan_activity(loans: DataFrame) -> DataFrame:
     """Loans, distinct students, late returns and open loans per employee and start year."""
-    current = latest_versions(loans, ["loan_id"], "recorded_at")
+    needed = loans.select("loan_id", "student_id", "employee_id", "start_date", "due_date",
+                          "returned_date", "recorded_at")
+    current = latest_versions(needed, ["loan_id"], "recorded_at")
     return current.groupBy("employee_id", F.year("start_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_loans"),
         F.count_distinct("student_id").alias("n_students"),
@@ -219,7 +222,8 @@ def programme_late_return_rate(loans: DataFrame, students: DataFrame,
     counted per student and year before meeting the students, so the join sees one row per
     student and year; a programme code missing from its code list keeps a null name.
     """
-    returned = latest_versions(loans, ["loan_id"], "recorded_at") \
+    needed = loans.select("loan_id", "student_id", "due_date", "returned_date", "recorded_at")
+    returned = latest_versions(needed, ["loan_id"], "recorded_at") \
         .where(F.col("returned_date").isNotNull() & F.col("due_date").isNotNull())
     per_student = returned.groupBy("student_id", F.year("due_date").alias("year")).agg(
         F.count(F.lit(1)).alias("_returned"),
