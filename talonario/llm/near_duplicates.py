@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Each document against the first ones of its keys; a first one with many partners is
     # repeated for every share of them.
-    many = edges.groupBy("first").agg(F.count("*").alias("n"))
+    many = stored(edges.groupBy("first").agg(F.count("*").alias("n")), "partners")
     pairs = edges.join(many, "first").select(
         "first", "doc", F.xxhash64("first", _spread("doc", "n", SHARE)).alias("group"))
     groups = pairs.select("group", F.lit(False).alias("probe"), "doc").unionAll(
