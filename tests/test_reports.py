@@ -134,6 +134,18 @@ def test_multi_year_compounds_with_rounding(spark):
     assert rows[1] == (550000, 1) and rows[5] == (500000, 0) and rows[4] == (None, 1)
 
 
+def test_raises_of_three_years_round_every_year(spark):
+    # Rows made up for the test: 1005 -> 1105.5 -> 1106 -> 1271.9 -> 1272 -> 1399.2 -> 1399, which
+    # would be 1398 if rounded only once; the second professional has no fees in the middle year.
+    pros = table(spark, "professionals", [{"professional_id": i, "salary": 1005} for i in (1, 2)])
+    engs = table(spark, "engagements", [
+        {"engagement_id": i, "professional_id": p, "fee": fee, "end_date": D(year, 3, 31)}
+        for i, (p, year, fee) in enumerate([(1, 2023, 10), (1, 2021, 10), (1, 2022, 2000000),
+                                            (2, 2021, 10), (2, 2023, 10)])])
+    rows = consulting.salary_raise_multi_year(pros, engs, 2022, 2024, 3, 1000000).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1399, 3), (2, 1217, 2)]
+
+
 def _library(spark, loans_rows, copies_per_book):
     books = table(spark, "books", [{"book_id": b, "title": f"t{b}", "price": 10020}
                                    for b in (1, 2, 3, 4)])
