@@ -13,31 +13,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds undirected edges in its first two columns, of any one type that sorts.
     Repeated edges, loops and edges with a null end are allowed; nodes without an edge to another
-    node are absent from the result. Each round replaces the links of every node by links to its
-    smallest neighbour (first for larger neighbours, then for smaller ones) until only stars are
-    left, which takes a number of rounds logarithmic in the longest chain. Each round is
-    written to the shared folder, and no step gathers a component in one place: minima are
-    combined before the shuffle, and the join to them reads plain files, so a node with very many
-    neighbours is split by adaptive execution.
+    node are absent from the result.
+
+    Links point from a node to a smaller one. In each round a node keeps the link to its smallest
+    neighbour and hands the others on to it, and then every link skips ahead to where its target
+    points. Links never grow in number, and chains halve in each round, until only stars are left.
+    Each round is written to the shared folder, and no step gathers a component in one place: minima
+    are combined before the shuffle, and the joins to them shuffle plain rows, so a node with very
+    many neighbours is split by adaptive execution.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    pairs = stored(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-                   .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "component-links")
-    while not _only_stars(pairs):
-        both = pairs.unionAll(pairs.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        lowest = stored(both.groupBy("node").agg(F.min("low").alias("low"))
-                        .select("node", F.least("node", "low").alias("lowest")), "component-minima")
-        larger = (both.where("low > node").join(lowest, "node")
-                  .select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct())
-        own = larger.groupBy("node").agg(F.min("low").alias("lowest"))
-        others = (larger.join(own, "node").where("low != lowest")
-                  .select(F.col("low").alias("node"), F.col("lowest").alias("low")))
-        pairs = stored(others.unionAll(own.select("node", "lowest")).distinct(), "component-links")
-    return pairs.select("node", F.col("low").alias("component")).unionAll(
-        pairs.select("low", "low").distinct())
-
-
-def _only_stars(pairs: DataFrame) -> bool:
-    """Whether every node has one link, to a node that has none itself."""
-    return (pairs.select("node").unionAll(pairs.select("low").distinct())
-            .groupBy("node").count().where("count > 1").isEmpty())
+    links = stored(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+                   .where(a.isNotNull() & b.isNotNull() & (a != b)), "component-links")
+    while True:
+        lowest = stored(links.groupBy("node").agg(F.min("low").alias("lowest"),
+                                                  (F.min("low") < F.max("low")).alias("more")),
+                        "component-minima")
+        several = lowest.where("more")
+        only_trees = several.isEmpty()
+        kept = lowest.select("node", F.col("lowest").alias("low"))
+        if not only_trees:
+            kept = kept.unionAll(links.join(several, "node").where("low != lowest")
+                                 .select(F.col("low").alias("node"), F.col("lowest").alias("low")))
+        ahead = lowest.select(F.col("node").alias("low"), F.col("lowest").alias("next"))
+        links = stored(kept.join(ahead, "low", "left")
+                       .select("node", F.coalesce("next", "low").alias("low"),
+                               F.col("next").isNotNull().alias("moved")), "component-links")
+        if only_trees and links.where("moved").isEmpty():
+            return links.select("node", F.col("low").alias("component")).unionAll(
+                links.select("low", "low").distinct())
