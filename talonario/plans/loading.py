@@ -84,10 +84,15 @@ def incremental_load(clean: VersionedTable, source: DataFrame) -> int:
     return clean.commit(number, {folder: folder}, {HIGH_WATER: new_mark.isoformat()})
 
 
-def run_incremental_engagement_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the incremental load once over the folder's engagements into a new clean table."""
-    clean = VersionedTable(spark, f"{run_folder(spark, 'incremental_engagements')}/engagements",
-                           schema_of("engagements"))
+def run_incremental_engagement_load(spark: SparkSession, folder: str,
+                                    root: str | None = None) -> DataFrame:
+    """Run the incremental load once over the folder's engagements and return the clean table.
+
+    With ``root`` the load resumes from the high-water mark of the table stored there; without it,
+    a new table is made.
+    """
+    root = root or f"{run_folder(spark, 'incremental_engagements')}/engagements"
+    clean = VersionedTable(spark, root, schema_of("engagements"))
     incremental_load(clean, read_table(spark, folder, "engagements"))
     return clean.read()
 

@@ -159,9 +159,11 @@ PAYROLL_PERIOD = "2024-06"
 
 
 def run_payroll_statement_restart(spark: SparkSession, folder: str,
-                                  period: str = PAYROLL_PERIOD) -> DataFrame:
-    table = VersionedTable(spark, f"{run_folder(spark, 'payroll_statement_restart')}/payroll",
-                           statement_schema(with_period=True))
+                                  period: str = PAYROLL_PERIOD,
+                                  root: str | None = None) -> DataFrame:
+    """Replace the period's statements in the table under ``root``, or in a new one."""
+    root = root or f"{run_folder(spark, 'payroll_statement_restart')}/payroll"
+    table = VersionedTable(spark, root, statement_schema(with_period=True))
     return restartable_payroll(_statements(spark, folder), table, period)
 
 

@@ -51,7 +51,14 @@ def _tier_columns(n: Column, report_year: Column) -> list[Column]:
 
 
 def company_tiers(companies: DataFrame, engagements: DataFrame, as_of: date | None) -> DataFrame:
-    """Tier, promotion and VAT refund per company group from last year's engagements.
+    """Tier, promotion and VAT refund per company group from last year's engagements, by company."""
+    return unsorted_company_tiers(companies, engagements, as_of) \
+        .orderBy(F.col("company").asc_nulls_last())
+
+
+def unsorted_company_tiers(companies: DataFrame, engagements: DataFrame,
+                           as_of: date | None) -> DataFrame:
+    """The rows of :func:`company_tiers` in no order, for jobs that store or regroup them.
 
     Engagements are counted per company before the join, so the join and the regrouping by the
     company's tax id, name, VAT and start date see one row per company, however hot.
@@ -61,8 +68,7 @@ def company_tiers(companies: DataFrame, engagements: DataFrame, as_of: date | No
         .groupBy("company_id").agg(F.count("professional_id").alias("_n"))
     groups = per_company.join(companies.select("company_id", *GROUP), "company_id") \
         .groupBy(*GROUP).agg(F.sum("_n").alias("_n"))
-    return groups.select(*_tier_columns(F.col("_n"), F.lit(year))) \
-        .orderBy(F.col("company").asc_nulls_last())
+    return groups.select(*_tier_columns(F.col("_n"), F.lit(year)))
 
 
 def company_tiers_by_year(companies: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -96,8 +102,8 @@ def merge_tier_history(history: VersionedTable, companies: DataFrame, engagement
     That year's stored rows are replaced in one commit; other years stay as they are.
     """
     year = year_of(as_of) - 1
-    rows = company_tiers(companies, engagements, as_of).select(F.lit(year).alias("year"),
-                                                               *TIER_COLUMNS)
+    rows = unsorted_company_tiers(companies, engagements, as_of) \
+        .select(F.lit(year).alias("year"), *TIER_COLUMNS)
     history.replace_values(rows, "year", [str(year)])
 
 
@@ -146,8 +152,9 @@ def run_company_tiers_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_company_tier_counts(spark: SparkSession, folder: str,
                             as_of: date = defaults.AS_OF) -> DataFrame:
-    return company_tier_counts(company_tiers(read_table(spark, folder, "companies"),
-                                             read_table(spark, folder, "engagements"), as_of))
+    tiers = unsorted_company_tiers(read_table(spark, folder, "companies"),
+                                   read_table(spark, folder, "engagements"), as_of)
+    return company_tier_counts(tiers)
 
 
 # Runs of the history merge: three years, the last of them (2023) run twice.
@@ -155,9 +162,11 @@ HISTORY_RUNS = (date(2023, 3, 1), date(2024, 6, 15), date(2025, 1, 10), date(202
 
 
 def run_company_tier_history_merge(spark: SparkSession, folder: str,
-                                   runs: Sequence[date] = HISTORY_RUNS) -> DataFrame:
-    history = VersionedTable(spark, f"{run_folder(spark, 'company_tier_history')}/history",
-                             history_schema())
+                                   runs: Sequence[date] = HISTORY_RUNS,
+                                   root: str | None = None) -> DataFrame:
+    """Merge the tiers of each run into the history under ``root``, or into a new one."""
+    root = root or f"{run_folder(spark, 'company_tier_history')}/history"
+    history = VersionedTable(spark, root, history_schema())
     companies = read_table(spark, folder, "companies")
     engagements = read_table(spark, folder, "engagements")
     for as_of in runs:

@@ -116,6 +116,26 @@ def test_incremental_load_runs_and_restarts(spark, sf001):
     assert stored.exceptAll(engagements).count() == 0
 
 
+def test_stored_jobs_continue_a_given_table(spark, sf0001):
+    root = scratch()
+    first = loading.run_incremental_engagement_load(spark, sf0001, f"{root}/load")
+    again = loading.run_incremental_engagement_load(spark, sf0001, f"{root}/load")
+    assert first.count() == again.count() > 0
+    assert VersionedTable(spark, f"{root}/load", schema_of("engagements")).head()[0] == 1
+
+    for period in ("2024-05", "2024-06", "2024-06"):
+        payroll.run_payroll_statement_restart(spark, sf0001, period, f"{root}/pay")
+    stored = VersionedTable(spark, f"{root}/pay", payroll.statement_schema(True)).read()
+    n = {r.period: r["count"] for r in stored.groupBy("period").count().collect()}
+    assert set(n) == {"2024-05", "2024-06"} and n["2024-05"] == n["2024-06"] > 0
+
+    for day in (dt.date(2023, 3, 1), dt.date(2024, 6, 15), dt.date(2024, 2, 1)):
+        history = tiers.run_company_tier_history_merge(spark, sf0001, [day], f"{root}/tiers")
+    want = {day.year - 1: tiers.run_company_tiers(spark, sf0001, day).count()
+            for day in (dt.date(2023, 3, 1), dt.date(2024, 6, 15))}
+    assert {r.year: r["count"] for r in history.groupBy("year").count().collect()} == want
+
+
 def test_loan_merges_in_any_order(spark, sf0001):
     loans = read_table(spark, sf0001, "loans")
     late = loans.where(loans.recorded_at >= dt.datetime(2022, 1, 1))
