@@ -34,13 +34,20 @@ def _whole(amount: Column) -> Column:
     return F.round(amount, 0).cast("long")
 
 
-def payroll_statement(professionals: DataFrame, code_lists: DataFrame, salary_bands: DataFrame,
-                      with_stated_rate: bool = False) -> DataFrame:
+def payroll_statement(professionals: DataFrame, code_lists: DataFrame,
+                      salary_bands: DataFrame) -> DataFrame:
+    """The pay statements of :func:`unsorted_statements` in statement order."""
+    return in_statement_order(unsorted_statements(professionals, code_lists, salary_bands))
+
+
+def unsorted_statements(professionals: DataFrame, code_lists: DataFrame,
+                        salary_bands: DataFrame) -> DataFrame:
     """One pay statement per professional with a known profession, insurer and contract.
 
     The band fee is ``salary x pct / 100`` of the band holding the salary (null when none does);
     the total rounds the sum of the unrounded parts, so it may differ by one from the sum of the
-    rounded parts shown. ``with_stated_rate`` adds the commission rate as recorded, null if none.
+    rounded parts shown. ``stated_rate`` is the commission rate as recorded, null if none; the order
+    of the statements depends on it.
     """
     named = professionals \
         .join(code_names(code_lists, "profession", "profession", "profession_id"), "profession_id") \
@@ -53,9 +60,7 @@ def payroll_statement(professionals: DataFrame, code_lists: DataFrame, salary_ba
     fee = salary * F.col("pct") / F.lit(100)
     bonus = decode(F.col("contract"), TRANSPORT_BONUS, 0).cast("long")
     total = salary + commission + fee + bonus
-    return banded.orderBy(F.col("profession").asc_nulls_last(), F.col("salary").desc_nulls_last(),
-                          F.col("commission_rate").asc_nulls_last(),
-                          F.col("national_id").asc_nulls_last()).select(
+    return banded.select(
         "national_id",
         title_case(join_parts(F.col("given"), " ", F.col("paternal"), " ", F.col("maternal")))
         .alias("full_name"),
@@ -66,7 +71,7 @@ def payroll_statement(professionals: DataFrame, code_lists: DataFrame, salary_ba
         _whole(fee).alias("fee"),
         bonus.alias("transport_bonus"),
         _whole(total).alias("total_pay"),
-        *([F.col("commission_rate").alias("stated_rate")] if with_stated_rate else []),
+        F.col("commission_rate").alias("stated_rate"),
     )
 
 
@@ -134,10 +139,10 @@ def restartable_payroll(statements: DataFrame, table: VersionedTable, period: st
 
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
-def _statements(spark: SparkSession, folder: str, with_stated_rate: bool = False) -> DataFrame:
-    return payroll_statement(read_table(spark, folder, "professionals"),
-                             read_table(spark, folder, "code_lists"),
-                             read_table(spark, folder, "salary_bands"), with_stated_rate)
+def _statements(spark: SparkSession, folder: str) -> DataFrame:
+    return unsorted_statements(read_table(spark, folder, "professionals"),
+                               read_table(spark, folder, "code_lists"),
+                               read_table(spark, folder, "salary_bands"))
 
 
 def run_payroll_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +156,7 @@ def run_payroll_statement(spark: SparkSession, folder: str) -> DataFrame:
     create_empty_table(spark, table, f"{STATEMENT_DDL}, stated_rate decimal(5,4)",
                        f"{location}/payroll")
     register_alias(spark, alias, table)
-    append_statements(_statements(spark, folder, with_stated_rate=True), alias)
+    append_statements(_statements(spark, folder), alias)
     return in_statement_order(spark.table(alias))
 
 
