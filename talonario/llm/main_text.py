@@ -23,13 +23,17 @@ from talonario.llm.tables import read
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text of the page.
 HIDDEN = set("script style noscript template iframe object svg math canvas head title".split())
-# Elements that hold no main text, and words in class, id or role that mark such parts.
-ASIDE = set("nav header footer aside form menu dialog select button".split())
+# Elements that hold no main text, and words in class, id or role that hint at such parts.
+ASIDE = set("nav header footer aside menu dialog select button".split())
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo
     nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget
     comment comments disqus reply replies respond notice notices cookie cookies consent gdpr popup
     modal newsletter subscribe signup login share sharing social related recommended
     complementary contentinfo search""".split())
+# Names that start like this tell what else the page has: "no-sidebar", "has-comments".
+_ABOUT_OTHERS = re.compile(r"(?:no|not|has|have|with|without)[-_]\S*")
+# Elements that authors put around main text.
+MAIN = {"article", "main"}
 # Elements that stand within a line of text; all others start a new block.
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
@@ -49,10 +53,11 @@ _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "tit
 class Node:
     """An element: its children are nodes and strings in page order."""
 
-    __slots__ = ("tag", "skip", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "skip", "hint", "children", "chars", "tags", "link_chars", "link_tags",
+                 "density")
 
-    def __init__(self, tag: str, skip: bool = False):
-        self.tag, self.skip, self.children = tag, skip, []
+    def __init__(self, tag: str, skip: bool = False, hint: bool = False):
+        self.tag, self.skip, self.hint, self.children = tag, skip or hint, hint, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
@@ -81,8 +86,10 @@ def parse(page: str) -> Node:
                                      and tag in CLOSED_BY.get(path[-2].tag, ())):
                 path.pop()
             names = {w for m in _NAMES.finditer(found[3]) for w in
-                     re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            node = Node(tag, tag in HIDDEN or tag in ASIDE or bool(names & ASIDE_NAMES))
+                     re.split(r"[^a-z]+", _ABOUT_OTHERS.sub(
+                         "", (m[1] or m[2] or m[3] or "").lower()))}
+            node = Node(tag, tag in HIDDEN or tag in ASIDE,
+                        tag == "form" or bool(names & ASIDE_NAMES))
             path[-1].children.append(node)
             if tag in _RAW:  # its content is no markup
                 closing = _RAW[tag].search(page, at)
@@ -94,16 +101,62 @@ def parse(page: str) -> Node:
     return root
 
 
+def _inner(node: Node) -> list[Node]:
+    """The elements right below a node that may hold main text."""
+    return [c for c in node.children if isinstance(c, Node) and not c.skip]
+
+
 def _walk(root: Node) -> list[Node]:
     """All nodes that may hold main text, parents before children."""
     order = [root]
     for node in order:
-        order += [c for c in node.children if isinstance(c, Node) and not c.skip]
+        order += _inner(node)
     return order
 
 
+def _own_chars(node: Node) -> int:
+    return sum(len(c.strip()) for c in node.children if isinstance(c, str))
+
+
+def keep_wrappers(root: Node) -> None:
+    """Take back the hints at elements that hold most of the text outside links.
+
+    Such an element is a wrapper, whatever its name; hints at parts inside it still count. Comments
+    may be longer than the text they are about, so a part without article or main heading stays out
+    if there is an article beside it, or a quarter as much other text.
+    """
+    order = [(root, False)]
+    for node, link in order:
+        order += [(c, link or c.tag == "a") for c in node.children
+                  if isinstance(c, Node) and (c.hint or not c.skip)]
+    plain, main = {}, {}  # characters outside links, and whether an article or heading is in it
+    for node, link in reversed(order):
+        inner = [c for c in node.children if id(c) in plain]
+        plain[id(node)] = (0 if link else _own_chars(node)) + sum(plain[id(c)] for c in inner)
+        main[id(node)] = plain[id(node)] > 0 and (node.tag in MAIN or node.tag == "h1"
+                                                  or any(main[id(c)] for c in inner))
+    outside, has_main, hinted, todo = 0, False, [], [root]
+    while todo:
+        while todo:
+            node = todo.pop()
+            inner = [c for c in node.children if id(c) in plain]
+            outside += plain[id(node)] - sum(plain[id(c)] for c in inner)
+            has_main |= node.tag in MAIN and plain[id(node)] > 0
+            todo += [c for c in inner if not c.skip]
+            hinted += [c for c in inner if c.skip]
+        hinted.sort(key=lambda n: (main[id(n)], plain[id(n)]))
+        for k in range(len(hinted) - 1, -1, -1):
+            node = hinted[k]
+            if plain[id(node)] > outside * (1 if main[id(node)] else 4) and (
+                    main[id(node)] or not has_main):
+                node.skip = False
+                todo.append(hinted.pop(k))
+                break
+
+
 def main_node(root: Node) -> Node:
     """The node with the largest sum of its children's densities."""
+    keep_wrappers(root)
     order = _walk(root)
     parents = {id(c): n for n in order for c in n.children if isinstance(c, Node)}
     for node in reversed(order):

@@ -95,6 +95,20 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content no-sidebar">{}</div>', '<div class="content sidebar-right">{}</div>',
+    '<article class="post has-comments">{}</article>', '<form id="page">{}</form>',
+    '<form><div class="search-result"><article class="comments-open">{}</article></div></form>'])
+def test_main_text_in_wrappers_with_telling_names(wrapper):
+    inside = """<h1>Title</h1><p>The first paragraph of the article.<p>The second one.
+        <div class="share">Share this</div>"""
+    page = "<nav><a href=x>Menu</a></nav>" + wrapper.format(inside) + """<div class="comments"><p>
+        A reader's comment that is much longer than the whole article, and goes on and on.</div>"""
+    text = "Title The first paragraph of the article. The second one."
+    assert main_text.main_text(page) == text
+    assert main_text.main_text(page.split('<div class="comments">')[0]) == text
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + "é" * 600
     pages = [(1, "u", big), (5, "u\r\nWARC-Type: x", big), (3, None, big), (7, "u", "a\r\n\r\nb"),
