@@ -1,9 +1,9 @@
 """The main text of web pages by composite text density.
 
 Every node of a page's tree gets a density: its characters per tag, adjusted for the share of its
-text that is links. The main part is the node whose children have the largest sum of densities,
-looked up below the nodes whose density reaches that of the sparsest node on the way from the body
-to the densest one.
+text that is links. Every branch that is as dense as the sparsest node on the way from the body to
+the densest part belongs to the main text, and so does what stands between such branches, like titles
+and short paragraphs.
 """
 
 from __future__ import annotations
@@ -155,14 +155,18 @@ def keep_wrappers(root: Node) -> None:
 
 
 def main_node(root: Node) -> Node:
-    """The node with the largest sum of its children's densities."""
+    """The smallest node around all dense parts of a page, without lists of links beside articles.
+
+    The threshold is the smallest density on the way from the body to the node with the largest sum
+    of its children's densities. From the body down, every branch that reaches it gives the node
+    with the largest sum in it.
+    """
     keep_wrappers(root)
     order = _walk(root)
     parents = {id(c): n for n in order for c in n.children if isinstance(c, Node)}
     for node in reversed(order):
-        inner = [c for c in node.children if isinstance(c, Node) and not c.skip]
-        node.chars = sum(c.chars for c in inner) + sum(
-            len(c.strip()) for c in node.children if isinstance(c, str))
+        inner = _inner(node)
+        node.chars = sum(c.chars for c in inner) + _own_chars(node)
         node.tags = sum(c.tags + 1 for c in inner)
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, 1
@@ -178,15 +182,32 @@ def main_node(root: Node) -> Node:
                                                              / max(node.link_tags, 1))
             node.density = (node.chars / max(node.tags, 1) * math.log(max(ratio, math.e))
                             / max(math.log(base), 1.0))
-    sums = {id(n): sum(c.density for c in n.children if isinstance(c, Node) and not c.skip)
-            + sum(len(c.strip()) for c in n.children if isinstance(c, str)) for n in order}
-    node = densest = max(order, key=lambda n: sums[id(n)])
-    threshold = densest.density
+    sums, largest = {}, {}
+    for node in reversed(order):
+        inner = _inner(node)
+        sums[id(node)] = sum(c.density for c in inner) + _own_chars(node)
+        largest[id(node)] = max([node, *(largest[id(c)] for c in inner)], key=lambda n: sums[id(n)])
+    node = largest[id(root)]
+    threshold = node.density
     while node is not root:
         node = parents[id(node)]
         threshold = min(threshold, node.density)
-    fitting = [n for n in order if n.density >= threshold]
-    best = max(fitting, key=lambda n: sums[id(n)])
+    dense, around, todo = set(), set(), [root]
+    while todo:
+        node = todo.pop()
+        if node.chars and node.density >= threshold and id(node) not in dense:
+            best = largest[id(node)]
+            dense.add(id(best))
+            while best is not root and id(parents[id(best)]) not in around:
+                best = parents[id(best)]
+                around.add(id(best))
+            todo += _inner(node)
+    best = root
+    while id(best) not in dense and _own_chars(best) < max(threshold, 1):
+        inner = [c for c in _inner(best) if id(c) in dense or id(c) in around]
+        if len(inner) != 1:
+            break
+        best = inner[0]
     # A text that is cut in sections goes on in the elements around its largest one.
     while best is not root and best.tag in ("section", "div", "p", "blockquote", "b", "span", "td",
                                             "tr", "tbody", "table", "ul", "ol", "li", "pre"):
@@ -194,6 +215,18 @@ def main_node(root: Node) -> Node:
         if above.link_chars * 2 > above.chars:
             break
         best = above
+    todo = [best]
+    while todo:
+        node = todo.pop()
+        if node.tag in MAIN:
+            continue
+        inner = _inner(node)
+        parts = [c for c in inner if id(c) in dense or id(c) in around]
+        todo += parts
+        if any(c.tag in MAIN for c in parts):
+            for c in inner:
+                if c.tag not in INLINE and c.link_tags > 1 and c.link_chars * 2 > c.chars:
+                    c.skip = c.tag not in MAIN
     return best
 
 

@@ -109,6 +109,16 @@ def test_main_text_in_wrappers_with_telling_names(wrapper):
     assert main_text.main_text(page.split('<div class="comments">')[0]) == text
 
 
+def test_main_text_keeps_all_dense_branches():
+    entries = "".join(f"<dt>{'t' * 10}<dd>{'d' * 100}" for _ in range(10))
+    links = "<ul>" + "<li><a href=x>Elsewhere</a>" * 5 + "</ul>"
+    page = f"{links}<article><h1>Title</h1><p>{'p' * 200}</p><dl>{entries}</dl></article>"
+    want = " ".join(["Title", "p" * 200, *["t" * 10, "d" * 100] * 10])
+    assert main_text.main_text(page) == want
+    apart = f"<article><p>{'a' * 300}</article>{links}<article><p>{'b' * 200}</article>"
+    assert main_text.main_text(apart) == "a" * 300 + " " + "b" * 200
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + "é" * 600
     pages = [(1, "u", big), (5, "u\r\nWARC-Type: x", big), (3, None, big), (7, "u", "a\r\n\r\nb"),
