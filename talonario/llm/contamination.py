@@ -25,6 +25,9 @@ ITEMS = 20_000  # items of one index, which every task holds
 THRESHOLD = 0.6  # of the score that an item reaches for itself
 OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN = 5  # words of a run
+SHORT = 3 * RUN - 2  # words of a part that can lose more than half of its runs by one changed word
+ALIKE = 0.7  # of the words of a short part that stand together, if its runs are broken
+SHORTEST_PART = 4  # words, so that one changed word leaves enough of it
 SHORTEST_PASSAGE = 64  # words; passages are at least as long as the longest item
 _BLOCK = 8  # neighbouring items that share the largest weight of a word
 _K1, _B = 1.2, 0.75
@@ -33,7 +36,29 @@ _WORD = re.compile(r"\w+")
 
 def _runs(words: list[str]) -> set[tuple]:
     size = min(RUN, len(words))
-    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def _alike(part: list[str], passage: list[str]) -> float:
+    """One less the share of words to change, add or drop until ``part`` stands in ``passage``.
+
+    One column of the table of edit distances is kept as bits of two numbers.
+    """
+    places: dict[str, int] = defaultdict(int)
+    for i, word in enumerate(part):
+        places[word] |= 1 << i
+    every, last = (1 << len(part)) - 1, 1 << (len(part) - 1)
+    up, down, edits = every, 0, len(part)
+    fewest = edits
+    for word in passage:
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same | down
+        more, less = down | ~(across | up) & every, up & across
+        edits += bool(more & last) - bool(less & last)
+        fewest = min(fewest, edits)
+        more, less = more << 1 & every, less << 1 & every
+        up, down = less | ~((same | down) | more) & every, more & (same | down)
+    return 1 - fewest / len(part)
 
 
 class ItemIndex:
@@ -45,10 +70,14 @@ class ItemIndex:
             words = _WORD.findall(text.lower())
             if not words:
                 continue
-            # The answer is the last sentence, or the last third of a single one.
+            # The answer is the last sentence, or the last third of a single one. A very short
+            # question or answer reaches into the other.
             sentences = [s for s in re.split(r"(?<=[.?!])\s+", text) if _WORD.search(s)]
             n = len(_WORD.findall(sentences[-1])) if len(sentences) > 1 else -(-len(words) // 3)
-            self.items.append((item, _runs(words[:-n]), _runs(words[-n:])))
+            question = words[:max(len(words) - n, SHORTEST_PART)]
+            answer = words[-max(n, SHORTEST_PART):]
+            self.items.append((item, *((_runs(part), part if len(part) <= SHORT else None)
+                                       for part in (question, answer))))
             counts.append(Counter(words))
         sizes = [c.total() for c in counts]
         self.span = max([SHORTEST_PASSAGE, *sizes])
@@ -129,13 +158,18 @@ class ItemIndex:
                 continue
             runs = None
             for k, score in self.retrieve(own):
-                item, question, answer = self.items[k]
+                item, *parts = self.items[k]
                 if runs is None:
                     passage = words[a:b]
                     runs = {n: {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}
                             for n in range(1, RUN + 1)}
-                shares = [len(part & runs[len(next(iter(part)))]) / len(part) if part else 1.0
-                          for part in (question, answer)]
+                shares = []
+                for own_runs, short in parts:
+                    share = len(own_runs & runs[len(next(iter(own_runs)))]) / len(own_runs)
+                    if share < OVERLAP and short:
+                        alike = _alike(short, passage)
+                        share = alike if alike >= ALIKE else share
+                    shares.append(share)
                 if min(shares) >= OVERLAP:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
         return found
@@ -147,7 +181,9 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     ``items`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``score`` (BM25 score as
     a share of what the item scores for itself) and the shares of the word runs of its question and
-    answer that the passage holds; the answer is the last sentence of an item. Passages are
+    answer that the passage holds; the answer is the last sentence of an item. For short ones whose
+    runs are broken it is the share of words that stand together, so one changed word hides no item
+    of a few words or more. Passages are
     overlapping windows twice as long as the longest item, so each item lies whole in one.
 
     Null or blank texts and items match nothing; repeated items are reported under each id. Other

@@ -85,6 +85,27 @@ def test_contamination(spark):
     assert contamination.contaminated(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_contamination_survives_any_changed_word():
+    """Items and changed words are made up for the test."""
+    rng = np.random.default_rng(5)
+    items = []
+    for i in range(60):
+        words = [f"w{x}" for x in rng.integers(0, 3000, 12 + i % 30)]
+        end = 1 + i % 14 if i % 3 else len(words) - 1 - i % 4  # words of the answer
+        words[-end - 1] += "."
+        items.append((i, " ".join(words) + "."))
+    index = contamination.ItemIndex(items)
+    for item, text in items:
+        words = text.split()
+        for k, word in enumerate(words):
+            changed = words[:k] + ["changed" + "." * word.endswith(".")] + words[k + 1:]
+            passage = " ".join(["before"] * 30 + changed + ["after"] * 30)
+            assert set(index.matches(passage)) == {item}
+    question = "The red kettle on the northern shelf holds nine silver coins. "
+    index = contamination.ItemIndex([(1, question + "They belong to the old miller.")])
+    assert not index.matches(question + "Nobody knows who left them there.")
+
+
 def test_main_text():
     page = """<html><head><title>No</title><style>p{}</style></head><body><header>Top</header>
         <nav><a href=x>Menu</a></nav><div id="cookie-notice">We use cookies</div><article><h1>A
