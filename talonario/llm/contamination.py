@@ -13,13 +13,14 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talonario.llm.tables import read
+from talonario.llm.tables import read, stored
 
 ITEMS = 20_000  # items of one index, which every task holds
 THRESHOLD = 0.6  # of the score that an item reaches for itself
@@ -61,10 +62,22 @@ def _alike(part: list[str], passage: list[str]) -> float:
     return 1 - fewest / len(part)
 
 
+class Totals(NamedTuple):
+    """What the scores of an item take from all items: those of other indexes count as well."""
+
+    items: int
+    words: int
+    longest: int
+    found: dict[str, int]  # in how many items a word is
+
+
 class ItemIndex:
-    """BM25 postings of test items. Weights are shares of the score of an item for itself."""
+    """BM25 postings of test items. Weights are shares of the score of an item for itself.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``totals`` is needed if there are more items than those of this index.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], totals: Totals | None = None):
         self.items, counts = [], []
         for item, text in items:
             words = _WORD.findall(text.lower())
@@ -80,12 +93,15 @@ class ItemIndex:
                                        for part in (question, answer))))
             counts.append(Counter(words))
         sizes = [c.total() for c in counts]
-        self.span = max([SHORTEST_PASSAGE, *sizes])
-        found = Counter(w for c in counts for w in c)
-        rare = {w: np.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in found.items()}
+        if totals is None:
+            totals = Totals(len(sizes), sum(sizes), max(sizes, default=0),
+                            Counter(w for c in counts for w in c))
+        self.span = max(SHORTEST_PASSAGE, totals.longest)
+        rare = {w: np.log(1 + (totals.items - n + 0.5) / (n + 0.5))
+                for w, n in totals.found.items()}
         lists = defaultdict(list)
         for k, c in enumerate(counts):
-            norm = _K1 * (1 - _B + _B * sizes[k] * len(sizes) / sum(sizes))
+            norm = _K1 * (1 - _B + _B * sizes[k] * totals.items / totals.words)
             own = {w: rare[w] * n * (_K1 + 1) / (n + norm) for w, n in c.items()}
             total = sum(own.values())
             for w, x in own.items():
@@ -175,6 +191,27 @@ class ItemIndex:
         return found
 
 
+def _totals_by_share(items: DataFrame, shares: int) -> Iterator[Totals]:
+    """The totals of all items for each share of them, with only the words that the share has."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [_WORD.findall(text.lower()) for text in batch["text"]]
+            yield pd.DataFrame({"share": batch["share"], "size": [len(w) for w in words],
+                                "words": [sorted(set(w)) for w in words]})
+
+    sizes = stored(items.select("share", "text").mapInPandas(
+        run, "share long, size long, words array<string>").where("size > 0"), "item-words")
+    n, words, longest = sizes.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    found = stored(sizes.select("share", F.explode("words").alias("word")).groupBy("word")
+                   .agg(F.count("*").alias("n"), F.collect_set("share").alias("shares")),
+                   "item-word-counts")
+    for share in range(shares):
+        own = found.where(F.array_contains("shares", F.lit(share).cast("long")))
+        counts = dict(map(tuple, own.select("word", "n").collect()))
+        yield Totals(n, words or 0, longest or 0, counts)
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Documents that hold a test item, one row for each item found in them.
@@ -187,7 +224,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     overlapping windows twice as long as the longest item, so each item lies whole in one.
 
     Null or blank texts and items match nothing; repeated items are reported under each id. Other
-    columns are ignored. An index holds at most ``ITEMS`` items; more items make several passes.
+    columns are ignored. An index holds at most ``ITEMS`` items; more items make several passes,
+    with the same scores.
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("doc_id"),
                         F.col(f"`{text_column}`").alias("text")).where("text is not null")
@@ -197,9 +235,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
               "answer_overlap double")
     context, out = docs.sparkSession.sparkContext, None
     shares = -(-items.count() // ITEMS) or 1
-    for share in range(shares):
-        part = items.where(F.expr(f"pmod(xxhash64(item_id), {shares}) = {share}"))
-        index = context.broadcast(ItemIndex([tuple(r) for r in part.collect()]))
+    items = items.withColumn("share", F.expr(f"pmod(xxhash64(item_id), {shares})"))
+    for share, totals in enumerate(_totals_by_share(items, shares) if shares > 1 else [None]):
+        part = items.where(F.col("share") == share).select("item_id", "text")
+        index = context.broadcast(ItemIndex([tuple(r) for r in part.collect()], totals))
 
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:

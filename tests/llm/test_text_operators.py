@@ -106,6 +106,20 @@ def test_contamination_survives_any_changed_word():
     assert not index.matches(question + "Nobody knows who left them there.")
 
 
+def test_contamination_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(x)}" for x in rng.exponential(40, 15 + i)) for i in range(40)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = documents(spark, [" ".join(t.split()[:-2]) for t in texts])
+    found = []
+    for most in (100, 12):
+        monkeypatch.setattr(contamination, "ITEMS", most)
+        found.append({(r.doc_id, r.item_id): pytest.approx(r.score)
+                      for r in contamination.contaminated(docs, items).collect()})
+    assert len(found[0]) >= 30 and found[0].keys() == found[1].keys()
+    assert all(found[0][k].expected == found[1][k] for k in found[0])
+
+
 def test_main_text():
     page = """<html><head><title>No</title><style>p{}</style></head><body><header>Top</header>
         <nav><a href=x>Menu</a></nav><div id="cookie-notice">We use cookies</div><article><h1>A
