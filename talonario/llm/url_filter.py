@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,13 @@ RULES = [
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
+_SITE = r"^((?s:.*?)://[^/?#]*)"
 # The target of a canonical link or of an immediate refresh, whichever way its attributes stand.
 _CANONICAL = [r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
               r"""(?is)<link\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)[^>]*\brel\s*=\s*["']?canonical\b"""]
-_REFRESH = (r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*"""
-            r"""\burl\s*=\s*["']?([^"'\s>]+)""")
+_REFRESH = [r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
+            r"""(?is)<meta\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)[^>]*\bhttp-equiv\s*=\s*["']?refresh\b"""]
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -63,19 +66,56 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
         for verdict, name, start in ranked])
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` has it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _plain_path(url: Column) -> Column:
+    """The URL with "." and ".." in its path carried out; at its end they leave a closing slash."""
+    parts = F.aggregate(
+        F.split(F.regexp_replace(path_of(url), r"(/\.\.?)$", "$1/"), "/"),
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done)
+        .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(part))))
+    return F.when(path_of(url).rlike(r"/\.\.?(/|$)"),
+                  F.concat(F.regexp_extract(url, _SITE, 1), F.array_join(parts, "/"),
+                           F.regexp_extract(url, r"^[^?#]*((?s:.*))$", 1))).otherwise(url)
+
+
+def resolve(link: Column, url: Column) -> Column:
+    """The URL that ``link`` stands for on the page ``url``; null if it has no host."""
+
+    def whole(x: Column) -> Column:
+        link, url = x["link"], x["url"]
+        site = F.regexp_extract(url, _SITE, 1)
+        folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+        return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+                .when(link.startswith("//"), F.concat(F.regexp_extract(site, "^[^/]*", 0), link))
+                .when(link.startswith("/"), F.concat(site, link))
+                .when(link.startswith("#"), url)
+                .when(link.startswith("?"), F.concat(site, path_of(url), link))
+                .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+
+    found = _with(F.struct(link.alias("link"), url.alias("url")), whole)
+    return _with(found, lambda x: F.when(x.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), _plain_path(x)))
+
+
 def link_targets(pages: DataFrame) -> DataFrame:
     """Redirect and canonical-link edges that pages declare: ``source`` and ``target`` URLs."""
     html = F.col("html")
-    found = F.array(*[F.regexp_extract(html, p, 1) for p in [*_CANONICAL, _REFRESH]])
-    link = F.regexp_replace(F.col("link"), "&amp;", "&")
-    site = F.regexp_extract("url", r"^((?s:.*?)://[^/?#]*)", 1)
+    found = F.array(*[F.regexp_extract(html, p, 1) for p in [*_CANONICAL, *_REFRESH]])
+    base = F.regexp_replace(F.regexp_extract(html, _BASE, 1), "&amp;", "&")
     return (pages.where(F.lower(html).rlike(r"canonical|http-equiv"))
-            .select("url", F.explode(F.array_distinct(found)).alias("link")).where("link != ''")
+            .select("url", base.alias("base"), F.explode(F.array_distinct(found)).alias("link"))
+            .where("link != ''")
+            .select("url", F.regexp_replace("link", "&amp;", "&").alias("link"),
+                    F.when(F.col("base") == "", F.col("url"))
+                    .otherwise(resolve(F.col("base"), F.col("url"))).alias("base"))
             .select(F.col("url").alias("source"),
-                    F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), link))
-                    .when(F.col("link").startswith("/"), F.concat(site, link))
-                    .otherwise(link).alias("target"))
-            .where(F.col("target").contains("://")))
+                    resolve(F.col("link"), F.col("base")).alias("target"))
+            .where("target is not null"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
