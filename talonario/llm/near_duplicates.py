@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from talonario.llm.components import connected_components
 from talonario.llm.tables import read, stored
 
-GROUPS = 14  # small hash groups per collection: 196 tables
+GROUPS = 18  # small hash groups per collection: 324 tables
 VALUES = 3  # minimum hashes per group
 PROBES = 128  # documents that a group of rows is compared with at once
 SHARE = 2048  # rows of a group

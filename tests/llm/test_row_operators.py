@@ -57,6 +57,11 @@ def test_near_duplicates(spark, words):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_similar_documents_rarely_share_no_key():
+    apart = (1 - 0.8 ** near_duplicates.VALUES) ** near_duplicates.GROUPS  # in one collection
+    assert 1 - (1 - apart) ** 2 < 1e-5
+
+
 def test_nearest_vectors(spark):
     rng = random.Random(3)
     vectors = {i: [rng.choice([-0.5, 0.25, 0.5, 0.0]) for _ in range(4)] for i in range(120)}
