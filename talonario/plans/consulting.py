@@ -295,17 +295,19 @@ def professionals_versions(spark: SparkSession, root: str) -> VersionedTable:
 
 def run_salary_raise_update(spark: SparkSession, folder: str, as_of: date = defaults.AS_OF,
                             month: int = defaults.RAISE_MONTH,
-                            threshold: int = defaults.RAISE_THRESHOLD) -> DataFrame:
-    """Raise salaries into a new version of a versioned professionals table and return it.
+                            threshold: int = defaults.RAISE_THRESHOLD,
+                            root: str | None = None) -> DataFrame:
+    """Raise salaries into a new version of the professionals table under ``root`` and return it.
 
-    The table starts as a copy of the folder's professionals (version 1); the raised salaries
-    become version 2, and version 1 stays readable.
+    Without ``root``, or when nothing is stored there, the table starts as a copy of the folder's
+    professionals. Earlier versions stay readable. Each call raises the salaries that the last one left.
     """
-    table = professionals_versions(spark, f"{run_folder(spark, 'salary_raise_update')}/professionals")
-    table.overwrite(read_table(spark, folder, "professionals"))
-    before = table.read()
-    table.overwrite(salary_raise(before, read_table(spark, folder, "engagements"), as_of, month,
-                                 threshold))
+    root = root or f"{run_folder(spark, 'salary_raise_update')}/professionals"
+    table = professionals_versions(spark, root)
+    if not table.head()[0]:
+        table.overwrite(read_table(spark, folder, "professionals"))
+    table.overwrite(salary_raise(table.read(), read_table(spark, folder, "engagements"), as_of,
+                                 month, threshold))
     return table.read()
 
 

@@ -398,9 +398,11 @@ def run_copy_acquisitions_by_year(spark: SparkSession, folder: str) -> DataFrame
     return copy_acquisitions_by_year(read_table(spark, folder, "book_copies"))
 
 
-def run_loans_current_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all loan versions into a new current-state table and return it."""
-    table = VersionedTable(spark, f"{run_folder(spark, 'loans_current')}/loans", schema_of("loans"))
+def run_loans_current_version(spark: SparkSession, folder: str,
+                              root: str | None = None) -> DataFrame:
+    """Merge all loan versions into the current-state table under ``root``, or into a new one."""
+    root = root or f"{run_folder(spark, 'loans_current')}/loans"
+    table = VersionedTable(spark, root, schema_of("loans"))
     merge_loan_versions(table, read_table(spark, folder, "loans"))
     return table.read()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from talonario.functions import decode, join_parts, title_case
 from talonario.operators import band_lookup, code_names, overlapping_bands
 from talonario.session import run_folder
 from talonario.sinks import VersionedTable
-from talonario.sinks.tables import append_by_position, create_empty_table, register_alias
+from talonario.sinks.tables import (alias_target, append_by_position, create_empty_table,
+                                    register_alias)
 from talonario.sources import read_table
 
 # Monthly transport bonus by exact contract name (case and spaces matter).
@@ -41,13 +43,13 @@ def payroll_statement(professionals: DataFrame, code_lists: DataFrame,
 
 
 def unsorted_statements(professionals: DataFrame, code_lists: DataFrame,
-                        salary_bands: DataFrame) -> DataFrame:
+                        salary_bands: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One pay statement per professional with a known profession, insurer and contract.
 
     The band fee is ``salary x pct / 100`` of the band holding the salary (null when none does);
     the total rounds the sum of the unrounded parts, so it may differ by one from the sum of the
     rounded parts shown. ``stated_rate`` is the commission rate as recorded, null if none; the order
-    of the statements depends on it.
+    of the statements depends on it. ``keep`` names columns of ``professionals`` to put in front.
     """
     named = professionals \
         .join(code_names(code_lists, "profession", "profession", "profession_id"), "profession_id") \
@@ -61,7 +63,7 @@ def unsorted_statements(professionals: DataFrame, code_lists: DataFrame,
     bonus = decode(F.col("contract"), TRANSPORT_BONUS, 0).cast("long")
     total = salary + commission + fee + bonus
     return banded.select(
-        "national_id",
+        *keep, "national_id",
         title_case(join_parts(F.col("given"), " ", F.col("paternal"), " ", F.col("maternal")))
         .alias("full_name"),
         "profession", "insurer",
@@ -145,17 +147,20 @@ def _statements(spark: SparkSession, folder: str) -> DataFrame:
                                read_table(spark, folder, "salary_bands"))
 
 
-def run_payroll_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the statements to a new payroll table through its alias and return the table sorted.
+def run_payroll_statement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the statements to the payroll table through its alias and return the table sorted.
 
-    The table also keeps the stated commission rate, which the order depends on: files have none.
+    The table lies under ``root``, or in a new place. Its alias is kept in the shared folder, so a later
+    program run with the same ``root`` adds to the same table. The table also keeps the stated
+    commission rate, which the order depends on: files have none.
     """
-    location = run_folder(spark, "payroll_statement")
-    suffix = location.rsplit("-", 1)[-1]
+    root = (root or run_folder(spark, "payroll_statement")).rstrip("/")
+    suffix = sha256(root.encode()).hexdigest()[:12]
     table, alias = f"payroll_statement_{suffix}", f"payroll_{suffix}"
-    create_empty_table(spark, table, f"{STATEMENT_DDL}, stated_rate decimal(5,4)",
-                       f"{location}/payroll")
-    register_alias(spark, alias, table)
+    if not alias_target(spark, alias):
+        create_empty_table(spark, table, f"{STATEMENT_DDL}, stated_rate decimal(5,4)",
+                           f"{root}/payroll")
+        register_alias(spark, alias, table)
     append_statements(_statements(spark, folder), alias)
     return in_statement_order(spark.table(alias))
 

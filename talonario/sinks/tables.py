@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from talonario.session import shared_root
+from talonario.sinks.storage import VersionedTable
 
 
 def create_table_as(rows: DataFrame, path: str) -> DataFrame:
@@ -22,13 +27,44 @@ def create_empty_table(spark: SparkSession, name: str, ddl: str, path: str) -> N
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
 
 
-def create_alias(spark: SparkSession, alias: str, table: str) -> None:
-    """A second name for ``table``: reads through the alias see the table as it is now."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {alias} AS SELECT * FROM {table}")
+def _alias_log(spark: SparkSession, alias: str) -> VersionedTable:
+    return VersionedTable(spark, f"{shared_root(spark)}/talonario/aliases/{alias}", StructType())
+
+
+def save_alias(spark: SparkSession, alias: str, target: dict[str, str]) -> None:
+    """Keep in the shared folder what ``alias`` stands for, so that later program runs find it."""
+    log = _alias_log(spark, alias)
+    log.commit(log.head()[0], {}, target)
 
 
-# Alias name to the table it stands for, for appends: Spark views cannot be inserted into.
-_ALIASES: dict[str, str] = {}
+def alias_target(spark: SparkSession, alias: str) -> dict[str, str]:
+    """What ``alias`` was last saved to stand for; empty if it never was."""
+    return _alias_log(spark, alias).meta()
+
+
+def register_alias(spark: SparkSession, alias: str, table: str) -> None:
+    """Make ``alias`` a second name of catalog table ``table`` for reads and appends."""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    save_alias(spark, alias, {"table": table, "location": location["data_type"],
+                              "schema": spark.table(table).schema.json()})
+    aliased_table(spark, alias)
+
+
+def aliased_table(spark: SparkSession, alias: str) -> str:
+    """Name of the catalog table behind ``alias``; any other name stands for itself.
+
+    A new program run may start with an empty catalog. The table is then entered again at its
+    location, with the view through which ``alias`` reads it as it is now.
+    """
+    target = alias_target(spark, alias)
+    if not target:
+        return alias
+    table = target["table"]
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, target["location"], "parquet",
+                                  StructType.fromJson(json.loads(target["schema"])))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {alias} AS SELECT * FROM {table}")
+    return table
 
 
 def append_by_position(rows: DataFrame, alias: str, columns: Sequence[str]) -> None:
@@ -38,7 +74,7 @@ def append_by_position(rows: DataFrame, alias: str, columns: Sequence[str]) -> N
     type, and target columns left out of the list are null.
     """
     spark = rows.sparkSession
-    target_name = _ALIASES.get(alias, alias)
+    target_name = aliased_table(spark, alias)
     target = spark.table(target_name)
     if len(rows.columns) != len(columns):
         raise ValueError(f"{len(rows.columns)} values for {len(columns)} columns")
@@ -52,12 +88,6 @@ def append_by_position(rows: DataFrame, alias: str, columns: Sequence[str]) -> N
     rows.select(*ordered).write.insertInto(target_name)
 
 
-def register_alias(spark: SparkSession, alias: str, table: str) -> None:
-    """Make ``alias`` a second name of ``table`` for reads and appends."""
-    create_alias(spark, alias, table)
-    _ALIASES[alias] = table
-
-
 def publish_view(spark: SparkSession, sql: str, name: str) -> DataFrame:
     """Publish query ``sql`` as view ``name``, replacing an earlier one, and return the view.
 
