@@ -1,8 +1,8 @@
 """Column expressions shared by the reports. All of them are native Spark expressions."""
 
-from talonario.functions.dates import month_of_year_range, year_of, year_range, years_range
+from talonario.functions.dates import month_of_year_range, year_of, year_range
 from talonario.functions.labels import decode, first_match
-from talonario.functions.amounts import (exact_ratio, peso_text, round_half_away,
+from talonario.functions.amounts import (exact_ratio, grouped_decimal, percent_text, peso_text,
                                          round_ratio, scaled_text)
 from talonario.functions.text import (
     date_text,
@@ -13,7 +13,7 @@ from talonario.functions.text import (
 )
 
 __all__ = [
-    "date_text", "decode", "exact_ratio", "first_match", "grouped_id", "join_parts", "month_of_year_range",
-    "peso_text", "phone_text", "round_half_away", "round_ratio", "scaled_text", "title_case", "year_of",
-    "year_range", "years_range",
+    "date_text", "decode", "exact_ratio", "first_match", "grouped_decimal", "grouped_id",
+    "join_parts", "month_of_year_range", "percent_text", "peso_text", "phone_text", "round_ratio", "scaled_text", "title_case", "year_of",
+    "year_range",
 ]

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 _WHOLE = "decimal(20,0)"
 
 
-def round_half_away(value: Column, scale: int = 0) -> Column:
-    """Round a decimal or integer value to ``scale`` places, halves away from zero."""
-    return F.round(value, scale)
-
-
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` of two integers as a decimal with 18 fractional digits.
 
@@ -59,3 +54,15 @@ def scaled_text(value: Column) -> Column:
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
     text = F.regexp_replace(text, r"\.$", "")
     return F.regexp_replace(text, r"^(-?)0\.", "$1.")
+
+
+def grouped_decimal(value: Column) -> Column:
+    """A decimal with grouped digits and two places: ``1.234,50``, and ``,50`` below 1."""
+    text = F.translate(F.format_number(value.cast("decimal(38,2)"), 2), ",.", ".,")
+    return F.regexp_replace(text, "^(-?)0,", "$1,")
+
+
+def percent_text(value: Column) -> Column:
+    """A percentage without trailing zeros: ``12.5%``, ``0.5%``, ``0%``."""
+    text = value.cast("decimal(38,2)").cast("string")
+    return F.concat(F.regexp_replace(text, r"\.?0*$", ""), F.lit("%"))

@@ -23,11 +23,6 @@ def year_range(day: Column, year: int) -> Column:
     return (day >= F.lit(date(year, 1, 1))) & (day < F.lit(date(year + 1, 1, 1)))
 
 
-def years_range(day: Column, first: int, last: int) -> Column:
-    """True when ``day`` falls in calendar years ``first`` to ``last``, both included."""
-    return (day >= F.lit(date(first, 1, 1))) & (day < F.lit(date(last + 1, 1, 1)))
-
-
 def month_of_year_range(day: Column, year: int, month: int) -> Column:
     """True when ``day`` falls in ``month`` of calendar ``year``."""
     start = date(year, month, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from talonario.session import shared_root
 _POSITION_BITS = (1 << 33) - 1
 
 
-def with_sequence_ids(rows: DataFrame, key: str, id_column: str, start: int = 1,
+def with_sequence_ids(rows: DataFrame, key: str | Sequence[str], id_column: str, start: int = 1,
                       parts: int | None = None) -> DataFrame:
-    """Number ``rows`` ``start, start+1, ...`` in ascending order of the unique ``key``.
+    """Number ``rows`` ``start, start+1, ...`` in ascending order of ``key``, one column or several.
+
+    Nulls come first, and rows equal in every key follow one another in any order.
 
     A single ordered window would put every row in one task. Instead the rows are range
     partitioned on ``key`` (Spark samples the keys, so hot key ranges are split across tasks)
@@ -25,8 +29,9 @@ def with_sequence_ids(rows: DataFrame, key: str, id_column: str, start: int = 1,
     """
     spark = rows.sparkSession
     shared_root(spark)
+    keys = [key] if isinstance(key, str) else list(key)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = rows.repartitionByRange(n, F.col(key)).sortWithinPartitions(key) \
+    tagged = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys) \
         .withColumn("_part", F.spark_partition_id()) \
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))) \
         .checkpoint()

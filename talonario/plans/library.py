@@ -14,8 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talonario.functions import (date_text, join_parts, peso_text, round_ratio, scaled_text,
-                                 year_of, year_range)
+from talonario.functions import (date_text, join_parts, percent_text, peso_text, round_ratio,
+                                 scaled_text, year_of, year_range)
 from talonario.operators import code_names, latest_versions, with_sequence_ids
 from talonario.plans import defaults
 from talonario.session import run_folder
@@ -109,7 +109,7 @@ def late_return_fines(loans: DataFrame, students: DataFrame, code_lists: DataFra
         date_text(F.col("returned_date")).alias("returned_date"),
         "days_late",
         F.round(F.col("_f"), 0).cast("long").alias("fine"),
-        F.concat(scaled_text(F.col("_pct")), F.lit("%")).alias("rebate_pct"),
+        percent_text(F.col("_pct")).alias("rebate_pct"),
         F.round(final, 0).cast("long").alias("final_fine"))
 
 
@@ -131,7 +131,7 @@ def late_fine_notices(loans: DataFrame, students: DataFrame, code_lists: DataFra
     line = F.concat_ws(
         ";", "loan_id", F.coalesce("title", F.lit("")), date_text(F.col("due_date")),
         date_text(F.col("returned_date")), "days_late", peso_text(F.col("_f")),
-        F.concat(scaled_text(F.col("_pct")), F.lit("%")), peso_text(final))
+        percent_text(F.col("_pct")), peso_text(final))
     lines = F.array_sort(F.collect_list(F.struct(
         (-F.unix_date("returned_date")).alias("latest_first"), "loan_id", line.alias("line"))))
     return late_fine_rows(current, students, codes, books, as_of, daily_rate) \
@@ -303,14 +303,18 @@ def run_book_stock_control_continue(spark: SparkSession, folder: str,
     return spark.read.parquet(path).orderBy("control_id")
 
 
-def late_return_fines_view_sql(folder: str, as_of: date | None, daily_rate: Decimal) -> str:
+def late_return_fines_view_sql(folder: str, as_of: date | None, daily_rate: Decimal,
+                               today: str = "current_date()", loans: str | None = None) -> str:
     """:func:`late_return_fines` as Spark SQL over the files of ``folder``.
 
-    Without ``as_of`` the year is that of the day on which the view is read.
+    Without ``as_of`` the year is that of ``today``, evaluated whenever the view is read. ``loans`` is
+    the location of the loans when they lie elsewhere.
     """
-    year = str(as_of.year) if as_of else "year(current_date())"
+    year = str(as_of.year) if as_of else f"year({today})"
     table = {t: f"parquet.`{table_path(folder, t)}`"
              for t in ("loans", "students", "code_lists", "books")}
+    if loans:
+        table["loans"] = f"parquet.`{loans}`"
     return f"""
         WITH codes AS (SELECT DISTINCT list_name, code, name, pct FROM {table["code_lists"]}),
         late AS (
@@ -446,7 +450,8 @@ SELECT CAST(row_number() OVER (ORDER BY period_year, control_id) AS BIGINT) AS c
 FROM runs
 """
 
-_FINE_ROWS = f"""
+def fine_rows_sql(year: int) -> str:
+    return f"""
 SELECT l.loan_id, coalesce(s.given, '') || ' ' || coalesce(s.paternal, '') AS student,
        pr.name AS programme, l.book_id, b.price, l.due_date, l.returned_date,
        CAST(l.returned_date - l.due_date AS INTEGER) AS days_late,
@@ -457,10 +462,13 @@ JOIN students s ON s.student_id = l.student_id
 JOIN (SELECT DISTINCT * FROM code_lists) pr ON pr.list_name = 'programme' AND pr.code = s.programme_id
 JOIN books b ON b.book_id = l.book_id
 LEFT JOIN (SELECT DISTINCT * FROM code_lists) r ON r.list_name = 'fine_rebate' AND r.code = s.programme_id
-WHERE l.due_date >= DATE '{_Y2}-01-01' AND l.due_date < DATE '{_Y2 + 1}-01-01'
+WHERE l.due_date >= DATE '{year}-01-01' AND l.due_date < DATE '{year + 1}-01-01'
   AND l.returned_date > l.due_date
 """
 
+
+_FINE_ROWS = fine_rows_sql(_Y2)
+
 LATE_RETURN_FINES_SQL = f"""
 SELECT loan_id, student, programme, book_id, price, strftime(due_date, '%d/%m/%Y') AS due_date,
        strftime(returned_date, '%d/%m/%Y') AS returned_date, days_late,

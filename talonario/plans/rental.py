@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talonario.functions import (decode, exact_ratio, first_match, grouped_id, join_parts,
                                  phone_text, round_ratio, title_case)
+from talonario.operators import exact_quartiles
 from talonario.plans import defaults
 from talonario.sources import read_table
 
@@ -68,6 +69,13 @@ def staff_salary_summary(staff: DataFrame, min_avg: Decimal | int) -> DataFrame:
     The headcount counts non-null branch codes; the mean is shown rounded, but filtered and
     sorted on its exact value.
     """
+    return staff_salary_groups(staff, min_avg).orderBy(
+        F.col("exact_avg").desc(), F.col("category_id").asc_nulls_last(),
+        F.col("branch_id").asc_nulls_last()).drop("exact_avg")
+
+
+def staff_salary_groups(staff: DataFrame, min_avg: Decimal | int) -> DataFrame:
+    """The rows of :func:`staff_salary_summary` in no order, with their mean unrounded in ``exact_avg``."""
     groups = staff.groupBy("category_id", "branch_id").agg(
         F.count("branch_id").alias("headcount"),
         F.sum("salary").alias("_total"),
@@ -75,15 +83,14 @@ def staff_salary_summary(staff: DataFrame, min_avg: Decimal | int) -> DataFrame:
     )
     kept = groups.where((F.col("_n") > 0)
                         & (F.col("_total") >= F.lit(Decimal(min_avg)) * F.col("_n")))
-    return kept.orderBy(exact_ratio(F.col("_total"), F.col("_n")).desc(),
-                        F.col("category_id").asc_nulls_last(),
-                        F.col("branch_id").asc_nulls_last()).select(
+    return kept.select(
         F.col("category_id"),
         decode(F.col("category_id"), CATEGORIES, OTHER_CATEGORY).alias("category"),
         F.col("headcount"),
         F.col("branch_id"),
         decode(F.col("branch_id"), BRANCHES, OTHER_BRANCH).alias("branch"),
         round_ratio(F.col("_total"), F.col("_n")).alias("avg_salary"),
+        exact_ratio(F.col("_total"), F.col("_n")).alias("exact_avg"),
     )
 
 
@@ -146,6 +153,24 @@ def property_rent_classes(properties: DataFrame) -> DataFrame:
     )
 
 
+def rent_outliers(properties: DataFrame) -> DataFrame:
+    """Properties whose rent per square metre lies far outside the middle half of their type.
+
+    Limits are one and a half times the distance between the exact quartiles below the first and above
+    the third. Types are compared exactly, null being one of them.
+    """
+    rows = properties.where("rent is not null and area is not null").select(
+        "property_id", "type_code", rent_ratio(F.col("rent"), F.col("area")).alias("rent_per_m2"))
+    margin = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    limits = exact_quartiles(rows, "type_code", "rent_per_m2").select(
+        F.col("type_code").alias("_type"), (F.col("q1") - margin).alias("low_limit"),
+        (F.col("q3") + margin).alias("high_limit"))
+    verdict = F.when(F.col("rent_per_m2") < F.col("low_limit"), "low") \
+        .when(F.col("rent_per_m2") > F.col("high_limit"), "high")
+    return rows.join(limits, rows["type_code"].eqNullSafe(limits["_type"])) \
+        .withColumn("verdict", verdict).where(F.col("verdict").isNotNull()).drop("_type")
+
+
 def expected_check_digit(id_number: Column) -> Column:
     """Modulo-11 check character of a national id number.
 
@@ -202,6 +227,10 @@ def run_tenant_check_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_check_digit_audit(read_table(spark, folder, "tenants"))
 
 
+def run_rent_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return rent_outliers(read_table(spark, folder, "properties"))
+
+
 # -- the same reports in SQL, for checking against an independent engine ------------------------
 
 _TITLE = r"""CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform(
@@ -290,3 +319,19 @@ SELECT id_number, check_digit, expected_digit FROM expected
 WHERE upper(regexp_replace(check_digit, '^\\s+|\\s+$', '', 'g')) = ''
    OR upper(regexp_replace(check_digit, '^\\s+|\\s+$', '', 'g')) <> expected_digit
 """
+
+RENT_OUTLIERS_SQL = """
+WITH p AS (
+    SELECT property_id, type_code, CAST(rent AS DOUBLE) / CAST(area AS DOUBLE) AS rent_per_m2
+    FROM properties WHERE rent IS NOT NULL AND area IS NOT NULL
+), q AS (
+    SELECT type_code, list_sort(list(rent_per_m2)) AS v, count(*) AS n FROM p GROUP BY type_code
+), l AS (
+    SELECT type_code, v[(n + 3) // 4] AS q1, v[(3 * n + 3) // 4] AS q3 FROM q
+)
+SELECT property_id, p.type_code, rent_per_m2, q1 - 1.5 * (q3 - q1) AS low_limit,
+       q3 + 1.5 * (q3 - q1) AS high_limit,
+       CASE WHEN rent_per_m2 < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS verdict
+FROM p JOIN l ON l.type_code IS NOT DISTINCT FROM p.type_code
+WHERE rent_per_m2 < q1 - 1.5 * (q3 - q1) OR rent_per_m2 > q3 + 1.5 * (q3 - q1)
+"""

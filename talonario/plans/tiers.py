@@ -28,23 +28,35 @@ def tier(m: Column) -> Column:
                        "CLIENTE POCO CONCURRIDO")
 
 
+# Promotions from the best down: engagements a month from which they are offered, text and percentage off.
+PROMOTIONS = [(7, "1 ASESORIA GRATIS", 100), (6, "1 ASESORIA 40% DE DESCUENTO", 40),
+              (5, "1 ASESORIA 30% DE DESCUENTO", 30), (3, "1 ASESORIA 20% DE DESCUENTO", 20)]
+
+
 def promotion(m: Column) -> Column:
     """The promotion offered for ``m`` engagements a month."""
-    return first_match([(m >= 7, "1 ASESORIA GRATIS"), (m == 6, "1 ASESORIA 40% DE DESCUENTO"),
-                        (m == 5, "1 ASESORIA 30% DE DESCUENTO"),
-                        (m >= 3, "1 ASESORIA 20% DE DESCUENTO")], "CAPTAR CLIENTE")
+    return first_match([(m >= least, text) for least, text, _ in PROMOTIONS], "CAPTAR CLIENTE")
+
+
+def monthly_engagements(n: Column) -> Column:
+    """A year's ``n`` engagements per month, rounded half up."""
+    return round_ratio(n, F.lit(12))
+
+
+def vat_refund(vat: Column, m: Column) -> Column:
+    """As many hundredths of the VAT as there are engagements a month, in whole pesos."""
+    return F.round(vat.cast("decimal(20,0)") * m / F.lit(100), 0).cast("long")
 
 
 def _tier_columns(n: Column, report_year: Column) -> list[Column]:
-    m = round_ratio(n, F.lit(12))
+    m = monthly_engagements(n)
     return [
         F.col("tax_id").alias("company_tax_id"),
         F.col("name").alias("company"),
         F.col("vat"),
         (report_year - F.year("start_date")).cast("int").alias("years_active"),
         m.alias("monthly_engagements"),
-        F.round(F.col("vat").cast("decimal(20,0)") * m / F.lit(100), 0).cast("long")
-        .alias("vat_refund"),
+        vat_refund(F.col("vat"), m).alias("vat_refund"),
         tier(m).alias("tier"),
         promotion(m).alias("promotion"),
     ]
@@ -109,16 +121,18 @@ def merge_tier_history(history: VersionedTable, companies: DataFrame, engagement
 
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
-def company_tiers_view_sql(folder: str, as_of: date | None) -> str:
+def company_tiers_view_sql(folder: str, as_of: date | None, today: str = "current_date()",
+                           engagements: str | None = None) -> str:
     """:func:`company_tiers` as Spark SQL over the files of ``folder``.
 
-    Without ``as_of`` the year is that of the day on which the view is read.
+    Without ``as_of`` the year is that of ``today``, evaluated whenever the view is read.
+    ``engagements`` is the location of the engagements when they lie elsewhere.
     """
-    year = str(as_of.year) if as_of else "year(current_date())"
+    year = str(as_of.year) if as_of else f"year({today})"
     return f"""
         WITH counted AS (
             SELECT company_id, count(professional_id) AS n
-            FROM parquet.`{table_path(folder, "engagements")}`
+            FROM parquet.`{engagements or table_path(folder, "engagements")}`
             WHERE end_date >= make_date({year} - 1, 1, 1) AND end_date < make_date({year}, 1, 1)
             GROUP BY company_id
         ), grouped AS (
@@ -176,7 +190,7 @@ def run_company_tier_history_merge(spark: SparkSession, folder: str,
 
 # -- the same reports in SQL, for checking against an independent engine ------------------------
 
-def _tiers_sql(year_filter: str, report_year: str, extra_key: str) -> str:
+def tiers_sql(year_filter: str, report_year: str, extra_key: str) -> str:
     return f"""
 WITH g AS (
     SELECT {extra_key} c.tax_id, c.name, c.vat, c.start_date, count(e.professional_id) AS n
@@ -197,10 +211,10 @@ FROM m"""
 
 _Y = defaults.AS_OF.year
 
-COMPANY_TIERS_SQL = _tiers_sql(
+COMPANY_TIERS_SQL = tiers_sql(
     f"e.end_date >= DATE '{_Y - 1}-01-01' AND e.end_date < DATE '{_Y}-01-01'", str(_Y), "")
 
-COMPANY_TIERS_BY_YEAR_SQL = _tiers_sql(
+COMPANY_TIERS_BY_YEAR_SQL = tiers_sql(
     "e.end_date IS NOT NULL", "(year + 1)", "CAST(year(e.end_date) AS INTEGER) AS year,"
 ).replace("SELECT  tax_id", "SELECT tax_id").replace(
     "SELECT CAST(year(e.end_date) AS INTEGER) AS year, tax_id AS company_tax_id",
@@ -214,6 +228,6 @@ FROM t GROUP BY 1, 2
 
 COMPANY_TIER_HISTORY_MERGE_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({y} AS INTEGER) AS year, * FROM ("
-    + _tiers_sql(f"e.end_date >= DATE '{y}-01-01' AND e.end_date < DATE '{y + 1}-01-01'",
+    + tiers_sql(f"e.end_date >= DATE '{y}-01-01' AND e.end_date < DATE '{y + 1}-01-01'",
                  str(y + 1), "") + ")"
     for y in sorted({d.year - 1 for d in HISTORY_RUNS}))
