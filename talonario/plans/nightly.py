@@ -27,10 +27,11 @@ REPORTS = ["tenant_income_bands", "staff_salary_summary", "rent_per_area_by_type
 
 
 def report_frames(t: dict[str, DataFrame], as_of: date, min_income: int, max_income: int,
-                  min_avg) -> dict[str, DataFrame]:
+                  min_avg, numbered: bool = True) -> dict[str, DataFrame]:
     """The eleven reports for ``as_of`` over tables ``t``, in run order.
 
-    The month fee report comes before the salary raise, and reads the salaries as they were.
+    The month fee report comes before the salary raise, and reads the salaries as they were. Numbering
+    the stock table runs a job at once; without ``numbered`` it has no control ids.
     """
     return {
         "tenant_income_bands": rental.tenant_income_bands(t["tenants"], min_income, max_income),
@@ -47,7 +48,9 @@ def report_frames(t: dict[str, DataFrame], as_of: date, min_income: int, max_inc
             t["professionals"], t["engagements"], as_of, defaults.RAISE_MONTH,
             defaults.RAISE_THRESHOLD),
         "book_stock_control": library.book_stock_control(
-            t["books"], t["book_copies"], t["loans"], as_of, defaults.LENDING_EMPLOYEES),
+            t["books"], t["book_copies"], t["loans"], as_of, defaults.LENDING_EMPLOYEES)
+        if numbered else library.book_stock(
+            t["books"], t["book_copies"], t["loans"], as_of.year - 2, defaults.LENDING_EMPLOYEES),
         "late_return_fines": library.late_return_fines(
             t["loans"], t["students"], t["code_lists"], t["books"], as_of,
             defaults.DAILY_FINE_RATE),
@@ -99,31 +102,21 @@ def run_nightly_reports(spark: SparkSession, folder: str, as_of: date = defaults
     return nightly_reports(spark, folder, root, as_of, min_income, max_income, min_avg)
 
 
-def _count(sql: str) -> str:
-    return f"(SELECT count(*) FROM ({sql}))"
-
-
-def _nightly_sql() -> str:
-    from talonario.plans.consulting import (DUAL_SECTOR_FEES_SQL, MONTH_FEES_VS_SALARY_SQL,
-                                            MONTHLY_FEE_SUMMARY_SQL, SALARY_RAISE_UPDATE_SQL)
-    from talonario.plans.library import BOOK_STOCK_CONTROL_SQL, LATE_RETURN_FINES_SQL
-    from talonario.plans.payroll import PAYROLL_STATEMENT_SQL
-    from talonario.plans.rental import (RENT_PER_AREA_BY_TYPE_SQL, STAFF_SALARY_SUMMARY_SQL,
-                                        TENANT_INCOME_BANDS_SQL)
-    from talonario.plans.tiers import COMPANY_TIERS_SQL
-    sqls = {"tenant_income_bands": TENANT_INCOME_BANDS_SQL,
-            "staff_salary_summary": STAFF_SALARY_SUMMARY_SQL,
-            "rent_per_area_by_type": RENT_PER_AREA_BY_TYPE_SQL,
-            "dual_sector_fees": DUAL_SECTOR_FEES_SQL,
-            "monthly_fee_summary": MONTHLY_FEE_SUMMARY_SQL,
-            "month_fees_vs_salary": MONTH_FEES_VS_SALARY_SQL,
-            "salary_raise_update": SALARY_RAISE_UPDATE_SQL,
-            "book_stock_control": BOOK_STOCK_CONTROL_SQL,
-            "late_return_fines": LATE_RETURN_FINES_SQL,
-            "payroll_statement": PAYROLL_STATEMENT_SQL,
-            "company_tiers": COMPANY_TIERS_SQL}
-    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, {_count(sql)} AS n_rows"
-                                for name, sql in sqls.items())
-
-
-NIGHTLY_REPORTS_SQL = _nightly_sql()
+# The reports in SQL, for checking against an independent engine.
+REPORT_SQL = {
+    "tenant_income_bands": rental.TENANT_INCOME_BANDS_SQL,
+    "staff_salary_summary": rental.STAFF_SALARY_SUMMARY_SQL,
+    "rent_per_area_by_type": rental.RENT_PER_AREA_BY_TYPE_SQL,
+    "dual_sector_fees": consulting.DUAL_SECTOR_FEES_SQL,
+    "monthly_fee_summary": consulting.MONTHLY_FEE_SUMMARY_SQL,
+    "month_fees_vs_salary": consulting.MONTH_FEES_VS_SALARY_SQL,
+    "salary_raise_update": consulting.SALARY_RAISE_UPDATE_SQL,
+    "book_stock_control": library.BOOK_STOCK_CONTROL_SQL,
+    "late_return_fines": library.LATE_RETURN_FINES_SQL,
+    "payroll_statement": payroll.PAYROLL_STATEMENT_SQL,
+    "company_tiers": tiers.COMPANY_TIERS_SQL,
+}
+
+NIGHTLY_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS n_rows"
+    for name, sql in REPORT_SQL.items())
