@@ -12,7 +12,10 @@ from tests.compare import assert_same
 MODULES = ["talonario.plans.rental", "talonario.plans.consulting", "talonario.plans.payroll",
            "talonario.plans.tiers", "talonario.plans.library", "talonario.plans.quality",
            "talonario.plans.loading", "talonario.plans.layouts", "talonario.plans.nightly",
-           "talonario.streaming.jobs"]
+           "talonario.plans.payroll_cycle", "talonario.plans.workload", "talonario.plans.collection",
+           "talonario.plans.clients", "talonario.plans.printing", "talonario.plans.live_views",
+           "talonario.plans.nightly_load", "talonario.plans.ledger", "talonario.plans.closing",
+           "talonario.plans.letting", "talonario.streaming.jobs"]
 
 
 def _pairs():

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from talonario.plans import consulting, quality, tiers
+from talonario.plans import clients, consulting, quality, tiers, workload
 from tests.compare import TABLES, assert_same
 
 FORCED_SPLITS = {
@@ -70,6 +70,11 @@ JOBS = {
     "company_activity_by_month": (consulting.run_company_activity_by_month,
                                   consulting.COMPANY_ACTIVITY_BY_MONTH_SQL),
     "company_tiers_by_year": (tiers.run_company_tiers_by_year, tiers.COMPANY_TIERS_BY_YEAR_SQL),
+    "company_churn_by_year": (clients.run_company_churn_by_year, clients.COMPANY_CHURN_BY_YEAR_SQL),
+    "company_invoices": (clients.run_company_invoices, clients.COMPANY_INVOICES_SQL),
+    "earned_fees_by_month": (workload.run_earned_fees_by_month, workload.EARNED_FEES_BY_MONTH_SQL),
+    "competing_engagements": (workload.run_competing_engagements,
+                              workload.COMPETING_ENGAGEMENTS_SQL),
     "orphan_engagements": (quality.run_orphan_engagements, quality.ORPHAN_ENGAGEMENTS_SQL),
 }
 
