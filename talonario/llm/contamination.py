@@ -26,8 +26,7 @@ ITEMS = 20_000  # items of one index, which every task holds
 THRESHOLD = 0.6  # of the score that an item reaches for itself
 OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN = 5  # words of a run
-SHORT = 3 * RUN - 2  # words of a part that can lose more than half of its runs by one changed word
-ALIKE = 0.7  # of the words of a short part that stand together, if its runs are broken
+ALIKE = 0.7  # of the words of a part that stand together, if its runs are broken
 SHORTEST_PART = 4  # words, so that one changed word leaves enough of it
 SHORTEST_PASSAGE = 64  # words; passages are at least as long as the longest item
 _BLOCK = 8  # neighbouring items that share the largest weight of a word
@@ -89,8 +88,7 @@ class ItemIndex:
             n = len(_WORD.findall(sentences[-1])) if len(sentences) > 1 else -(-len(words) // 3)
             question = words[:max(len(words) - n, SHORTEST_PART)]
             answer = words[-max(n, SHORTEST_PART):]
-            self.items.append((item, *((_runs(part), part if len(part) <= SHORT else None)
-                                       for part in (question, answer))))
+            self.items.append((item, *((_runs(part), part) for part in (question, answer))))
             counts.append(Counter(words))
         sizes = [c.total() for c in counts]
         if totals is None:
@@ -180,10 +178,10 @@ class ItemIndex:
                     runs = {n: {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}
                             for n in range(1, RUN + 1)}
                 shares = []
-                for own_runs, short in parts:
+                for own_runs, part in parts:
                     share = len(own_runs & runs[len(next(iter(own_runs)))]) / len(own_runs)
-                    if share < OVERLAP and short:
-                        alike = _alike(short, passage)
+                    if share < OVERLAP:
+                        alike = _alike(part, passage)
                         share = alike if alike >= ALIKE else share
                     shares.append(share)
                 if min(shares) >= OVERLAP:
@@ -218,10 +216,9 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     ``items`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``score`` (BM25 score as
     a share of what the item scores for itself) and the shares of the word runs of its question and
-    answer that the passage holds; the answer is the last sentence of an item. For short ones whose
-    runs are broken it is the share of words that stand together, so one changed word hides no item
-    of a few words or more. Passages are
-    overlapping windows twice as long as the longest item, so each item lies whole in one.
+    answer that the passage holds; the answer is the last sentence of an item. Where too many runs are
+    broken it is the share of words that stand together, so a few changed words hide no item. Passages
+    are overlapping windows twice as long as the longest item, so each item lies whole in one.
 
     Null or blank texts and items match nothing; repeated items are reported under each id. Other
     columns are ignored. An index holds at most ``ITEMS`` items; more items make several passes,
