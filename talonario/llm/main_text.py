@@ -35,7 +35,7 @@ _ABOUT_OTHERS = re.compile(r"(?:no|not|has|have|with|without)[-_]\S*")
 # Elements that authors put around main text.
 MAIN = {"article", "main"}
 # Elements that stand within a line of text; all others start a new block.
-INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
+INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
 # An open element of the key ends where one of the values starts.
 CLOSED_BY = {"p": set("""address article aside blockquote div dl fieldset figure footer form h1 h2
@@ -43,8 +43,9 @@ CLOSED_BY = {"p": set("""address article aside blockquote div dl fieldset figure
              "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
              "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</\s*([a-zA-Z][^\s/>]*)[^>]*>"""
-                  r"""|<([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TAG = re.compile(r"<(?:(!--)|[!?]|/\s*([a-zA-Z][^\s/>]*)|([a-zA-Z][^\s/>]*))")
+# The rest of a start tag: a ">" counts as text only in a quoted value after "=".
+_ATTRIBUTES = re.compile(r"""((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "title", "textarea",
                                                          "iframe", "noscript")}
@@ -65,12 +66,19 @@ class Node:
 def parse(page: str) -> Node:
     """The tree of a page. Missing end tags are added, stray ones ignored."""
     root = Node("body")
-    path, at = [root], 0
+    path, at, quotes = [root], 0, True
     while found := _TAG.search(page, at):
+        comment, end, start = found.groups()
+        rest = _ATTRIBUTES.match(page, found.end()) if start and quotes else None
+        # Once a quoted value swallows all that is left, quotes are no longer trusted.
+        quotes = quotes and (not start or rest is not None)
+        close = page.find("-->" if comment else ">", found.end()) if rest is None else rest.end() - 1
+        if close < 0 and not comment:
+            break  # what never ends is text
         if found.start() > at:
             path[-1].children.append(page[at:found.start()])
-        at = found.end()
-        end, start = found[1], found[2]
+        attributes = page[found.end():close] if start else ""
+        at = len(page) if close < 0 else close + (3 if comment else 1)
         if end:
             end = end.lower()
             depth = next((k for k in range(len(path) - 1, 0, -1) if path[k].tag == end), 0)
@@ -85,7 +93,7 @@ def parse(page: str) -> Node:
                                      and tag not in VOID and len(path) > 2
                                      and tag in CLOSED_BY.get(path[-2].tag, ())):
                 path.pop()
-            names = {w for m in _NAMES.finditer(found[3]) for w in
+            names = {w for m in _NAMES.finditer(attributes) for w in
                      re.split(r"[^a-z]+", _ABOUT_OTHERS.sub(
                          "", (m[1] or m[2] or m[3] or "").lower()))}
             node = Node(tag, tag in HIDDEN or tag in ASIDE,
@@ -94,7 +102,7 @@ def parse(page: str) -> Node:
             if tag in _RAW:  # its content is no markup
                 closing = _RAW[tag].search(page, at)
                 at = closing.end() if closing else len(page)
-            elif tag not in VOID and not found[3].rstrip().endswith("/"):
+            elif tag not in VOID and not attributes.rstrip().endswith("/"):
                 path.append(node)
     if at < len(page):
         path[-1].children.append(page[at:])
