@@ -202,14 +202,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> Grammar:
     """Learn a grammar from labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``. At most about
-    ``FIT_ROWS`` labelled documents are used, picked by a hash of their id; of equal texts, one. Without labels of both kinds the standard grammar is returned.
+    ``FIT_ROWS`` labelled documents are used, picked by a hash of their id. Equal texts count once, with
+    the label that most of them have, or toxic at a tie. Without labels of both kinds the standard
+    grammar is returned.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         "toxic is not null and doc_id is not null")
     share = min(1.0, FIT_ROWS / max(marked.count(), 1))
     chosen = marked.where(F.expr(f"pmod(xxhash64(doc_id, 1), 1000000) < {share} * 1000000"))
     sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id")
-                    .dropDuplicates(["text"]).select("text", "toxic"), "labelled-texts")
+                    .groupBy("text").agg(F.round(F.avg("toxic")).cast("int").alias("toxic")),
+                    "labelled-texts")
     stems = frozenset(INSULTS) | learned_stems(sample)
     grammar = Grammar(stems)
 
