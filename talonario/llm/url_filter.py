@@ -56,6 +56,13 @@ def alias_key(url: Column) -> Column:
     return F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def exact_key(url: Column) -> Column:
+    """A URL without its fragment, which never leaves the browser; its host in lower case."""
+    return F.regexp_replace(F.concat(F.regexp_extract(url, "^((?s:.*?)://)", 1), host_of(url),
+                                     F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*((?s:.*))$", 1)),
+                            "#(?s:.*)$", "")
+
+
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """Struct of ``rule`` and ``verdict`` for the longest rule that fits, or null."""
     # Longest first; between equally long rules, one that allows.
@@ -119,33 +126,34 @@ def link_targets(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
-               redirects: DataFrame | None = None) -> DataFrame:
+               redirects: DataFrame | None = None, alike: bool = False) -> DataFrame:
     """The verdict on every page's URL: ``page_id, host, path, rule, verdict``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``redirects`` optionally adds known redirects
     as ``source`` and ``target`` URLs. A URL that a rule fits gets the verdict of its longest rule.
-    Any other URL takes the decision of the pages that it is equivalent to: URLs are equivalent
-    when they differ only in what ``alias_key`` ignores, or are connected by redirects and canonical
-    links. An allowed URL among them allows it; otherwise a blocked one blocks it; without either
+    Any other URL takes the decision of the pages that it is equivalent to: those that redirects and
+    canonical links connect it with. With ``alike``, URLs that differ only in what ``alias_key``
+    ignores count as one page without any link. An allowed URL among them allows it; otherwise a blocked one blocks it; without either
     it is allowed.
 
     A null URL, or one without ``://``, has an empty host and path, no rule, and is allowed.
     Repeated rows are judged one by one; other columns are ignored. Only built-in functions run.
     """
     rules = RULES if rules is None else rules
+    key = alias_key if alike else exact_key
     judged = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
                            path_of(F.col("url")).alias("path"))
               .withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("alias", F.when(F.col("host") != "", alias_key(F.col("url")))))
+              .withColumn("alias", F.when(F.col("host") != "", key(F.col("url")))))
     edges = link_targets(pages)
     if redirects is not None:
         edges = edges.unionByName(redirects.select("source", "target"))
-    aliases = connected_components(edges.select(alias_key(F.col("source")).alias("a"),
-                                                alias_key(F.col("target")).alias("b")))
+    aliases = connected_components(edges.select(key(F.col("source")).alias("a"),
+                                                key(F.col("target")).alias("b")))
     # Redirect targets that are no page themselves still carry their rule to the others.
     ends = edges.select(F.explode(F.array("source", "target")).alias("url"))
     known = (judged.select("alias", "own.verdict")
-             .unionByName(ends.select(alias_key(F.col("url")).alias("alias"),
+             .unionByName(ends.select(key(F.col("url")).alias("alias"),
                                       matching_rule(host_of(F.col("url")), path_of(F.col("url")),
                                                     rules)["verdict"].alias("verdict")))
              .where("verdict is not null").distinct())
