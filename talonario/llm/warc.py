@@ -14,6 +14,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyarrow import fs
@@ -30,17 +31,27 @@ _GZIP = 31  # zlib's window setting for gzip framing
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+# Schemes of paths as Spark takes them, and as pyarrow does.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def _uri(path: str) -> str:
+    scheme, found, rest = path.partition("://")
+    return f"{_SCHEMES.get(scheme, scheme)}://{rest}" if found else path
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(_uri(path))
 
 
-def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: str, url: str, payload: bytes, digest: str, refers_to: int | None,
+            date: str) -> bytes:
     """One record; a revisit keeps the headers of the reply but not its payload."""
     code = base64.b32encode(bytes.fromhex(digest)).decode()
     head = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = head + payload if refers_to is None else head
     fields = {"WARC-Type": "response" if refers_to is None else "revisit",
-              "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Payload-Digest": f"sha1:{code}",
+              "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{code}",
               "WARC-Target-URI": "".join(url.split("\n")).replace("\r", "")}
     if refers_to is not None:
         fields |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
@@ -86,8 +97,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null texts count as empty. Of equal payloads of
     ``REVISIT_BYTES`` or more, the one with the largest ``page_id`` is stored and the others refer
-    to it. Other columns are ignored.
+    to it. Other columns are ignored. Rows without ``page_id`` are stored whole, under an empty name;
+    rows that repeat an id are stored one by one. The records are dated now.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"),
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -103,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         out = None
         for batch in batches:
             for page, url, payload, digest, target in zip(
-                    batch["page_id"], batch["url"], batch["payload"], batch["digest"],
+                    batch["name"], batch["url"], batch["payload"], batch["digest"],
                     batch["refers_to"]):
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
@@ -111,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     out, size = files.open_output_stream(local, compression=None), 0
                     deflate = zlib.compressobj(wbits=_GZIP)
                 out.write(deflate.compress(_record(page, url, payload, digest,
-                                                   None if pd.isna(target) else int(target))))
+                                                   None if pd.isna(target) else int(target), date)))
                 size += len(payload)
                 if size >= ARCHIVE_BYTES:
                     out.write(deflate.flush())
@@ -124,7 +137,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield pd.DataFrame({"path": [path]})
 
     _make_folder(pages.sparkSession, folder)
-    return stored(rows.join(revisits, "page_id", "left").mapInPandas(run, "path string"),
+    named = rows.join(revisits, "page_id", "left") \
+        .withColumn("name", F.coalesce(F.col("page_id").cast("string"), F.lit(""))).drop("page_id")
+    return stored(named.mapInPandas(run, "path string"),
                   "whole-archives")
 
 
@@ -133,6 +148,12 @@ def _make_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
+def _dealt(archives: DataFrame) -> DataFrame:
+    """The paths dealt out to tasks. A stated number keeps Spark from merging these, as paths are short."""
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(n, "path")
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite gzip archives of any framing with one member a record; returns the new ``path``.
 
@@ -157,7 +178,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame({"path": [path]})
 
     _make_folder(archives.sparkSession, folder)
-    return stored(archives.repartition(F.col("path")).mapInPandas(run, "path string"),
+    return stored(_dealt(archives).mapInPandas(run, "path string"),
                   "normalised-archives")
 
 
@@ -170,7 +191,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
 
     def page(name: str | None) -> int | None:
-        return int(name[len("<urn:page:"):-1]) if name else None
+        return int(name[len("<urn:page:"):-1]) if name and name != "<urn:page:>" else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,9 +221,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def frame(rows: list[tuple]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest",
                                           "record_type", "refers_to", "payload"])
-        return out.astype({"refers_to": "Int64"})
+        return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return archives.repartition(F.col("path")).mapInPandas(
+    return _dealt(archives).mapInPandas(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, "
              "refers_to long, payload binary")
 
