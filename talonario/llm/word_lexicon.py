@@ -19,11 +19,11 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from talonario.llm.tables import read
+from talonario.llm.tables import read, stored
 from talonario.session import run_folder
 
 LEXICON_WORDS = 50_000  # frequent words that are compiled
@@ -133,6 +133,8 @@ class Lexicon:
 
     def positions(self, words: list[str]) -> np.ndarray:
         """The position of each word in the lexicon, or -1."""
+        if not len(self.keys):
+            return np.full(len(words), -1)
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         sizes = np.array([len(w) for w in coded])
         begins = np.cumsum(sizes) - sizes
@@ -162,11 +164,19 @@ def _lexicon(name: str) -> Lexicon:
 # -- jobs ------------------------------------------------------------------------------------------
 def frequent_words(docs: DataFrame, text_column: str = "text",
                    most: int = LEXICON_WORDS) -> DataFrame:
-    """The most frequent words of all texts with their counts: columns ``word`` and ``n``."""
-    return (docs.select(F.explode(F.split(F.lower(F.col(f"`{text_column}`")), r"[^\p{L}]+"))
-                        .alias("word"))
-            .where("word != ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
-            .orderBy(F.desc("n"), "word").limit(most))
+    """The most frequent words of all texts with their counts: columns ``word`` and ``n``.
+
+    These are all words that are used so often that at most ``most`` are used as often. The least count
+    comes from the number of words of each count, so the words need not be sorted.
+    """
+    counts = stored(
+        docs.select(F.explode(F.split(F.lower(F.col(f"`{text_column}`")), r"[^\p{L}]+")).alias("word"))
+        .where("word != ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "word-counts")
+    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("n"))
+    least = counts.groupBy("n").agg(F.count("*").alias("words")) \
+        .withColumn("up_to", F.sum("words").over(order)).where(F.col("up_to") <= most) \
+        .agg(F.min("n")).first()[0]
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least)
 
 
 def publish_lexicon(words: DataFrame, path: str) -> str:
