@@ -87,7 +87,7 @@ def test_url_rules_and_aliases(spark):
         (11, "http://x.net/b", link.format("http://y.com/de/b")),
         (12, "http://z.org/b", link.format("http://x.net/b?utm_source=q"))]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
-    got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(rows).collect()}
+    got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(rows, alike=True).collect()}
     assert got == {
         1: ("www.example.org", "/es/1", "example.org/es/", "block"),
         2: ("a.example.org", "/fr/", "org/", "allow"), 3: ("", "", None, "allow"),
@@ -95,6 +95,19 @@ def test_url_rules_and_aliases(spark):
         6: ("notorg", "/de/", None, "allow"), 7: ("org", "", None, "allow"),
         10: ("x.net", "/a", None, "block"), 11: ("x.net", "/b", None, "allow"),
         12: ("z.org", "/b", "org/", "allow")}
+    # Without guesses, /b?utm_source=q is another page than /b, which stays blocked by its canonical page.
+    got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(rows).collect()}
+    assert got[11] == ("x.net", "/b", None, "block") and got[10][3] == "block"
+
+
+def test_url_verdicts_need_a_link(spark):
+    """Repeated rows, clashing columns and an empty table; pages that only look alike stay apart."""
+    urls = ["http://x.com/de/", "http://x.com/de", "http://www.x.com/de/", "http://x.com/de"]
+    rows = spark.createDataFrame([(i, u, None, "r", "own") for i, u in enumerate(urls)],
+                                 "page_id long, url string, html string, rule string, own string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(rows).collect()}
+    assert got == {0: "block", 1: "allow", 2: "block", 3: "allow"}
+    assert url_filter.judge_urls(rows.limit(0)).count() == 0
 
 
 def test_links_relative_to_the_page(spark):

@@ -53,6 +53,20 @@ def test_word_tokens_equal_the_library(spark):
         assert row.decoded == model.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("texts", [[], ["every word differs here"], [None, ""], ["same same"] * 2])
+def test_word_tokens_of_few_words(spark, texts):
+    path, model = os.path.join(TOKENIZERS, "word_bpe_49k.json"), library("word_bpe_49k.json")
+    rows = word_lexicon.encode(documents(spark, texts), path).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        i: model.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
+def test_frequent_words_stay_below_their_limit(spark):
+    docs = documents(spark, ["a a a a b b b c c d d e"])
+    assert {r.word for r in word_lexicon.frequent_words(docs, most=3).collect()} == {"a", "b"}
+    assert {r.word for r in word_lexicon.frequent_words(docs, most=4).collect()} == {"a", "b", "c", "d"}
+
+
 def test_token_files_round_trip(spark):
     path, model = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), library("byte_bpe_50k.json")
     files = stored(token_files.token_files(documents(spark, ODD_TEXTS), path, 2), "test-tokens")
@@ -106,6 +120,41 @@ def test_contamination_survives_any_changed_word():
     assert not index.matches(question + "Nobody knows who left them there.")
 
 
+@pytest.mark.parametrize("size", [10, 13, 14, 20, 40])
+def test_contamination_survives_two_changed_words_of_an_answer(size):
+    rng = np.random.default_rng(size)
+    question, answer = ([f"w{x}" for x in rng.integers(0, 3000, n)] for n in (20, size))
+    index = contamination.ItemIndex([(1, " ".join(question) + "? " + " ".join(answer) + ".")]
+                                    + [(2 + i, f"other{i} item{i} text{i} here{i}") for i in range(50)])
+    for i in range(size):
+        for k in range(i):
+            changed = [f"x{j}" if j in (i, k) else w for j, w in enumerate(answer)]
+            assert index.matches(" ".join(["before"] * 30 + question + changed + ["after"] * 30)), (i, k)
+
+
+def test_retrieval_equals_exhaustive_scores():
+    """Every item is scored for every passage by the plain formula."""
+    rng = np.random.default_rng(9)
+    items = [[f"w{int(x)}" for x in rng.exponential(25, rng.integers(5, 30))] for _ in range(70)]
+    index = contamination.ItemIndex([(i, " ".join(w)) for i, w in enumerate(items)])
+    mean = sum(map(len, items)) / len(items)
+    holders = {w: sum(w in i for i in items) for i in items for w in i}
+    retrieved = 0
+    for _ in range(60):
+        passage = {f"w{int(x)}" for x in rng.exponential(25, 60)}
+        want = {}
+        for i, words in enumerate(items):
+            own = {w: np.log(1 + (len(items) - holders[w] + 0.5) / (holders[w] + 0.5)) * words.count(w) * 2.2
+                   / (words.count(w) + 1.2 * (0.25 + 0.75 * len(words) / mean)) for w in set(words)}
+            score = sum(x for w, x in own.items() if w in passage) / sum(own.values())
+            if score >= contamination.THRESHOLD:
+                want[i] = pytest.approx(score)
+        got = dict(index.retrieve(np.array(sorted(index.terms[w] for w in passage if w in index.terms))))
+        assert got == want
+        retrieved += len(got)
+    assert retrieved > 100
+
+
 def test_contamination_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{int(x)}" for x in rng.exponential(40, 15 + i)) for i in range(40)]
@@ -154,6 +203,48 @@ def test_main_text_keeps_all_dense_branches():
     assert main_text.main_text(apart) == "a" * 300 + " " + "b" * 200
 
 
+def test_main_text_of_careless_markup():
+    """Stray quotes, images within words, and tags that never end."""
+    page = """<article><p title=it's>First paragraph of text.</p><p>I don't know the second.</p>
+        <div class="a"">Third and <a title="x > y">fourth</a>, foo<img src=x>bar.</div></article>"""
+    assert main_text.main_text(page) == ("First paragraph of text. I don't know the second. "
+                                         "Third and fourth, foobar.")
+    assert main_text.main_text("<p>text before a < b and <a href='x") == "text before a < b and <a href='x"
+    for part in ("<a ", '<a b="', "<!", "</x ", "<!--"):
+        main_text.parse(part * 300_000)  # takes minutes if each part looks through all that follow
+
+
+def test_extract_text(spark):
+    pages = [(1, "u", "<p>Ünï &amp; x"), (1, "u", "<p>Ünï &amp; x"), (None, None, None), (2, "u", "")]
+    rows = spark.createDataFrame([(*p, "t", 9) for p in pages],
+                                 "page_id long, url string, html string, text string, n_chars int")
+    got = sorted(map(tuple, main_text.extract_text(rows).collect()), key=str)
+    assert got == sorted([(1, "u", "Ünï & x", 7)] * 2 + [(None, None, "", 0), (2, "u", "", 0)], key=str)
+    assert main_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_archives_of_odd_tables(spark):
+    """Null and repeated ids, and columns that clash with names the operator uses."""
+    pages = [(1, "u", "a" * 2000), (2, "u", "a" * 2000), (None, "u", "a" * 2000), (None, "u", "b"), (3, "u", "c"),
+             (3, "u", "c")]
+    rows = spark.createDataFrame([(*p, "d", "n") for p in pages],
+                                 "page_id long, url string, html string, digest string, name string")
+    folder = run_folder(spark, "test-warc")
+    whole = warc.write_archives(rows.repartition(4), folder + "/whole")
+    members = warc.normalise_archives(whole, folder + "/members")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(members).collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, 2000, "revisit", 2), (2, 2000, "response", None), (None, 2000, "response", None),
+        (None, 1, "response", None), (3, 1, "response", None), (3, 1, "response", None)], key=str)
+    files, local = warc._open(members.first().path)
+    with files.open_input_stream(local) as stream:
+        assert b"\r\nWARC-Date: 20" in stream.read()
+    none = warc.write_archives(rows.limit(0), folder + "/none")
+    assert warc.read_archives(warc.normalise_archives(none, folder + "/none-members")).count() == 0
+    assert [warc._uri(p) for p in ("s3a://bucket/a", "hdfs://host/a", "/a")] == [
+        "s3://bucket/a", "hdfs://host/a", "/a"]
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + "é" * 600
     pages = [(1, "u", big), (5, "u\r\nWARC-Type: x", big), (3, None, big), (7, "u", "a\r\n\r\nb"),
@@ -192,3 +283,12 @@ def test_toxicity_learns_new_words(spark):
     grammar = toxicity.fit(documents(spark, texts), labels)
     assert grammar.score("that blorgox") > 0.5 > grammar.score("that plain word")
     assert toxicity.fit(documents(spark, texts), labels.limit(0)) == toxicity.Grammar()
+
+
+def test_equal_texts_take_the_label_of_most(spark):
+    """The insulting word is invented."""
+    texts = [f"word{i} plain" + " blorgo" * (i % 4 == 0) for i in range(80)] + ["you blorgo"] * 3
+    labels = [(i, int(i % 4 == 0)) for i in range(80)] + [(80, 1), (81, 0), (82, 1)]
+    found = {toxicity.fit(documents(spark, texts).repartition(n), spark.createDataFrame(
+        labels, "doc_id long, toxic int")).score("you blorgo") for n in (1, 7)}
+    assert max(found) - min(found) < 1e-9
