@@ -63,7 +63,7 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                          np.zeros(1 << BITS, np.int64))
             used = np.flatnonzero(counts)
             share = counts[used] / max(counts.sum(), 1)
-            rows.append((used.astype("<u2").tobytes(), share.astype("<f4").tobytes(), label))
+            rows.append((used.astype("<u2").tobytes(), share.astype("<f2").tobytes(), label))
         yield pd.DataFrame(rows, columns=["used", "share", "label"])
 
 
@@ -113,7 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality") -> np.ndarr
     rows = rows.orderBy("used", "share", "label").toPandas()
     if rows["label"].nunique() < 2:
         return np.zeros(1 << BITS)
-    return train([(np.frombuffer(used, "<u2"), np.frombuffer(part, "<f4"), label)
+    return train([(np.frombuffer(used, "<u2"), np.frombuffer(part, "<f2").astype(float), label)
                   for used, part, label in rows.itertuples(index=False)])
 
 
