@@ -1,16 +1,14 @@
-"""Token-id files, packed by an arithmetic coder that mixes predictions of three orders.
+"""Token-id files: blocks of packed ids that are decoded independently and carry a checksum.
 
-Ids are coded bit by bit, highest bit first. For each bit, three adaptive models estimate the chance
-of a one: from the id's earlier bits alone, with the previous id, and with the previous two. A mix
-weighted by how well each has predicted lately drives the coder. Every block starts from fresh models
-and carries a checksum, so blocks are decoded independently; many blocks are coded side by side, one
-array element each.
+Texts are encoded word by word, and words that a task has met before are looked up.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,93 +17,51 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+from talonario.llm.id_coder import pack, unpack
 from talonario.llm.tables import read, stored
 
-BLOCK_IDS = 1024  # ids of a block
+BLOCK_IDS = 2048  # ids of a block
 TOGETHER = 2048  # blocks coded side by side
-BITS = 16  # of an id
-_SLOTS = 1 << 12  # estimates of each model
-_ONE = 1 << 12  # a certain one, as an estimate
-
-
-def _code(ids: np.ndarray, packed: list[bytes] | None = None) -> list[bytes]:
-    """Code the blocks in the rows of ``ids``, or with ``packed`` decode them into ``ids``."""
-    blocks, length = ids.shape
-    chances = np.full(3 * blocks * _SLOTS, _ONE // 2, np.int16)
-    tables = np.arange(3 * blocks).reshape(3, blocks) * _SLOTS
-    weights = np.full((3, blocks), _ONE, np.int64)
-    low, high = np.zeros(blocks, np.int64), np.full(blocks, 0xFFFFFFFF)
-    wide = 4 * length + 64 if packed is None else max(map(len, packed)) + 64
-    data, at = np.zeros((blocks, wide), np.uint8), np.zeros(blocks, np.int64)
-    if packed is not None:
-        for row, x in enumerate(packed):
-            data[row, :len(x)] = np.frombuffer(x, np.uint8)
-        code, at = data[:, :4].astype(np.int64) @ (1 << np.array([24, 16, 8, 0])), at + 4
-    context = np.zeros((3, blocks), np.int64)
-    for step in range(length):
-        node = np.ones(blocks, np.int64)  # the bits of this id so far, after a leading one
-        for shift in range(BITS - 1, -1, -1):
-            slots = tables + ((((context + node) * 0x2545F4914F6CDD1D) >> 40) & (_SLOTS - 1))
-            each = chances[slots]
-            middle = low + ((high - low) >> 12) * np.clip(
-                (weights * each).sum(0) // weights.sum(0), 1, _ONE - 1)
-            bit = (ids[:, step] >> shift) & 1 if packed is None else (code <= middle) * 1
-            high, low = np.where(bit, middle, high), np.where(bit, low, middle + 1)
-            while len(rows := np.flatnonzero((low ^ high) < 1 << 24)):  # the first byte is settled
-                if packed is None:
-                    data[rows, at[rows]] = high[rows] >> 24
-                else:
-                    code[rows] = (code[rows] << 8 & 0xFFFFFFFF) | data[rows, at[rows]]
-                at[rows] += 1
-                low[rows] = low[rows] << 8 & 0xFFFFFFFF
-                high[rows] = (high[rows] << 8 & 0xFFFFFFFF) | 255
-            chances[slots] = each + ((bit * _ONE - each) >> 3)
-            weights += (np.where(bit, each, _ONE - each) * 16 - weights) >> 4
-            weights |= 1
-            node = node << 1 | bit
-        if packed is not None:
-            ids[:, step] = node & ((1 << BITS) - 1)
-        context[2] = (context[1] + ids[:, step] + 1) * 0x9E3779B1 & 0xFFFFFFFFFFFF
-        context[1] = (ids[:, step] + 1) << 20
-    if packed is not None:
-        return packed
-    return [data[row, :at[row]].tobytes() + int(low[row] + 1 & 0xFFFFFFFF).to_bytes(4, "big")
-            if low[row] < 0xFFFFFFFF else data[row, :at[row]].tobytes() + bytes([255] * 4)
-            for row in range(blocks)]
-
-
-def pack(blocks: list[np.ndarray]) -> list[bytes]:
-    """Coded blocks of ids below 65536, each block decodable by itself."""
-    ids = np.zeros((len(blocks), max(map(len, blocks), default=0)), np.int64)
-    for row, x in enumerate(blocks):
-        ids[row, :len(x)] = x
-    return _code(ids)
-
-
-def unpack(packed: list[bytes], sizes: list[int], sums: list[int]) -> list[np.ndarray]:
-    """The ids of coded blocks; raises ``ValueError`` when one does not match its checksum.
-
-    Blocks are decoded to the length that ``pack`` gave them, that of the longest one in a call.
-    """
-    ids = np.zeros((len(packed), max(sizes, default=0)), np.int64)
-    _code(ids, packed)
-    out = [row[:n].astype("<u4") for row, n in zip(ids, sizes)]
-    for x, n in zip(out, sums):
-        if zlib.crc32(x.tobytes()) != n:
-            raise ValueError("a block of token ids does not match its checksum")
-    return out
+REMEMBERED = 1 << 23  # characters of the words whose ids a task keeps at hand
+
+# White space with the word after it. Python takes four separators for white space that are none.
+_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 @lru_cache(maxsize=4)
 def _tokenizer(path: str) -> Tokenizer:
+    """A byte-level vocabulary; no token of one holds white space after another character."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    cut, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if (tokenizer.normalizer or not isinstance(cut, pre_tokenizers.ByteLevel) or cut.add_prefix_space
+            or not cut.use_regex or tokenizer.get_vocab_size() > 1 << 16
+            or any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) for t in added)):
+        raise ValueError(f"{path} is no plain byte-level vocabulary of at most 65536 tokens")
     return tokenizer
 
 
+class WordEncoder:
+    """Encodes whole texts with the tokenizers library, each different word once."""
+
+    def __init__(self, path: str):
+        self.model, self.known, self.size = _tokenizer(path), {}, 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without added special tokens."""
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        words = [_WORDS.findall(text) for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u2").tobytes()
+            self.size += len(word)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u2") for w in words]
+
+
 _FILE = ("part int, block int, n_ids int, crc32 long, data binary, doc_ids array<long>, "
          "doc_ends array<int>")
 
@@ -121,40 +77,36 @@ def token_files(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, part, done = _tokenizer(tokenizer), TaskContext.get().partitionId(), 0
-        full, rest, ends = [], np.zeros(0, np.int64), []
-        start = 0  # ids before ``rest``
+        encoder, part, done = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        rest, docs, ends = np.zeros(0, "<u2"), [], []  # ends count from the first id of the task
 
-        def write(blocks: list[np.ndarray]) -> pd.DataFrame:
-            nonlocal done, ends
-            rows = []
+        def write(ids: np.ndarray) -> pd.DataFrame:
+            nonlocal done, docs, ends
+            blocks = [ids[i:i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)]
+            rows, at = [], 0
             for x, data in zip(blocks, pack(blocks)):
-                first = done * BLOCK_IDS
-                n = sum(e <= first + len(x) for _, e in ends[:len(x) + 1])
+                first, begin = done * BLOCK_IDS, at
+                at = bisect_right(ends, first + len(x), begin)
                 rows.append((part, done, len(x), zlib.crc32(x.astype("<u4").tobytes()), data,
-                             [d for d, _ in ends[:n]], [e - first for _, e in ends[:n]]))
-                ends, done = ends[n:], done + 1
+                             docs[begin:at], [e - first for e in ends[begin:at]]))
+                done += 1
+            docs, ends = docs[at:], ends[at:]
             return pd.DataFrame(rows, columns=["part", "block", "n_ids", "crc32", "data",
                                                "doc_ids", "doc_ends"])
 
         for batch in batches:
-            for i in range(0, len(batch), 64):
-                texts = [t or "" for t in batch["text"].iloc[i:i + 64]]
-                found = [e.ids + [end_id] for e in
-                         model.encode_batch_fast(texts, add_special_tokens=False)]
-                sizes = np.cumsum([len(x) for x in found]) + start + len(rest)
-                ends += zip(batch["doc"].iloc[i:i + 64].tolist(), sizes.tolist())
-                rest = np.concatenate([rest, *found])
-                cut = len(rest) // BLOCK_IDS * BLOCK_IDS
-                full += np.split(rest[:cut], cut // BLOCK_IDS) if cut else []
-                rest, start = rest[cut:], start + cut
-                while len(full) >= TOGETHER:
-                    yield write(full[:TOGETHER])
-                    full = full[TOGETHER:]
-        if full:
-            yield write(full)
+            for i in range(0, len(batch), 256):
+                found = encoder.encode([t or "" for t in batch["text"].iloc[i:i + 256]])
+                start = done * BLOCK_IDS + len(rest)
+                docs += batch["doc"].iloc[i:i + 256].tolist()
+                ends += (np.cumsum([len(x) + 1 for x in found]) + start).tolist()
+                rest = np.concatenate([rest, *(y for x in found for y in (x, [end_id]))], dtype="<u2",
+                                      casting="unsafe")
+                while len(rest) >= BLOCK_IDS * TOGETHER:
+                    yield write(rest[:BLOCK_IDS * TOGETHER])
+                    rest = rest[BLOCK_IDS * TOGETHER:]
         if len(rest):
-            yield write([rest])
+            yield write(rest)
 
     return (docs.select(F.col(f"`{id_column}`").cast("long").alias("doc"),
                         F.col(f"`{text_column}`").alias("text"))
@@ -172,15 +124,9 @@ def read_documents(files: DataFrame) -> DataFrame:
         part, count, crc, first = None, 0, 0, 0
         for batch in batches:
             rows = []
-            sizes = batch["n_ids"].tolist()
-            ids: list = [None] * len(batch)
-            whole = [k for k, n in enumerate(sizes) if n == BLOCK_IDS]
-            short = [[k] for k, n in enumerate(sizes) if n != BLOCK_IDS]
-            for chosen in [whole[i:i + TOGETHER] for i in range(0, len(whole), TOGETHER)] + short:
-                picked = batch.iloc[chosen]
-                for k, x in zip(chosen, unpack(picked["data"].tolist(), picked["n_ids"].tolist(),
-                                               picked["crc32"].tolist())):
-                    ids[k] = x
+            ids = [x for i in range(0, len(batch), TOGETHER)
+                   for x in unpack(*(batch[c].iloc[i:i + TOGETHER].tolist()
+                                     for c in ("data", "n_ids", "crc32")))]
             for own, x, docs, ends in zip(batch["part"], ids, batch["doc_ids"],
                                           batch["doc_ends"]):
                 if own != part:

@@ -78,6 +78,48 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+@pytest.mark.parametrize("rows", [[], [["a  b", "\n \n c", "d\x1c\x1d e"], ["it's\t 'll\xa0 x", None]]])
+def test_word_by_word_equals_whole_texts(rows):
+    encoder = token_files.WordEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    model = library("byte_bpe_50k.json")
+    random = np.random.default_rng(3)
+    signs = list(" \n\t\x1c\x85\xa0\u2003ab'sé漢1²!,") + ["  ", "'ll", "<|endoftext|>"]
+    mixed = ["".join(random.choice(signs, n)) for n in random.integers(0, 30, 3_000)]
+    for texts in [*([t or "" for t in row] for row in rows), mixed, [t or "" for t in ODD_TEXTS]]:
+        assert [x.tolist() for x in encoder.encode(texts)] == [
+            model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_token_files_need_a_byte_level_vocabulary():
+    with pytest.raises(ValueError):
+        token_files.WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+
+
+def test_token_files_of_no_documents(spark):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    files = stored(token_files.token_files(documents(spark, []), path, 2), "no-tokens")
+    assert token_files.read_documents(files).count() == 0
+
+
+def test_packed_blocks_round_trip():
+    random = np.random.default_rng(5)
+    blocks = [random.integers(0, 1 << 16, 700), np.zeros(2048, int), np.array([65535]),
+              random.zipf(1.3, 2048) % 50_000, np.tile(random.integers(0, 50_000, 40), 50)]
+    packed = token_files.pack(blocks)
+    sums = [zlib.crc32(x.astype("<u4").tobytes()) for x in blocks]
+    assert all(map(np.array_equal, token_files.unpack(packed, [*map(len, blocks)], sums), blocks))
+    for i, x in enumerate(blocks):  # each by itself, too
+        assert np.array_equal(token_files.unpack(packed[i:i + 1], [len(x)], sums[i:i + 1])[0], x)
+
+
+def test_blocks_of_prose_are_smaller_than_deflated_ones(spark, sf0001):
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").orderBy("doc_id").collect()]
+    encoder = token_files.WordEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    ids = np.concatenate(encoder.encode(texts))
+    blocks = [ids[i:i + 2048] for i in range(0, len(ids), 2048)]
+    assert sum(map(len, token_files.pack(blocks))) < 0.95 * sum(len(zlib.compress(x.tobytes(), 9)) for x in blocks)
+
+
 def test_damaged_block_is_noticed():
     ids = np.arange(200)
     packed = token_files.pack([ids])
