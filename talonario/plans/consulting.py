@@ -48,15 +48,20 @@ def dual_sector_fees(professionals: DataFrame, engagements: DataFrame,
     """Counts and fees in banking and retail for professionals with engagements in both sectors."""
     sectors = companies.where(F.col("sector_id").isin(BANKING, RETAIL)) \
         .select("company_id", "sector_id")
-    matched = engagements.where(F.col("professional_id").isNotNull()) \
-        .select("professional_id", "company_id", "fee").join(sectors, "company_id")
-    banking = F.col("sector_id") == BANKING
-    retail = F.col("sector_id") == RETAIL
+    # Combined per company and professional first, so a company with very many engagements meets
+    # its sector with one row per professional.
+    matched = engagements.where("professional_id is not null and company_id is not null") \
+        .groupBy("company_id", "professional_id") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("fee").alias("fees")).join(sectors, "company_id")
+
+    def of_sector(sector: int, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("sector_id") == sector, F.col(value))), F.lit(0))
+
     per = matched.groupBy("professional_id").agg(
-        F.count_if(banking).alias("n_banking"),
-        F.coalesce(F.sum(F.when(banking, F.col("fee"))), F.lit(0)).alias("fees_banking"),
-        F.count_if(retail).alias("n_retail"),
-        F.coalesce(F.sum(F.when(retail, F.col("fee"))), F.lit(0)).alias("fees_retail"),
+        of_sector(BANKING, "n").alias("n_banking"),
+        of_sector(BANKING, "fees").alias("fees_banking"),
+        of_sector(RETAIL, "n").alias("n_retail"),
+        of_sector(RETAIL, "fees").alias("fees_retail"),
     ).where((F.col("n_banking") > 0) & (F.col("n_retail") > 0))
     people = professionals.select(
         "professional_id",
@@ -136,14 +141,15 @@ def monthly_fee_summary_all_months(engagements: DataFrame, as_of: date | None) -
 
 def fees_by_sector_and_year(engagements: DataFrame, companies: DataFrame) -> DataFrame:
     """Engagement rows, fees and distinct professionals per company sector and year of end."""
-    rows = engagements.where(F.col("end_date").isNotNull()) \
-        .select("company_id", "professional_id", "fee", F.year("end_date").alias("year")) \
-        .join(companies.select("company_id", "sector_id"), "company_id")
-    return rows.groupBy("sector_id", "year").agg(
-        F.count(F.lit(1)).alias("n_engagements"),
-        F.sum("fee").alias("total_fees"),
-        F.count_distinct("professional_id").alias("n_professionals"),
-    )
+    per = engagements.where("end_date is not null and company_id is not null") \
+        .groupBy("company_id", "professional_id", F.year("end_date").alias("year")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("fee").alias("fees"))
+    return per.join(companies.select("company_id", "sector_id"), "company_id") \
+        .groupBy("sector_id", "year").agg(
+            F.sum("n").alias("n_engagements"),
+            F.sum("fees").alias("total_fees"),
+            F.count_distinct("professional_id").alias("n_professionals"),
+        )
 
 
 def profession_district_fees(professionals: DataFrame, engagements: DataFrame,
@@ -274,12 +280,16 @@ def run_dual_sector_fees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_monthly_fee_summary(spark: SparkSession, folder: str, as_of: date = defaults.AS_OF,
-                            month: int = defaults.FEE_MONTH) -> DataFrame:
-    """Store the month's fee summary as a new report table and return it as read back."""
+                            month: int = defaults.FEE_MONTH, root: str | None = None) -> DataFrame:
+    """Store the month's fee summary as a new report table and return it as read back.
+
+    The table lies under ``root``, or in a new place; the run fails if ``root`` has that month already.
+    """
     report = monthly_fee_summary(read_table(spark, folder, "professionals"),
                                  read_table(spark, folder, "engagements"),
                                  read_table(spark, folder, "code_lists"), as_of, month)
-    path = f"{run_folder(spark, 'monthly_fee_summary')}/report"
+    root = root or run_folder(spark, "monthly_fee_summary")
+    path = f"{root.rstrip('/')}/{year_of(as_of) - 1}-{month:02d}"
     return create_table_as(report, path).orderBy("professional_id")
 
 

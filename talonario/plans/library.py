@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talonario.functions import (date_text, join_parts, percent_text, peso_text, round_ratio,
                                  scaled_text, year_of, year_range)
@@ -26,6 +27,8 @@ from talonario.sources.tables import table_path
 
 STOCK_COLUMNS = ["control_id", "book_id", "title", "total_copies", "on_loan", "available",
                  "loan_pct", "critical_stock"]
+STOCK_DDL = """control_id bigint, period_year int, book_id bigint, title string, total_copies bigint,
+    on_loan bigint, available bigint, loan_pct string, critical_stock string"""
 
 
 def copies_per_book(book_copies: DataFrame) -> DataFrame:
@@ -273,12 +276,16 @@ def merge_loan_versions(current: VersionedTable, batch: DataFrame) -> int:
 # -- jobs over a folder of tables ----------------------------------------------------------------
 
 def run_book_stock_control(spark: SparkSession, folder: str, as_of: date = defaults.AS_OF,
-                           employees: Sequence[int] = defaults.LENDING_EMPLOYEES) -> DataFrame:
-    """Create the numbered stock table (failing if it exists) and return it as stored."""
+                           employees: Sequence[int] = defaults.LENDING_EMPLOYEES,
+                           root: str | None = None) -> DataFrame:
+    """Create the numbered stock table under ``root`` or in a new place, and return it as stored.
+
+    The run fails if ``root`` has the table already.
+    """
     rows = book_stock_control(read_table(spark, folder, "books"),
                               read_table(spark, folder, "book_copies"),
                               read_table(spark, folder, "loans"), as_of, employees)
-    path = f"{run_folder(spark, 'book_stock_control')}/stock"
+    path = f"{(root or run_folder(spark, 'book_stock_control')).rstrip('/')}/stock"
     return create_table_as(rows, path).orderBy("control_id")
 
 
@@ -287,20 +294,27 @@ STOCK_RUNS = (date(2022, 6, 15), date(2023, 6, 15), date(2024, 6, 15))
 
 def run_book_stock_control_continue(spark: SparkSession, folder: str,
                                     runs: Sequence[date] = STOCK_RUNS,
-                                    employees: Sequence[int] = defaults.LENDING_EMPLOYEES
-                                    ) -> DataFrame:
+                                    employees: Sequence[int] = defaults.LENDING_EMPLOYEES,
+                                    root: str | None = None) -> DataFrame:
+    """Add the stock rows of each of ``runs`` to the table under ``root``, or to a new one.
+
+    Control ids go on from the largest stored one. Each run is one commit, and days that the table has
+    already are left as they are, so a job that stopped half-way can be started again.
+    """
     books = read_table(spark, folder, "books")
     copies = read_table(spark, folder, "book_copies")
     loans = read_table(spark, folder, "loans")
-    path = f"{run_folder(spark, 'book_stock_control')}/stock"
-    for i, as_of in enumerate(runs):
-        start = 1
-        if i > 0:
-            start = int(spark.read.parquet(path).agg(F.max("control_id")).first()[0] or 0) + 1
+    root = root or f"{run_folder(spark, 'book_stock_control_continue')}/stock"
+    table = VersionedTable(spark, root, StructType.fromDDL(STOCK_DDL))
+    for as_of in runs:
+        number, state = table.head()
+        if as_of.isoformat() in state["parts"]:
+            continue
+        start = int(table.read().agg(F.max("control_id")).first()[0] or 0) + 1
         rows = book_stock_control(books, copies, loans, as_of, employees, start=start) \
-            .select("control_id", F.lit(as_of.year - 2).alias("period_year"), *STOCK_COLUMNS[1:])
-        rows.write.mode("errorifexists" if i == 0 else "append").parquet(path)
-    return spark.read.parquet(path).orderBy("control_id")
+            .withColumn("period_year", F.lit(as_of.year - 2))
+        table.commit(number, {as_of.isoformat(): table.write_folder(rows)})
+    return table.read().orderBy("control_id")
 
 
 def late_return_fines_view_sql(folder: str, as_of: date | None, daily_rate: Decimal,

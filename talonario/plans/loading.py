@@ -13,6 +13,7 @@ from talonario.sources.ingest import (code_list_checks, engagement_checks, inges
                                       load_counts, loan_checks, read_loaded)
 
 HIGH_WATER = "high_water_mark"
+MERGE_AFTER = 16  # folders of about one size that are merged into one
 
 
 def run_ingest_engagements(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +85,25 @@ def incremental_load(clean: VersionedTable, source: DataFrame) -> int:
     return clean.commit(number, {folder: folder}, {HIGH_WATER: new_mark.isoformat()})
 
 
+def merge_loads(clean: VersionedTable, most: int = MERGE_AFTER) -> None:
+    """Keep the number of folders small: ``most`` folders merged equally often become one.
+
+    A row is thus rewritten once each time the number of loads has grown ``most``-fold. The table's rows
+    stay the same, so a merge that stops before its commit is simply done by a later load.
+    """
+    number, state = clean.head()
+    merged: dict[int, list[str]] = {}
+    for part in state["parts"]:  # merged folders are listed as "<times merged>/<folder>"
+        times = part.rpartition("/")[0]
+        merged.setdefault(int(times or 0), []).append(part)
+    for times, parts in sorted(merged.items()):
+        if len(parts) >= most:
+            folder = clean.write_folder(clean.read(parts, at=number))
+            kept = {p: f for p, f in state["parts"].items() if p not in parts}
+            clean.commit(number, {**kept, f"{times + 1}/{folder}": folder}, replace=True)
+            return merge_loads(clean, most)
+
+
 def run_incremental_engagement_load(spark: SparkSession, folder: str,
                                     root: str | None = None) -> DataFrame:
     """Run the incremental load once over the folder's engagements and return the clean table.
@@ -94,6 +114,7 @@ def run_incremental_engagement_load(spark: SparkSession, folder: str,
     root = root or f"{run_folder(spark, 'incremental_engagements')}/engagements"
     clean = VersionedTable(spark, root, schema_of("engagements"))
     incremental_load(clean, read_table(spark, folder, "engagements"))
+    merge_loads(clean)
     return clean.read()
 
 

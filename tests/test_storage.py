@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 
-from talonario.plans import defaults, library, loading, payroll, tiers
+from talonario.plans import consulting, defaults, library, loading, payroll, tiers
 from talonario.sinks import VersionedTable
 from talonario.sinks.tables import (append_by_position, create_empty_table, create_table_as,
                                     register_alias)
@@ -116,6 +116,37 @@ def test_incremental_load_runs_and_restarts(spark, sf001):
     assert stored.exceptAll(engagements).count() == 0
 
 
+def test_many_loads_are_merged(spark, sf0001):
+    rows = read_table(spark, sf0001, "engagements").dropDuplicates(["engagement_id"])
+    clean = VersionedTable(spark, scratch() + "/clean", schema_of("engagements"))
+    for month in range(1, 10):
+        until = rows.where(f"recorded_at < timestamp_ntz'2021-{month:02d}-01'")
+        loading.incremental_load(clean, until)
+        loading.merge_loads(clean, most=3)
+        assert len(clean.parts()) <= 4
+    assert loading.HIGH_WATER in clean.meta()
+    assert clean.read().exceptAll(until).count() == 0 and clean.read().count() == until.count() > 0
+
+
+def test_stock_table_goes_on_where_it_stopped(spark, sf0001):
+    days, root = library.STOCK_RUNS, scratch() + "/stock"
+    library.run_book_stock_control_continue(spark, sf0001, days[:2], root=root)
+    resumed = library.run_book_stock_control_continue(spark, sf0001, days, root=root).collect()
+    assert resumed == library.run_book_stock_control_continue(spark, sf0001, days).collect()
+    assert [r.control_id for r in resumed] == list(range(1, len(resumed) + 1))
+
+
+def test_created_tables_are_not_created_twice(spark, sf0001):
+    root = scratch()
+    for month in (4, 5):
+        assert consulting.run_monthly_fee_summary(spark, sf0001, month=month, root=root).count() > 0
+    library.run_book_stock_control(spark, sf0001, root=root)
+    with pytest.raises(PySparkException):
+        consulting.run_monthly_fee_summary(spark, sf0001, month=4, root=root)
+    with pytest.raises(PySparkException):
+        library.run_book_stock_control(spark, sf0001, root=root)
+
+
 def test_stored_jobs_continue_a_given_table(spark, sf0001):
     root = scratch()
     first = loading.run_incremental_engagement_load(spark, sf0001, f"{root}/load")
