@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from talonario.plans.library import copies_per_book
 from talonario.sources import read_table
 
 BOOKS_AT_ONCE = 1000  # books of one student that a task pairs with the others
+PAIRS_AT_ONCE = 1 << 19  # pairs of books that a task counts
 SUGGESTIONS = 5
 
 
@@ -37,23 +40,28 @@ def book_purchase_plan(loans: DataFrame, books: DataFrame, book_copies: DataFram
 def books_borrowed_together(loans: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """The ``k`` other books that share most borrowers with each book, ties to the smaller id.
 
-    Each pair of a student's books is counted once, in tasks that add up their counts before passing
-    them on. The books of a very active student are dealt into shares, each of which is paired with all of
-    that student's books, so no task has to pair them all.
+    The pairs of books are counted first, and dealt to so many tasks that each gets about
+    ``PAIRS_AT_ONCE`` of them. Each pair of a student's books is then made once, in a task that adds up
+    its counts before passing them on. The books of a very active student are dealt into shares, each of
+    which is paired with the books after it, so no task has to pair them all.
     """
-    lent = loans.select("student_id", "book_id").distinct()
-    active = lent.groupBy("student_id").agg(F.count("*").alias("n")).where(F.col("n") > BOOKS_AT_ONCE) \
-        .select("student_id", F.ceil(F.col("n") / BOOKS_AT_ONCE).alias("shares"))
-    rows = lent.join(active, "student_id", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
-    one = rows.select("student_id", F.col("book_id").alias("a"),
-                      F.pmod(F.xxhash64("book_id"), "shares").alias("share"))
-    other = rows.select("student_id", F.col("book_id").alias("b"),
-                        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    pairs = one.join(other, ["student_id", "share"]).where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("shared_borrowers"))
+    readers = loans.where("student_id is not null").groupBy("student_id").agg(
+        F.array_sort(F.collect_set("book_id")).alias("books"))
+    n = readers.agg(F.sum(F.expr("size(books) * (size(books) - 1D) / 2"))).first()[0]
+    tasks = math.ceil((n or 1) / PAIRS_AT_ONCE)
+    dealt = readers.where("size(books) > 1").withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.size("books"), F.lit(BOOKS_AT_ONCE)))) \
+        .withColumn("task", F.pmod(F.xxhash64("student_id", "start"), F.lit(tasks)).cast("int")) \
+        .repartitionById(tasks, "task")
+    one = dealt.select("task", "books", "start",
+                       F.posexplode(F.slice("books", F.col("start"), BOOKS_AT_ONCE)).alias("at", "a"))
+    pairs = one.select("task", "a", F.explode(F.slice("books", F.col("start") + F.col("at") + 1,
+                                                      F.size("books"))).alias("b")) \
+        .groupBy("task", "a", "b").agg(F.count("*").alias("n"))
     both = pairs.select(F.explode(F.expr("array(struct(a as book_id, b as other_book_id), "
-                                         "struct(b as book_id, a as other_book_id))")).alias("p"),
-                        "shared_borrowers").select("p.*", "shared_borrowers")
+                                         "struct(b as book_id, a as other_book_id))")).alias("p"), "n") \
+        .select("p.*", "n").repartition(tasks, "book_id") \
+        .groupBy("book_id", "other_book_id").agg(F.sum("n").alias("shared_borrowers"))
     order = Window.partitionBy("book_id").orderBy(F.desc("shared_borrowers"), "other_book_id")
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("book_id", "rank", "other_book_id", "shared_borrowers")

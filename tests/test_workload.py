@@ -86,6 +86,16 @@ def test_books_of_a_very_active_student_are_dealt_out(spark, monkeypatch):
     assert sorted(map(tuple, collection.books_borrowed_together(loans).collect())) == sorted(want)
 
 
+def test_pairs_of_books_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(collection, "PAIRS_AT_ONCE", 20, raising=False)
+    for students in (20, 60):
+        loans = table(spark, "loans", [{"student_id": s, "book_id": 5 * s + b}
+                                       for s in range(students) for b in range(5)])  # 10 pairs each
+        got = collection.books_borrowed_together(loans)
+        assert got.count() == students * 20
+        assert got.rdd.getNumPartitions() == students * 10 // 20
+
+
 def test_purchase_plan_with_open_and_same_day_loans(spark):
     def loan(i, start, returned, recorded=1):
         return {"loan_id": i, "book_id": 1, "start_date": start, "returned_date": returned,
