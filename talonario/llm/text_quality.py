@@ -7,7 +7,8 @@ language of its own, and words never seen before still have known parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,26 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["used", "share", "label"])
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray, int]], rate: float = 0.2, seed: int = 1) -> np.ndarray:
+class Bags:
+    """Labelled bags of features in a temporary file: only the one asked for is in memory."""
+
+    def __init__(self, rows: Iterable[tuple[bytes, bytes, int]]):
+        self.file, self.ends, self.labels = tempfile.TemporaryFile(), [0], []
+        for used, share, label in rows:
+            self.file.write(used + share)
+            self.ends.append(self.file.tell())
+            self.labels.append(label)
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray, int]:
+        self.file.seek(self.ends[i])
+        used, share = np.frombuffer(self.file.read(self.ends[i + 1] - self.ends[i]), "<u2").reshape(2, -1)
+        return used, share.view("<f2").astype(float), self.labels[i]
+
+
+def train(bags: Bags, rate: float = 0.2, seed: int = 1) -> np.ndarray:
     """Learn from bags of features by stochastic gradient descent; return each feature's evidence.
 
     There are ``UPDATES`` steps for any number of bags, so few labels are gone through more often.
@@ -110,11 +130,8 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality") -> np.ndarr
     chosen = marked.where(F.expr(f"pmod(xxhash64(doc_id, 2), 1000000) < {share} * 1000000"))
     rows = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
                   .mapInPandas(_bags, "used binary, share binary, label int"), "labelled-features")
-    rows = rows.orderBy("used", "share", "label").toPandas()
-    if rows["label"].nunique() < 2:
-        return np.zeros(1 << BITS)
-    return train([(np.frombuffer(used, "<u2"), np.frombuffer(part, "<f2").astype(float), label)
-                  for used, part, label in rows.itertuples(index=False)])
+    bags = Bags(rows.orderBy("used", "share", "label").toLocalIterator())
+    return train(bags) if len(set(bags.labels)) > 1 else np.zeros(1 << BITS)
 
 
 def score_quality(docs: DataFrame, evidence: np.ndarray, id_column: str = "doc_id",

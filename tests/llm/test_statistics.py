@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,3 +164,16 @@ def test_pieces_and_features():
     repeated, = text_quality.features("again again again")
     other, = text_quality.features("once once")
     assert set(repeated.tolist()) & set(other.tolist())
+
+
+def test_labelled_bags_are_not_held_in_memory():
+    share = np.full(50_000, 0.5, "<f2").tobytes()
+    rows = ((np.full(50_000, i, "<u2").tobytes(), share, i % 2) for i in range(200))
+    tracemalloc.start()
+    bags = text_quality.Bags(rows)
+    sums = [int(bags[i][0].sum()) for i in reversed(range(200))]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums == [i * 50_000 for i in reversed(range(200))]
+    assert len(bags) == 200 and bags[3][1].tolist() == [0.5] * 50_000 and bags[3][2] == 1
+    assert most < 3 << 20  # all of them take 40 MB
