@@ -9,7 +9,6 @@ of its question and of its answer with the passage.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -30,8 +29,15 @@ ALIKE = 0.7  # of the words of a part that stand together, if its runs are broke
 SHORTEST_PART = 4  # words, so that one changed word leaves enough of it
 SHORTEST_PASSAGE = 64  # words; passages are at least as long as the longest item
 _BLOCK = 8  # neighbouring items that share the largest weight of a word
+_TOGETHER = 8  # passages of a text that are looked up at once
 _K1, _B = 1.2, 0.75
 _WORD = re.compile(r"\w+")
+_ASCII = {i: " " for i in range(128) if not _WORD.match(chr(i))}  # splits plain texts alike, but faster
+
+
+def _words(text: str) -> list[str]:
+    text = text.lower()
+    return text.translate(_ASCII).split() if text.isascii() else _WORD.findall(text)
 
 
 def _runs(words: list[str]) -> set[tuple]:
@@ -79,7 +85,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], totals: Totals | None = None):
         self.items, counts = [], []
         for item, text in items:
-            words = _WORD.findall(text.lower())
+            words = _words(text)
             if not words:
                 continue
             # The answer is the last sentence, or the last third of a single one. A very short
@@ -105,36 +111,44 @@ class ItemIndex:
             for w, x in own.items():
                 lists[w].append((k, x / total))
         self.terms = {w: i for i, w in enumerate(lists)}
-        self.postings = list(lists.values())
-        # For each word the blocks of neighbouring items that hold it, with its largest weight there.
-        blocks = []
-        for postings in self.postings:
-            best: dict[int, float] = {}
-            for k, x in postings:
-                best[k // _BLOCK] = max(best.get(k // _BLOCK, 0.0), x)
-            blocks.append(best)
-        self.starts = np.cumsum([0, *map(len, blocks)])
-        self.blocks = np.array([b for best in blocks for b in best], np.int64)
-        self.maxima = np.array([x for best in blocks for x in best.values()])
-        self.most = np.array([*(max(best.values()) for best in blocks), 0.0])  # last: unknown words
+        self.postings = [posting for own in lists.values() for posting in own]
+        # For each word the blocks of neighbouring items that hold it: where its postings of the block
+        # begin, and its largest weight there.
+        words = np.repeat(np.arange(len(lists)), [len(own) for own in lists.values()])
+        blocks = np.array([k // _BLOCK for k, _ in self.postings], np.int64)
+        weights = np.array([x for _, x in self.postings])
+        self.n_blocks = -(-len(self.items) // _BLOCK)
+        begins = np.flatnonzero(np.diff(words * self.n_blocks + blocks, prepend=-1))
+        self.begins = [*begins.tolist(), len(self.postings)]
+        self.blocks = blocks[begins]
+        self.maxima = np.maximum.reduceat(weights, begins) if len(begins) else weights
+        self.starts = np.searchsorted(words[begins], np.arange(len(lists) + 1))
+        self.most = np.zeros(len(lists))
+        np.maximum.at(self.most, words, weights)
 
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items that score the threshold or more for a passage of distinct terms."""
+        return [found for _, found in self._search(np.zeros(len(terms), np.int64), terms)]
+
+    def _search(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, tuple[int, float]]]:
+        """The same for several passages, given as pairs of a passage's number and a distinct term."""
+        likely = np.bincount(passages, self.most[terms]) >= THRESHOLD - 1e-6
+        if not likely.any():
+            return
+        own = likely[passages]
+        passages, terms = passages[own], terms[own]
         n = self.starts[terms + 1] - self.starts[terms]
         at = np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        bounds = np.bincount(self.blocks[at], self.maxima[at])
-        return [found for block in np.flatnonzero(bounds >= THRESHOLD - 1e-9)
-                for found in self._within(block, terms)]
+        places = np.repeat(passages * self.n_blocks, n) + self.blocks[at]
+        for place in np.flatnonzero(np.bincount(places, self.maxima[at]) >= THRESHOLD - 1e-9).tolist():
+            for found in self._within(at[places == place]):
+                yield place // self.n_blocks, found
 
-    def _within(self, block: int, terms: np.ndarray) -> list[tuple[int, float]]:
+    def _within(self, lists: np.ndarray) -> list[tuple[int, float]]:
         """The items of one block: only those whose words can add up to the threshold are scored."""
-        cursors = []  # postings in the block that are still ahead, last first, and largest weight
-        for t in terms:
-            own = self.postings[t]
-            low = bisect_left(own, (block * _BLOCK,))
-            ahead = own[low:bisect_left(own, ((block + 1) * _BLOCK,))][::-1]
-            if ahead:
-                cursors.append((ahead, max(x for _, x in ahead)))
+        # Postings in the block that are still ahead, last first, and their largest weight.
+        cursors = [(self.postings[self.begins[i]:self.begins[i + 1]][::-1], most)
+                   for i, most in zip(lists.tolist(), self.maxima[lists].tolist())]
         found = []
         while cursors:
             cursors.sort(key=lambda c: c[0][-1])
@@ -158,23 +172,24 @@ class ItemIndex:
 
     def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
         """Confirmed items of a whole text with score, question overlap and answer overlap."""
-        words = _WORD.findall(text.lower())
+        words = _words(text)
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
-        sums, found = np.r_[0.0, np.cumsum(self.most[terms])], {}
-        starts = np.arange(0, max(len(words) - self.span, 1), self.span)
-        ends = np.minimum(starts + 2 * self.span, len(words))
-        for a, b in zip(starts, ends):
-            if sums[b] - sums[a] < THRESHOLD - 1e-6:
-                continue
-            own = np.sort(terms[a:b])
-            own = own[np.r_[own[:1] >= 0, own[1:] != own[:-1]]]  # distinct and known
-            if self.most[own].sum() < THRESHOLD - 1e-6:
-                continue
-            runs = None
-            for k, score in self.retrieve(own):
+        found, count = {}, max(-(-len(words) // self.span) - 1, 1)
+        for first in range(0, count, _TOGETHER):
+            n, start = min(_TOGETHER, count - first), first * self.span
+            own = terms[start:start + (n + 1) * self.span]
+            known = np.flatnonzero(own >= 0)
+            # A word lies in the passage that begins in its span, and in the one before.
+            keys = (known // self.span * len(self.terms) + own[known])
+            keys = np.concatenate([keys, keys - len(self.terms)])
+            keys = np.sort(keys[(keys >= 0) & (keys < n * len(self.terms))])
+            keys = keys[np.diff(keys, prepend=-1) > 0]
+            last = None
+            for place, (k, score) in self._search(*np.divmod(keys, max(len(self.terms), 1))):
                 item, *parts = self.items[k]
-                if runs is None:
-                    passage = words[a:b]
+                if place != last:
+                    last, a = place, start + place * self.span
+                    passage = words[a:a + 2 * self.span]
                     runs = {n: {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}
                             for n in range(1, RUN + 1)}
                 shares = []
@@ -194,7 +209,7 @@ def _totals_by_share(items: DataFrame, shares: int) -> Iterator[Totals]:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [_WORD.findall(text.lower()) for text in batch["text"]]
+            words = [_words(text) for text in batch["text"]]
             yield pd.DataFrame({"share": batch["share"], "size": [len(w) for w in words],
                                 "words": [sorted(set(w)) for w in words]})
 

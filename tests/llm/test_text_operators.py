@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
 import os
+import pstats
 import zlib
 
 import numpy as np
@@ -197,6 +199,25 @@ def test_retrieval_equals_exhaustive_scores():
     assert retrieved > 100
 
 
+def test_contamination_looks_up_several_passages_at_once():
+    rng = np.random.default_rng(4)
+    items = [" ".join(f"w{int(x)}" for x in rng.exponential(60, 20)) for _ in range(200)]
+    index = contamination.ItemIndex(list(enumerate(items)))
+    padding = ["w9", "w8", "w7", "other", "words"] * 64 * 40
+    with cProfile.Profile() as profile:
+        assert not index.matches(" ".join(padding))
+    assert pstats.Stats(profile).total_calls < 10 * len(padding) / index.span
+    for at in range(0, 64 * 20, 61):  # wherever an item stands, across any border
+        words = ["other"] * at + items[at % 200].split() + ["other"] * (64 * 20 - at)
+        assert at % 200 in index.matches(" ".join(words))
+
+
+def test_plain_texts_are_split_like_others():
+    signs = [chr(i) for i in range(128)]
+    text = "".join(f"Ab{s}c9_{s}{s}" for s in signs)
+    assert contamination._words(text) == contamination._words(text + " é")[:-1]
+
+
 def test_contamination_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{int(x)}" for x in rng.exponential(40, 15 + i)) for i in range(40)]
