@@ -29,6 +29,7 @@ class _RangeCoder:
     def __init__(self, blocks: int, packed: list[bytes] | None):
         self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
         self.reads, self.written = packed is not None, []
+        self.row = np.min_scalar_type(blocks)
         if self.reads:
             longest = max(map(len, packed)) // 2 + 5
             words = np.zeros((blocks, longest), np.uint64)
@@ -59,14 +60,14 @@ class _RangeCoder:
                 self.code[short] = self.code[short] << 16 | self.words[self.at[short]]
                 self.at[short] = np.minimum(self.at[short] + 1, self.ends[short])
             else:
-                self.written.append((short, low >> 48))
+                self.written.append((short.astype(self.row), (low >> 48).astype(np.uint16)))
             self.low[short], self.width[short] = low << 16, width
             short = short[width < 1 << 32]
 
     def coded(self) -> list[bytes]:
-        every, end = np.arange(len(self.low)), self.low + ((1 << 32) - 1)
-        rows, words = map(np.concatenate, zip(*self.written, (every, end >> 48),
-                                              (every, end >> 32 & 0xFFFF)))
+        every, end = np.arange(len(self.low), dtype=self.row), self.low + ((1 << 32) - 1)
+        rows, words = map(np.concatenate, zip(*self.written, (every, (end >> 48).astype(np.uint16)),
+                                              (every, (end >> 32).astype(np.uint16))))
         words = words[np.argsort(rows, kind="stable")].astype(">u2")
         return [x.tobytes() for x in np.split(words, np.cumsum(np.bincount(rows))[:-1])]
 
@@ -79,16 +80,17 @@ class _SoFar:
         self.ids = np.sort(self._keys(ids[:steps]), axis=1).ravel()
         cuts = np.r_[0, np.flatnonzero(np.diff(self.ids)) + 1, len(self.ids)]
         uses = np.diff(cuts)
-        self.first = np.repeat(cuts[:-1] % steps, uses).astype(np.uint16)
-        self.uses = np.repeat(uses, uses).astype(np.uint16)
+        self.first = np.repeat((cuts[:-1] % steps).astype(np.uint16), uses)
+        self.uses = np.repeat(uses.astype(np.uint16), uses)
         coming = self._keys(ids[steps:until])  # known only when blocks are written
-        places = np.minimum(np.searchsorted(self.ids, coming.ravel()), len(self.ids) - 1)
+        places = np.minimum(np.searchsorted(self.ids, coming.ravel()), len(self.ids) - 1).astype(self.ids.dtype)
         self.has = np.ascontiguousarray((self.ids[places].reshape(coming.shape) == coming).T)
         self.places = np.ascontiguousarray(places.reshape(coming.shape).T)
 
     @staticmethod
     def _keys(ids: np.ndarray) -> np.ndarray:
-        return ids.T + (np.arange(ids.shape[1])[:, None] << 16)
+        blocks = ids.shape[1]
+        return ids.T + (np.arange(blocks, dtype=np.min_scalar_type(blocks << 16))[:, None] << 16)
 
 
 def _code(ids: np.ndarray, packed: list[bytes] | None = None) -> list[bytes]:
@@ -111,7 +113,7 @@ def _code(ids: np.ndarray, packed: list[bytes] | None = None) -> list[bytes]:
         bounds = mix.take(state, 0)
         total = bounds[:, 4]
         if packed is None:
-            new = ids[step]
+            new = ids[step].astype(np.int64)
             named = 3 - so_far.has[step - so_far.steps] if so_far else 3
             choice = np.where(guess[0] == new, 0, np.where(guess[1] == new, 1, named))
         else:
@@ -148,7 +150,7 @@ def _code(ids: np.ndarray, packed: list[bytes] | None = None) -> list[bytes]:
 
 def pack(blocks: list[np.ndarray]) -> list[bytes]:
     """Coded blocks of ids below 65536, each block decodable by itself."""
-    ids = np.zeros((max(map(len, blocks), default=0), len(blocks)), np.int64)
+    ids = np.zeros((max(map(len, blocks), default=0), len(blocks)), np.uint16)
     for column, x in enumerate(blocks):
         ids[:len(x), column] = x
     return _code(ids) if blocks else []
@@ -156,7 +158,7 @@ def pack(blocks: list[np.ndarray]) -> list[bytes]:
 
 def unpack(packed: list[bytes], sizes: list[int], sums: list[int]) -> list[np.ndarray]:
     """The ids of coded blocks; raises ``ValueError`` when one does not match its checksum."""
-    ids = np.zeros((max(sizes, default=0), len(packed)), np.int64)
+    ids = np.zeros((max(sizes, default=0), len(packed)), np.uint16)
     if packed:
         _code(ids, packed)
     out = [column[:n].astype("<u4") for column, n in zip(ids.T, sizes)]

@@ -124,9 +124,9 @@ def read_documents(files: DataFrame) -> DataFrame:
         part, count, crc, first = None, 0, 0, 0
         for batch in batches:
             rows = []
-            ids = [x for i in range(0, len(batch), TOGETHER)
+            ids = (x for i in range(0, len(batch), TOGETHER)
                    for x in unpack(*(batch[c].iloc[i:i + TOGETHER].tolist()
-                                     for c in ("data", "n_ids", "crc32")))]
+                                     for c in ("data", "n_ids", "crc32"))))
             for own, x, docs, ends in zip(batch["part"], ids, batch["doc_ids"],
                                           batch["doc_ends"]):
                 if own != part:

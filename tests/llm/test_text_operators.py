@@ -6,6 +6,7 @@ import cProfile
 import hashlib
 import os
 import pstats
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -122,6 +123,16 @@ def test_blocks_of_prose_are_smaller_than_deflated_ones(spark, sf0001):
     assert sum(map(len, token_files.pack(blocks))) < 0.95 * sum(len(zlib.compress(x.tobytes(), 9)) for x in blocks)
 
 
+def test_packing_takes_little_memory():
+    random = np.random.default_rng(4)
+    blocks = [random.zipf(1.3, 2048) % 50_000 for _ in range(256)]
+    tracemalloc.start()
+    token_files.pack(blocks)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 56 * 256 * 2048  # bytes an id
+
+
 def test_damaged_block_is_noticed():
     ids = np.arange(200)
     packed = token_files.pack([ids])
