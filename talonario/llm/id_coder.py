@@ -1,10 +1,10 @@
-"""An arithmetic coder for token ids that mixes predictions of three orders.
+"""An entropy coder for token ids that mixes predictions of three orders.
 
-Two ids before, one id before, and the ids so far each predict the next id: the first two name the id that
-followed last time, the third gives every id its share so far. The mix weighs them by how often each was
-right when the others were as sure as now. An id takes one coding step if a guess was right, and a second
-one if it must be named. Every block starts afresh, so blocks are decoded independently; many blocks are
-coded side by side, one array element each.
+Two ids before and one id before each name the id that followed last time; the third order gives every id
+of the block its share of the block. The mix adds the three up, weighted by how often each was right in the
+block when the others were as sure as then, and an id takes one coding step in it. Shares and weights stand
+in front of a block's ids, so blocks are decoded independently; many are coded side by side, one array
+element each.
 """
 
 from __future__ import annotations
@@ -13,155 +13,169 @@ import zlib
 
 import numpy as np
 
-GUESSES = 1 << 12  # ids that each order remembers as followers
+BLOCK_IDS = 2048  # ids of a block, at most
+GUESSES = 1 << 11  # ids that each order remembers as followers
 _SURE = 3  # times in a row that a guess was right, as far as counted
-_EVERY = slice(None)
-
-# What a right prediction adds to the bounds of the mix: two ids before, one before, ids so far, new id.
-_LEARNED = np.triu(np.ones((4, 5), np.uint64), 1) * np.uint64(24)
-# Bounds of ids not seen in a block yet: merges learned early have small ids and are more frequent.
-_NEW = np.cumsum(np.r_[0, 1 + (1 << 22) // (np.arange(1 << 16) + 2000)]).astype(np.uint64)
-
-
-class _RangeCoder:
-    """Narrows one range of 64 bits for each block, and moves 16 bits whenever a range gets short."""
-
-    def __init__(self, blocks: int, packed: list[bytes] | None):
-        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-        self.reads, self.written = packed is not None, []
-        self.row = np.min_scalar_type(blocks)
-        if self.reads:
-            longest = max(map(len, packed)) // 2 + 5
-            words = np.zeros((blocks, longest), np.uint64)
-            for row, x in enumerate(packed):
-                words[row, :len(x) // 2] = np.frombuffer(x, ">u2")
-            self.code = words[:, :4] @ (np.uint64(1) << np.array([48, 32, 16, 0], np.uint64))
-            self.words, self.at = words.ravel(), np.arange(blocks) * longest + 4
-            self.ends = np.arange(1, blocks + 1) * longest - 1
-
-    def place(self, rows, total) -> np.ndarray:
-        """Where in ``total`` the stored numbers of ``rows`` lie; ``narrow`` must follow."""
-        self.unit = self.width[rows] // total
-        return np.minimum((self.code[rows] - self.low[rows]) // self.unit, total - 1)
-
-    def narrow(self, rows, start: np.ndarray, end: np.ndarray, total) -> None:
-        """Go on with the part from ``start`` to ``end`` of ``total``."""
-        unit = self.unit if self.reads else self.width[rows] // total
-        width = unit * (end - start)
-        self.low[rows] += unit * start
-        self.width[rows] = width
-        short = np.flatnonzero(width < 1 << 32)
-        short = short if rows is _EVERY else rows[short]
-        while len(short):
-            low, width = self.low[short], self.width[short]
-            split = (low ^ (low + width - 1)) >> 48  # the highest bits differ: only the lower part is kept
-            width = np.where(split, -low & ((1 << 48) - 1), width) << 16
-            if self.reads:
-                self.code[short] = self.code[short] << 16 | self.words[self.at[short]]
-                self.at[short] = np.minimum(self.at[short] + 1, self.ends[short])
-            else:
-                self.written.append((short.astype(self.row), (low >> 48).astype(np.uint16)))
-            self.low[short], self.width[short] = low << 16, width
-            short = short[width < 1 << 32]
-
-    def coded(self) -> list[bytes]:
-        every, end = np.arange(len(self.low), dtype=self.row), self.low + ((1 << 32) - 1)
-        rows, words = map(np.concatenate, zip(*self.written, (every, (end >> 48).astype(np.uint16)),
-                                              (every, (end >> 32).astype(np.uint16))))
-        words = words[np.argsort(rows, kind="stable")].astype(">u2")
-        return [x.tobytes() for x in np.split(words, np.cumsum(np.bincount(rows))[:-1])]
-
-
-class _SoFar:
-    """The ids of each block up to a step, in order: an id takes up as many places as it has uses."""
-
-    def __init__(self, ids: np.ndarray, steps: int, until: int):
-        self.steps = steps
-        self.ids = np.sort(self._keys(ids[:steps]), axis=1).ravel()
-        cuts = np.r_[0, np.flatnonzero(np.diff(self.ids)) + 1, len(self.ids)]
-        uses = np.diff(cuts)
-        self.first = np.repeat((cuts[:-1] % steps).astype(np.uint16), uses)
-        self.uses = np.repeat(uses.astype(np.uint16), uses)
-        coming = self._keys(ids[steps:until])  # known only when blocks are written
-        places = np.minimum(np.searchsorted(self.ids, coming.ravel()), len(self.ids) - 1).astype(self.ids.dtype)
-        self.has = np.ascontiguousarray((self.ids[places].reshape(coming.shape) == coming).T)
-        self.places = np.ascontiguousarray(places.reshape(coming.shape).T)
-
-    @staticmethod
-    def _keys(ids: np.ndarray) -> np.ndarray:
-        blocks = ids.shape[1]
-        return ids.T + (np.arange(blocks, dtype=np.min_scalar_type(blocks << 16))[:, None] << 16)
-
-
-def _code(ids: np.ndarray, packed: list[bytes] | None = None) -> list[bytes]:
-    """Code the blocks in the columns of ``ids``, or with ``packed`` decode them into ``ids``."""
-    length, blocks = ids.shape
-    coder, every = _RangeCoder(blocks, packed), np.arange(blocks)
-    followers = np.zeros(2 * blocks * GUESSES, np.int32)  # an id, and above 16 bits how sure it is
-    tables = (np.arange(2 * blocks) * GUESSES).reshape(2, blocks)
-    context = np.zeros((2, blocks), np.int64)
-    mix = np.tile(np.arange(0, 20, 4, dtype=np.uint64), (32 * blocks, 1))
-    so_far, renewed = None, 1
-    for step in range(length):
-        if step == renewed:
-            renewed = step + max(step // 3, 8)
-            so_far = _SoFar(ids, step, step if packed else renewed)
-        at = tables + context
-        held = followers.take(at)
-        guess, sure = held & 0xFFFF, held >> 16
-        state = (every << 5) + (sure[0] << 3) + (sure[1] << 1) + (guess[0] == guess[1])
-        bounds = mix.take(state, 0)
-        total = bounds[:, 4]
-        if packed is None:
-            new = ids[step].astype(np.int64)
-            named = 3 - so_far.has[step - so_far.steps] if so_far else 3
-            choice = np.where(guess[0] == new, 0, np.where(guess[1] == new, 1, named))
-        else:
-            place = coder.place(_EVERY, total)
-            choice = sum((place >= bounds[:, i]).astype(np.int64) for i in (1, 2, 3))
-            new = np.where(choice == 0, guess[0], guess[1]).astype(np.int64)
-        chosen = every * 5 + choice
-        coder.narrow(_EVERY, bounds.take(chosen), bounds.take(chosen + 1), total)
-
-        rows = np.flatnonzero(choice == 2)
-        if len(rows) and so_far:
-            steps = np.uint64(so_far.steps)
-            if packed is None:
-                places = so_far.places[step - so_far.steps].take(rows)
-            else:
-                places = rows * so_far.steps + coder.place(rows, steps).astype(np.int64)
-                new[rows] = so_far.ids.take(places) & 0xFFFF
-            first = so_far.first.take(places).astype(np.uint64)
-            coder.narrow(rows, first, first + so_far.uses.take(places), steps)
-        rows = np.flatnonzero(choice == 3)
-        if len(rows):
-            if packed is not None:
-                new[rows] = np.searchsorted(_NEW, coder.place(rows, _NEW[-1]), "right") - 1
-            coder.narrow(rows, _NEW.take(new[rows]), _NEW.take(new[rows] + 1), _NEW[-1])
+_STATES = 32  # how sure both guesses are, and whether they agree
+_PARTS = 32  # of the mix: each has room for all places of a block, and together they make up 16 bits
 
-        ids[step] = new
-        mix[state] += _LEARNED.take(choice, 0)
-        followers[at] = np.where(guess == new, guess + (np.minimum(sure + 1, _SURE) << 16), new + (1 << 16))
-        spread = new * 0x9E3779B1
-        context[0] = (context[1] * 31 + spread >> 7) & GUESSES - 1
-        context[1] = spread >> 12 & GUESSES - 1
-    return packed or coder.coded()
+
+class _Guesses:
+    """The ids that followed the same two ids, and the same id, last time in each block."""
+
+    def __init__(self, blocks: int):
+        self.followers = np.zeros(2 * blocks * GUESSES, np.uint32)  # above 16 bits: how sure
+        self.tables = (np.arange(2 * blocks) * GUESSES).reshape(2, blocks)
+        self.at, self.before = self.tables.copy(), np.zeros(blocks, np.uint32)
+
+    def next(self) -> tuple[np.ndarray, np.ndarray]:
+        """Both guesses for the next id of each block, and the state that they are in."""
+        self.held = self.followers.take(self.at)
+        self.ids, sure = self.held & 0xFFFF, self.held >> 16
+        return self.ids, (sure[0] << 3) + (sure[1] << 1) + (self.ids[0] == self.ids[1])
+
+    def learn(self, new: np.ndarray) -> None:
+        self.followers[self.at] = np.where(
+            self.ids == new, np.minimum(self.held + (1 << 16), new + (_SURE << 16)), new + (1 << 16))
+        spread = new * np.uint32(0x9E3779B1)
+        np.add(self.tables[0], self.before * np.uint32(31) + spread >> 21, out=self.at[0])
+        np.add(self.tables[1], spread >> 21, out=self.at[1])
+        self.before = spread
+
+
+def _shares(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in the sorted blocks: the first place of its id, and how many places that has."""
+    begins = np.ones(ordered.shape, bool)
+    np.not_equal(ordered[:, 1:], ordered[:, :-1], out=begins[:, 1:])
+    cuts = np.flatnonzero(begins)
+    uses = np.diff(cuts, append=ordered.size)
+    return (np.repeat((cuts % BLOCK_IDS).astype(np.uint16), uses),
+            np.repeat(uses.astype(np.uint16), uses))
 
 
 def pack(blocks: list[np.ndarray]) -> list[bytes]:
-    """Coded blocks of ids below 65536, each block decodable by itself."""
-    ids = np.zeros((max(map(len, blocks), default=0), len(blocks)), np.uint16)
-    for column, x in enumerate(blocks):
-        ids[:len(x), column] = x
-    return _code(ids) if blocks else []
+    """Coded blocks of up to ``BLOCK_IDS`` ids below 65536, each block decodable by itself."""
+    count, length = len(blocks), max(map(len, blocks), default=0)
+    if length > BLOCK_IDS:
+        raise ValueError(f"a block holds at most {BLOCK_IDS} ids")
+    if not blocks:
+        return []
+    # Short blocks are repeated, which leaves the shares of their ids about the same.
+    ids = np.array([np.resize(x, BLOCK_IDS) for x in blocks], np.uint16)
+    keys = np.sort(ids.astype(np.uint32) << 11 | np.arange(BLOCK_IDS, dtype=np.uint32), axis=1)
+    ordered = (keys >> 11).astype(np.uint16)
+    keys &= BLOCK_IDS - 1
+    keys += np.arange(0, ids.size, BLOCK_IDS, np.uint32)[:, None]
+    first, uses = map(np.empty_like, (ids, ids))
+    first.ravel()[keys.ravel()], uses.ravel()[keys.ravel()] = _shares(ordered)
+    first, uses = np.ascontiguousarray(first.T), np.ascontiguousarray(uses.T)
+    del keys
+
+    ids, guesses = np.ascontiguousarray(ids.T), _Guesses(count)
+    seen = np.empty((length, count), np.uint8)  # the state, and which guess was right: 1, 2 or none
+    for step in range(length):
+        new = ids[step].astype(np.uint32)
+        guess, state = guesses.next()
+        right = guess == new
+        seen[step] = (state << 2) + right[0] + 2 * (right[1] > right[0])
+        guesses.learn(new)
+    del guesses, ids
+
+    each = np.arange(count) * _STATES * 4
+    found = np.zeros(count * _STATES * 4, np.int64)
+    for some in np.array_split(seen, -(-length // 64)):
+        found += np.bincount((some + each).ravel(), minlength=len(found))
+    found = found.reshape(count, _STATES, 4)
+    total = np.maximum(found.sum(2), 1)
+    two, one = (((_PARTS - 1) * found[:, :, i] + total // 2) // total for i in (1, 2))
+    one = np.minimum(one, _PARTS - 1 - two)
+    rest = _PARTS - two - one
+    # By state and right guess: parts taken, and parts before them. A guess without a part is no guess.
+    taken = np.stack([rest, np.where(two, two, rest), np.where(one, one, rest), rest], 2)
+    before = np.stack([0 * rest, np.where(two, rest, 0), np.where(one, rest + two, 0), 0 * rest], 2)
+    parts = (taken + (before << 8)).astype(np.uint32).ravel()
+
+    x, written = np.full(count, 1 << 16, np.uint32), []
+    row = np.min_scalar_type(count)
+    for step in range(length - 1, -1, -1):  # what is coded last is decoded first
+        part = parts.take(each + seen[step])
+        taken, before = part & 0xFF, part >> 8
+        guessed = before > 0
+        width = np.where(guessed, BLOCK_IDS, uses[step]) * taken
+        start = np.where(guessed, before << 11, first[step] * taken)
+        full = np.flatnonzero(x >> 16 >= width)
+        high = x[full]
+        written.append((full.astype(row), high.astype(np.uint16)))
+        x[full] = high >> 16
+        times = x // width
+        x += times * (np.uint32(1 << 16) - width) + start
+    every = np.arange(count, dtype=row)
+    written += [(every, x.astype(np.uint16)), (every, (x >> 16).astype(np.uint16))]
+    rows, words = map(np.concatenate, zip(*written[::-1]))
+    words = words[np.argsort(rows, kind="stable")].astype("<u2")
+    words = np.split(words, np.cumsum(np.bincount(rows))[:-1])
+
+    gaps = np.diff(ordered, axis=1, prepend=np.uint16(0))
+    heads = np.concatenate([two, one, gaps & 0xFF, gaps >> 8], 1).astype(np.uint8)
+    return [_deflated(head) + x.tobytes() for head, x in zip(heads, words)]
+
+
+def _deflated(head: np.ndarray) -> bytes:
+    deflate = zlib.compressobj(6, zlib.DEFLATED, -12, 5, zlib.Z_RLE)
+    return deflate.compress(head) + deflate.flush()
 
 
 def unpack(packed: list[bytes], sizes: list[int], sums: list[int]) -> list[np.ndarray]:
     """The ids of coded blocks; raises ``ValueError`` when one does not match its checksum."""
-    ids = np.zeros((max(sizes, default=0), len(packed)), np.uint16)
-    if packed:
-        _code(ids, packed)
-    out = [column[:n].astype("<u4") for column, n in zip(ids.T, sizes)]
+    count, length = len(packed), max(sizes, default=0)
+    heads = np.zeros((count, 2 * _STATES + 2 * BLOCK_IDS), np.uint8)
+    words = np.zeros((count, length + 3), np.uint16)  # a step reads one at most
+    for i, data in enumerate(packed):
+        inflate = zlib.decompressobj(-12)
+        try:
+            heads[i] = np.frombuffer(inflate.decompress(data), np.uint8)
+            stored = np.frombuffer(inflate.unused_data, "<u2")[:length + 3]
+        except (zlib.error, ValueError) as error:
+            raise ValueError("a block of token ids is damaged") from error
+        words[i, :len(stored)] = stored
+    two, one, low, high = np.split(heads, np.cumsum([_STATES, _STATES, BLOCK_IDS]), 1)
+    rest = np.maximum(_PARTS - two.astype(np.int64) - one, 1)
+    parts = (rest + (rest + two << 8)).astype(np.uint32).ravel()
+    ordered = np.cumsum(low + (high.astype(np.uint16) << 8), axis=1, dtype=np.uint16)
+    first, uses = _shares(ordered)
+    places = uses.astype(np.uint64)  # with the first place of their id, and the id
+    for x in (first, ordered.ravel()):
+        places <<= 16
+        places |= x
+    del heads, low, high, ordered, first, uses
+
+    ids, guesses = np.empty((length, count), np.uint16), _Guesses(count)
+    x = words[:, 0].astype(np.uint32) << 16 | words[:, 1]
+    at, words = np.arange(count) * words.shape[1] + 2, words.ravel()
+    states, blocks = np.arange(count) * _STATES, np.arange(count) * BLOCK_IDS
+    for step in range(length):
+        guess, state = guesses.next()
+        part = parts.take(states + state)
+        taken, slot = part & 0xFF, x & 0xFFFF
+        place = slot // taken
+        held = places.take(blocks + np.minimum(place, BLOCK_IDS - 1))
+        low = held.astype(np.uint32)
+        new, start, width = low & 0xFFFF, (low >> 16) * taken, (held >> 32).astype(np.uint32) * taken
+        rows = np.flatnonzero(place >= BLOCK_IDS)
+        if len(rows):
+            rest, middle = taken[rows], part[rows] >> 8
+            second = slot[rows] >> 11 >= middle
+            new[rows] = np.where(second, guess[1, rows], guess[0, rows])
+            start[rows] = np.where(second, middle, rest) << 11
+            width[rows] = np.where(second, _PARTS - middle, middle - rest) << 11
+        x = (x >> 16) * width + slot - start
+        short = x < 1 << 16
+        x = np.where(short, x << 16 | words.take(at), x)
+        at += short
+        ids[step] = new
+        guesses.learn(new)
+
+    out = [column[:n].astype("<u4") for column, n in zip(np.ascontiguousarray(ids.T), sizes)]
     for x, n in zip(out, sums):
         if zlib.crc32(x.tobytes()) != n:
             raise ValueError("a block of token ids does not match its checksum")

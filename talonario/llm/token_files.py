@@ -1,6 +1,6 @@
 """Token-id files: blocks of packed ids that are decoded independently and carry a checksum.
 
-Texts are encoded word by word, and words that a task has met before are looked up.
+Texts are encoded word by word, and words that a worker has met before are looked up.
 """
 
 from __future__ import annotations
@@ -11,23 +11,30 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from talonario.llm.id_coder import pack, unpack
+from talonario.llm.id_coder import BLOCK_IDS, pack, unpack
 from talonario.llm.tables import read, stored
 
-BLOCK_IDS = 2048  # ids of a block
 TOGETHER = 2048  # blocks coded side by side
-REMEMBERED = 1 << 23  # characters of the words whose ids a task keeps at hand
+CHARACTERS = 1 << 22  # of texts encoded together
+REMEMBERED = 1 << 23  # characters of the words whose ids a worker keeps at hand
+
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 # White space with the word after it. Python takes four separators for white space that are none.
 _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Texts that cannot be cut before every space: one stands within white space or ends it.
+_SPACED = r"[\t-\r\x{85}\p{Z}] (?:[\t-\r\x{85}\p{Z}]|\z)|\x00"
 
 
 @lru_cache(maxsize=4)
@@ -39,27 +46,74 @@ def _tokenizer(path: str) -> Tokenizer:
     cut, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     if (tokenizer.normalizer or not isinstance(cut, pre_tokenizers.ByteLevel) or cut.add_prefix_space
             or not cut.use_regex or tokenizer.get_vocab_size() > 1 << 16
+            or tokenizer.token_to_id(_SPACE) is None
             or any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) for t in added)):
         raise ValueError(f"{path} is no plain byte-level vocabulary of at most 65536 tokens")
     return tokenizer
 
 
+def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all texts, each with the white space before it.
+
+    With them come the numbers of the texts in the order of their words, and how many words each has.
+    """
+    whole = pa.array(texts, pa.string())
+    spaced = pc.match_substring_regex(whole, _SPACED)
+    plain = pc.split_pattern(pc.replace_substring(whole.filter(pc.invert(spaced)), " ", "\0 "), "\0")
+    other = [_WORDS.findall(text) for text in whole.filter(spaced).to_pylist()]
+    return (pa.concat_arrays([plain.flatten(), pa.array(chain.from_iterable(other), pa.string())]),
+            np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable"),
+            np.r_[pc.list_value_length(plain).to_numpy(), [*map(len, other)]].astype(np.int64))
+
+
 class WordEncoder:
     """Encodes whole texts with the tokenizers library, each different word once."""
 
     def __init__(self, path: str):
         self.model, self.known, self.size = _tokenizer(path), {}, 0
+        self.begins = np.zeros(1 << 16, bool)  # ids that begin with a space
+        self.begins[[i for token, i in self.model.get_vocab(False).items() if token[0] == _SPACE]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
-        words = [_WORDS.findall(text) for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u2").tobytes()
-            self.size += len(word)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u2") for w in words]
+        words, order, counts = _cut(texts)
+        words = words.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in different if word not in self.known])
+        ids = pa.array([self.known[word] for word in different], pa.binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[np.r_[0, np.cumsum(counts)]] // 2
+        ids = np.frombuffer(ids.buffers()[2] or b"", "<u2")
+        found = [ids] * len(texts)
+        for text, start, end in zip(order.tolist(), ends.tolist(), ends[1:].tolist()):
+            found[text] = ids[start:end]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to those known.
+
+        Words with one space, in front, are encoded as lines of many, which are cut at the spaces.
+        """
+        self.size += sum(map(len, words))
+        joined = [w for w in words if w[:1] == " " and w.count(" ") == 1 and not w[-1].isspace()]
+        if joined:
+            lines = ["".join(joined[i:i + 512]) for i in range(0, len(joined), 512)]
+            ids = np.concatenate(self._ids(lines))
+            cuts = [*(np.flatnonzero(self.begins[ids]) * 2).tolist(), 2 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(joined, (data[i:j] for i, j in pairwise(cuts)), strict=True))
+        other = list(set(words).difference(joined))
+        self.known.update(zip(other, (x.tobytes() for x in self._ids(other))))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u2") for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One for all tasks of a worker, so later ones know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 _FILE = ("part int, block int, n_ids int, crc32 long, data binary, doc_ids array<long>, "
@@ -77,7 +131,7 @@ def token_files(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, done = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, done = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         rest, docs, ends = np.zeros(0, "<u2"), [], []  # ends count from the first id of the task
 
         def write(ids: np.ndarray) -> pd.DataFrame:
@@ -95,10 +149,12 @@ def token_files(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "
                                                "doc_ids", "doc_ends"])
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                found = encoder.encode([t or "" for t in batch["text"].iloc[i:i + 256]])
+            texts = [t or "" for t in batch["text"]]
+            shares = np.cumsum([*map(len, texts)]) // CHARACTERS
+            for i, j in pairwise([0, *(np.flatnonzero(np.diff(shares)) + 1).tolist(), len(texts)]):
+                found = encoder.encode(texts[i:j])
                 start = done * BLOCK_IDS + len(rest)
-                docs += batch["doc"].iloc[i:i + 256].tolist()
+                docs += batch["doc"].iloc[i:j].tolist()
                 ends += (np.cumsum([len(x) + 1 for x in found]) + start).tolist()
                 rest = np.concatenate([rest, *(y for x in found for y in (x, [end_id]))], dtype="<u2",
                                       casting="unsafe")

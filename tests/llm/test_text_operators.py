@@ -93,6 +93,22 @@ def test_word_by_word_equals_whole_texts(rows):
             model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    encoder = token_files.WordEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    asked, model = [], library("byte_bpe_50k.json")
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return model.encode_batch_fast(texts, **options)
+
+    encoder.model = Counted()
+    text = " ".join(f"w{i}é" for i in range(5_000))
+    expected = model.encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text])[0].tolist() == expected
+    assert len(asked) < 50
+
+
 def test_token_files_need_a_byte_level_vocabulary():
     with pytest.raises(ValueError):
         token_files.WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
@@ -133,12 +149,28 @@ def test_packing_takes_little_memory():
     assert most < 56 * 256 * 2048  # bytes an id
 
 
+def test_an_id_takes_few_operations():
+    random = np.random.default_rng(4)
+    blocks = [random.zipf(1.3, 2048) % 50_000 for _ in range(64)]
+    sums = [zlib.crc32(x.astype("<u4").tobytes()) for x in blocks]
+    with cProfile.Profile() as profile:
+        token_files.unpack(token_files.pack(blocks), [2048] * 64, sums)
+    assert pstats.Stats(profile).total_calls < 100 * 2048  # on all blocks at once, both ways
+
+
+def test_blocks_of_more_ids_are_refused():
+    with pytest.raises(ValueError):
+        token_files.pack([np.zeros(token_files.BLOCK_IDS + 1, int)])
+
+
 def test_damaged_block_is_noticed():
     ids = np.arange(200)
     packed = token_files.pack([ids])
     assert token_files.unpack(packed, [200], [zlib.crc32(ids.astype("<u4").tobytes())])
     with pytest.raises(ValueError):
         token_files.unpack(packed, [200], [1])
+    with pytest.raises(ValueError):  # bytes damaged for this test
+        token_files.unpack([b"\xff" + packed[0][1:]], [200], [1])
 
 
 def test_contamination(spark):
